@@ -57,15 +57,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+# Timestamps keep their microseconds in JSON text.
+_JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_json_records(df: DataFrame, path: str) -> None:
     """Land records as JSON Lines (splittable), replacing the previous landing."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    (df.write.mode("overwrite").option("ignoreNullFields", "false")
+     .option("timestampFormat", _JSON_TIMESTAMP_FORMAT).json(path))
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | None = None,
                       multi_line: bool = False) -> DataFrame:
     """Read JSON records; JSON Lines by default, a JSON array file with ``multi_line``."""
-    reader = spark.read.option("multiLine", "true" if multi_line else "false")
+    reader = (spark.read.option("multiLine", "true" if multi_line else "false")
+              .option("timestampFormat", _JSON_TIMESTAMP_FORMAT))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
