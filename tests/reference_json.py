@@ -1,0 +1,133 @@
+"""Plain-Python statement of the JSON rules, used as a brute-force check.
+
+A parse succeeds only when the whole text is one JSON value without NaN,
+infinities or repeated object keys. Canonical text sorts keys, drops whitespace,
+writes integral numbers without a fraction and leaves non-ASCII unescaped.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+
+
+class ParseError(ValueError):
+    pass
+
+
+def _no_constants(name):
+    raise ParseError(name)
+
+
+def _unique_pairs(pairs):
+    keys = [k for k, _ in pairs]
+    if len(keys) != len(set(keys)):
+        raise ParseError("repeated key")
+    return dict(pairs)
+
+
+def strict_loads(text: str):
+    try:
+        return json.loads(text, parse_constant=_no_constants, object_pairs_hook=_unique_pairs)
+    except (ValueError, RecursionError) as exc:
+        raise ParseError(str(exc)) from exc
+
+
+def _normalise(v):
+    if isinstance(v, bool) or v is None or isinstance(v, str):
+        return v
+    if isinstance(v, float):
+        if math.isfinite(v) and v == int(v) and abs(v) < 1e16:
+            return int(v)
+        return v
+    if isinstance(v, list):
+        return [_normalise(x) for x in v]
+    if isinstance(v, dict):
+        return {k: _normalise(x) for k, x in v.items()}
+    return v
+
+
+def canonical(v) -> str:
+    return json.dumps(_normalise(v), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+
+
+def kind(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, list):
+        return "array"
+    return "object"
+
+
+def unwrap(text, max_parses: int = 8) -> str:
+    if text is None or text == "NaN":
+        return "null"
+    value = text
+    for _ in range(max_parses):
+        try:
+            value = strict_loads(value)
+        except ParseError:
+            return "{}"
+        if not isinstance(value, str):
+            return canonical(value)
+    return "{}"
+
+
+def repair(text) -> str:
+    if text is None or text == "NaN":
+        return "null"
+    try:
+        value = strict_loads(text)
+        if isinstance(value, str):
+            value = strict_loads(value)
+    except ParseError:
+        return json.dumps(text, ensure_ascii=False)
+    return canonical(value)
+
+
+def parse_once(text):
+    """(kind, canonical) or (None, None) for missing, invalid, NaN or null."""
+    if text is None:
+        return None, None
+    try:
+        value = strict_loads(text)
+    except ParseError:
+        return None, None
+    if value is None:
+        return None, None
+    return kind(value), canonical(value)
+
+
+def classify(text) -> str:
+    if text is None:
+        return "missing"
+    if text == "NaN":
+        return "null"
+    try:
+        return kind(strict_loads(text))
+    except ParseError:
+        return "invalid"
+
+
+def depth(text, max_parses: int = 64):
+    """(state, depth) as counted by the encoding-depth report."""
+    if text is None:
+        return "missing", None
+    if text == "NaN":
+        return "nan", None
+    value, parses = text, 0
+    for _ in range(max_parses):
+        try:
+            value = strict_loads(value)
+        except ParseError:
+            return "invalid", parses
+        parses += 1
+        if not isinstance(value, str):
+            return "ok", parses
+    return "too_deep", parses
