@@ -72,11 +72,13 @@ def _missing(c: Column, source_type) -> Column:
     return c.isNull()
 
 
-def convert_fact_rows(rows: DataFrame, source_columns: list[str], pos_col: str) -> DataFrame:
+def convert_fact_rows(rows: DataFrame, source_columns: list[str], pos_col: str,
+                      keep: list[str] | tuple = ()) -> DataFrame:
     """Bind ``source_columns`` by position to the fact columns and convert them.
 
     Adds ``_failed``: the source names of values that were present but did not
     convert (NULL ids count as failures: the fact key cannot be missing).
+    ``keep`` passes further columns through unchanged.
     """
     types = {f.name: f.dataType for f in rows.schema.fields}
     converted, failures = [], []
@@ -91,7 +93,7 @@ def convert_fact_rows(rows: DataFrame, source_columns: list[str], pos_col: str)
         failures.append(F.when(failed, F.struct(F.lit(src).alias("column_name"),
                                                 F.col(src).cast("string").alias("value"))))
     failed = F.filter(F.array(*failures), lambda x: x.isNotNull())
-    return rows.select(F.col(pos_col).alias("_pos"), *converted, failed.alias("_failed"))
+    return rows.select(F.col(pos_col).alias("_pos"), *converted, failed.alias("_failed"), *keep)
 
 
 def quarantine_rows(converted: DataFrame, source_table: str) -> DataFrame:
@@ -110,7 +112,7 @@ class LoadStopped(RuntimeError):
     """Raised when a load is stopped on purpose after some of its commits."""
 
 
-def _stage(spark: SparkSession, df: DataFrame, location: str, name: str) -> DataFrame:
+def stage(spark: SparkSession, df: DataFrame, location: str, name: str) -> DataFrame:
     """Write an intermediate table under the warehouse folder and read it back."""
     path = f"{location}/_staging/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
@@ -129,7 +131,7 @@ def commit_new_rows(wh: Warehouse, table: str, rows: DataFrame, key: str | list[
     if batches <= 1 and stop_after is None:
         wh.append_new(table, rows, keys, order_col)
         return
-    staged = _stage(wh.spark, rows, wh.location, table)
+    staged = stage(wh.spark, rows, wh.location, table)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(batches))
     for b in range(batches):
         if stop_after is not None and b >= stop_after:
@@ -215,9 +217,9 @@ def stage_dimensions(spark: SparkSession, filled: DataFrame, location: str) -> D
     once and the planner sees their real sizes.
     """
     return Dimensions(
-        _stage(spark, build_dim_location(filled), location, "dim_location_build"),
-        _stage(spark, build_dim_sale(filled), location, "dim_sale_build"),
-        _stage(spark, build_dim_features(filled), location, "dim_features_build"),
+        stage(spark, build_dim_location(filled), location, "dim_location_build"),
+        stage(spark, build_dim_sale(filled), location, "dim_sale_build"),
+        stage(spark, build_dim_features(filled), location, "dim_features_build"),
     )
 
 

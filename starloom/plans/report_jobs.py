@@ -230,3 +230,26 @@ def dimension_natural_key_duplicates(spark: SparkSession, tables_dir: str) -> Da
                 [F.col("city"), F.col("state"), F.col("zip_code"), F.col("county")]).unionByName(
         dups(sale, "warehouse_sales", "sales_id",
              [F.date_format("lastSaleDate", "yyyy-MM-dd"), F.col("lastSalePrice")]))
+
+
+def _link_text(c: Column, lower: bool = False) -> Column:
+    t = _trim(c)
+    return F.lower(t) if lower else t
+
+
+def property_entity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record with the smallest src_ord of the records it is linked to, at any depth.
+
+    Links: the same id; the same trimmed assessor id (not empty or unknown); the same
+    trimmed, lower-cased formatted address.
+    """
+    from starloom.operators.graph import connected_components, link_edges
+    from starloom.session import new_work_dir
+    records = read_records(spark, tables_dir).select("src_ord", "id", "assessorID", "formattedAddress")
+    assessor = _unknown_to_null(_link_text(F.col("assessorID")))
+    address = F.when(F.col("formattedAddress").isNotNull(), _link_text(F.col("formattedAddress"), True))
+    edges = link_edges(records, "src_ord", {"id": F.col("id"), "assessor": assessor, "address": address})
+    groups = connected_components(spark, records.select(F.col("src_ord").alias("node")), edges,
+                                  new_work_dir(spark, "entity_groups"))
+    return records.join(groups.withColumnRenamed("node", "src_ord"), "src_ord").select(
+        "src_ord", "id", "group_id")
