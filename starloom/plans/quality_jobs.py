@@ -183,3 +183,91 @@ def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("_min_ord").alias("first_src_ord"), F.max("_max_ord").alias("last_src_ord"),
         F.min("_min_ts").alias("first_fetched_at"), F.max("_max_ts").alias("last_fetched_at"))
         .filter(F.col("records") > 1))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+def _record_columns() -> list[tuple[str, str]]:
+    from starloom.plans.property_model import RECORD_SCHEMA
+    return [(f.name, f.dataType.simpleString()) for f in RECORD_SCHEMA.fields]
+
+
+COLUMN_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE \"{name}\" IS NULL"
+    + (f" OR isnan(\"{name}\")" if dtype == "double" else "") + ") AS null_count FROM property_records"
+    for name, dtype in _record_columns())
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{name}' AS column_name, '{dtype}' AS data_type, "
+    f"count(\"{name}\") AS non_null, count(*) AS row_count FROM property_records"
+    for i, (name, dtype) in enumerate(_record_columns()))
+
+PRIMARY_KEY_CHECK_SQL = r"""
+SELECT 'property_records' AS table_name, id AS key_value, count(*) AS row_count
+FROM property_records GROUP BY id HAVING id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'staged_property_rows', id, count(*) FROM staged_property_rows
+GROUP BY id HAVING id IS NULL OR count(*) > 1
+"""
+
+_STAGED_KEY = (r"CASE WHEN {c} IN ('', 'unknown') THEN NULL "
+               r"WHEN regexp_full_match({c}, '[+-]?[0-9]+(\.[0-9]+)?') "
+               r"THEN TRY_CAST(regexp_extract({c}, '^[+-]?[0-9]+') AS BIGINT) END")
+
+FOREIGN_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    [f"""SELECT 'warehouse_properties' AS table_name, '{col}' AS column_name, {col} AS key_value,
+       count(*) AS row_count FROM warehouse_properties
+       WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {col} FROM {dim} WHERE {col} IS NOT NULL)
+       GROUP BY {col}""" for col, dim in WAREHOUSE_DIMENSIONS.items()]
+    + [f"""SELECT 'staged_property_rows', '{col}', k, count(*) FROM
+       (SELECT {_STAGED_KEY.format(c=col)} AS k FROM staged_property_rows)
+       WHERE k IS NOT NULL AND k NOT IN (SELECT {col} FROM {dim} WHERE {col} IS NOT NULL)
+       GROUP BY k""" for col, dim in WAREHOUSE_DIMENSIONS.items()])
+
+RECORDS_PREVIEW_SQL = "SELECT * FROM property_records ORDER BY src_ord LIMIT 5"
+
+COLUMN_RENAME_IF_EXISTS_SQL = ("SELECT * RENAME (zipCode AS zip_code, assessorID AS assessor_id) "
+                               "FROM property_records")
+
+_STAGED_COLUMNS = ["id", "location_id", "sales_id", "features_id", "bedrooms", "bathrooms",
+                   "squareFootage", "lotSize", "yearBuilt", "assessorID", "legalDescription",
+                   "subdivision", "zoning", "lastSaleDate", "lastSalePrice", "ownerOccupied", "hoa"]
+
+SENTINEL_VALUE_CENSUS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, "{c}" AS marker, count(*) AS row_count FROM staged_property_rows
+    WHERE "{c}" IN ({", ".join("'" + m + "'" for m in MISSING_MARKERS)}) GROUP BY "{c}" """
+    for c in _STAGED_COLUMNS)
+
+_NUMBER_RE = r"'[+-]?[0-9]+(\.[0-9]+)?'"
+_DATE_OK = (r"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?Z?)?') "
+            r"THEN try_strptime(substr({c}, 1, 10), '%Y-%m-%d') "
+            r"WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            r"THEN try_strptime({c}, '%m/%d/%Y') END) IS NOT NULL")
+
+UNPARSEABLE_VALUE_REPORT_SQL = r"""
+WITH s AS (SELECT *, row_number() OVER () - 1 AS row_pos FROM staged_property_rows)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT row_pos, id, '{c}' AS column_name, "{c}" AS value FROM s
+    WHERE "{c}" IS NOT NULL AND "{c}" NOT IN ('', 'unknown') AND NOT ({
+        _DATE_OK.format(c=f'"{c}"') if c == "lastSaleDate" else
+        (f"regexp_full_match(\"{c}\", {_NUMBER_RE}) OR \"{c}\" IN ('True', 'False')" if c == "ownerOccupied"
+         else f"regexp_full_match(\"{c}\", {_NUMBER_RE})")})"""
+    for c in ["location_id", "sales_id", "features_id", "bedrooms", "bathrooms", "squareFootage",
+              "lotSize", "yearBuilt", "lastSaleDate", "lastSalePrice", "ownerOccupied"])
+
+ORPHAN_KEY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{col}' AS column_name,
+       count(*) FILTER (WHERE {col} IN ('', 'unknown')) AS missing,
+       count(k) AS checked,
+       count(k) FILTER (WHERE k NOT IN (SELECT {col} FROM {dim} WHERE {col} IS NOT NULL)) AS orphans,
+       count(DISTINCT k) FILTER (WHERE k NOT IN (SELECT {col} FROM {dim} WHERE {col} IS NOT NULL)) AS distinct_orphans
+    FROM (SELECT {col}, {_STAGED_KEY.format(c=col)} AS k FROM staged_property_rows)"""
+    for col, dim in WAREHOUSE_DIMENSIONS.items())
+
+DUPLICATE_ID_REPORT_SQL = (
+    "WITH v AS (SELECT id, " + ", ".join(f'"{n}"' for n, _ in _record_columns() if n not in ("src_ord", "fetched_at", "id"))
+    + ", count(*) AS n, min(src_ord) AS lo, max(src_ord) AS hi, min(fetched_at) AS t0, max(fetched_at) AS t1"
+    + " FROM property_records GROUP BY ALL)"
+    + " SELECT id, CAST(sum(n) AS BIGINT) AS records, count(*) AS versions, min(lo) AS first_src_ord,"
+    + " max(hi) AS last_src_ord, min(t0) AS first_fetched_at, max(t1) AS last_fetched_at"
+    + " FROM v GROUP BY id HAVING sum(n) > 1")

@@ -253,3 +253,83 @@ def property_entity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   new_work_dir(spark, "entity_groups"))
     return records.join(groups.withColumnRenamed("node", "src_ord"), "src_ord").select(
         "src_ord", "id", "group_id")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+_NORMAL_LOCATION_SQL = r"""
+WITH raw AS (SELECT city, state, zipCode, county, count(*) AS n FROM property_records GROUP BY ALL),
+t AS (SELECT regexp_replace(city, '^\s+|\s+$', '', 'g') AS c, regexp_replace(state, '^\s+|\s+$', '', 'g') AS s,
+             regexp_replace(zipCode, '^\s+|\s+$', '', 'g') AS z, regexp_replace(county, '^\s+|\s+$', '', 'g') AS k, n FROM raw),
+u AS (SELECT CASE WHEN c = '' OR lower(c) = 'unknown' THEN NULL ELSE lower(c) END AS city,
+             CASE WHEN s = '' OR lower(s) = 'unknown' THEN NULL ELSE lower(s) END AS state,
+             substr(CASE WHEN z = '' OR lower(z) = 'unknown' THEN NULL ELSE z END, 1, 5) AS z5,
+             CASE WHEN k = '' OR lower(k) = 'unknown' THEN NULL ELSE lower(k) END AS county, n FROM t)
+"""
+
+LOCATION_VARIANT_GROUPS_SQL = _NORMAL_LOCATION_SQL + r"""
+SELECT city, state, CASE WHEN regexp_full_match(z5, '[0-9]{1,4}') THEN lpad(z5, 5, '0') ELSE z5 END AS zip5,
+       county, count(*) AS variants, CAST(sum(n) AS BIGINT) AS records
+FROM u GROUP BY ALL HAVING count(*) >= 2
+"""
+
+FACT_SALE_KEY_CONSISTENCY_SQL = r"""
+SELECT f.id, f.sales_id, f.lastSaleDate AS fact_date, s.lastSaleDate AS dim_date,
+       f.lastSalePrice AS fact_price, s.lastSalePrice AS dim_price
+FROM warehouse_properties f JOIN warehouse_sales s ON f.sales_id = s.sales_id
+WHERE f.lastSaleDate IS DISTINCT FROM s.lastSaleDate
+   OR f.lastSalePrice IS DISTINCT FROM CAST(trunc(s.lastSalePrice) AS DECIMAL(38,6))
+"""
+
+FREQUENT_LOCATIONS_SQL = r"""
+SELECT city, state, zipCode, county, count(*) / (SELECT count(*) FROM property_records) AS share
+FROM property_records GROUP BY ALL
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM property_records)
+"""
+
+SALE_PRICE_FIT_BY_STATE_SQL = r"""
+SELECT state, count(*) AS n, regr_slope(lastSalePrice, squareFootage) AS slope,
+       regr_intercept(lastSalePrice, squareFootage) AS intercept,
+       CASE WHEN var_pop(lastSalePrice) = 0 THEN 1.0 ELSE regr_r2(lastSalePrice, squareFootage) END AS r2
+FROM property_records
+WHERE lastSalePrice > 0 AND squareFootage > 0 AND NOT isnan(lastSalePrice) AND NOT isnan(squareFootage)
+GROUP BY state HAVING count(*) >= 2 AND var_pop(squareFootage) > 0
+"""
+
+LATE_ARRIVAL_REPORT_SQL = r"""
+SELECT src_ord, id, fetched_at,
+       (epoch_us(prev_max) - epoch_us(fetched_at)) / 1e6 AS lag_seconds
+FROM (SELECT src_ord, id, fetched_at,
+             max(fetched_at) OVER (ORDER BY src_ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+      FROM property_records)
+WHERE prev_max > fetched_at
+"""
+
+LOCATION_KEY_ATTACH_SQL = r"""
+WITH w AS (SELECT city, state, zip_code, county, min(location_id) AS location_id
+           FROM warehouse_locations GROUP BY ALL)
+SELECT r.src_ord, r.id, w.location_id
+FROM property_records r LEFT JOIN w
+  ON r.city IS NOT DISTINCT FROM w.city AND r.state IS NOT DISTINCT FROM w.state
+ AND r.zipCode IS NOT DISTINCT FROM w.zip_code AND coalesce(r.county, 'unknown') IS NOT DISTINCT FROM w.county
+"""
+
+PROPERTY_WIDE_VIEW_SQL = r"""
+SELECT f.id, l.city, l.state, l.zip_code, l.county, s.lastSaleDate AS sale_date,
+       s.lastSalePrice AS sale_price, ft.features, f.bedrooms, f.bathrooms, f.square_footage,
+       f.lot_size, f.year_built, f.ownerOccupied
+FROM warehouse_properties f
+LEFT JOIN warehouse_locations l ON f.location_id = l.location_id
+LEFT JOIN warehouse_sales s ON f.sales_id = s.sales_id
+LEFT JOIN warehouse_features ft ON f.features_id = ft.features_id
+"""
+
+DIMENSION_NATURAL_KEY_DUPLICATES_SQL = r"""
+SELECT 'warehouse_locations' AS table_name, to_json([city, state, zip_code, county])::VARCHAR AS natural_key,
+       list_sort(list(location_id)) AS keys, CAST(count(*) AS INTEGER) AS n_keys
+FROM warehouse_locations GROUP BY city, state, zip_code, county HAVING count(*) >= 2
+UNION ALL
+SELECT 'warehouse_sales', to_json([strftime(lastSaleDate, '%Y-%m-%d'), CAST(lastSalePrice AS VARCHAR)])::VARCHAR,
+       list_sort(list(sales_id)), CAST(count(*) AS INTEGER)
+FROM warehouse_sales GROUP BY lastSaleDate, lastSalePrice HAVING count(*) >= 2
+"""

@@ -156,3 +156,26 @@ def stream_sale_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("lastSaleDate").alias("new_date"),
                     F.col("_prev_lastSalePrice").alias("old_price"),
                     F.col("lastSalePrice").alias("new_price")))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+STREAM_HOURLY_FETCH_COUNTS_SQL = r"""
+SELECT date_trunc('hour', fetched_at) AS window_start, count(*) AS records, count(DISTINCT id) AS distinct_ids
+FROM property_records GROUP BY 1
+"""
+
+STREAM_FIRST_SEEN_LOCATIONS_SQL = r"""
+SELECT city, state, zipCode, coalesce(county, 'unknown') AS county, min(src_ord) AS first_src_ord,
+       arg_min(id, src_ord) AS first_id, min(fetched_at) AS first_fetched_at, count(*) AS records
+FROM property_records GROUP BY city, state, zipCode, coalesce(county, 'unknown')
+"""
+
+STREAM_SALE_CHANGES_SQL = r"""
+SELECT id, src_ord, fetched_at, old_date, lastSaleDate AS new_date, old_price, lastSalePrice AS new_price
+FROM (SELECT id, src_ord, fetched_at, lastSaleDate, lastSalePrice,
+             lag(lastSaleDate) OVER w AS old_date, lag(lastSalePrice) OVER w AS old_price,
+             row_number() OVER w AS rn
+      FROM property_records WINDOW w AS (PARTITION BY id ORDER BY src_ord))
+WHERE rn > 1 AND (lastSaleDate IS DISTINCT FROM old_date OR lastSalePrice IS DISTINCT FROM old_price)
+"""
