@@ -35,7 +35,7 @@ def number_in_order(df: DataFrame, key: str, order_col: str,
     by its own window, and a running count over the (small) table of bucket sizes
     gives each bucket's offset. The result does not depend on partitioning.
     """
-    bucketed = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
+    bucketed = df.withColumn("_bucket", F.expr(f"`{order_col}` div {int(bucket_width)}"))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))

@@ -186,3 +186,24 @@ SELECT row_number() OVER (ORDER BY min(src_ord)) AS location_id, nullif(city, ''
        nullif(coalesce(county, 'unknown'), '') AS county
 FROM property_records GROUP BY city, state, zipCode, coalesce(county, 'unknown')
 """
+
+DIM_SALE_LOAD_SQL = r"""
+WITH b AS (
+  SELECT row_number() OVER (ORDER BY min(src_ord)) AS sales_id, d, p
+  FROM (SELECT src_ord, coalesce(lastSaleDate, 'unknown') AS d,
+               CASE WHEN lastSalePrice IS NULL OR isnan(lastSalePrice) THEN 0.0 ELSE lastSalePrice END AS p
+        FROM property_records)
+  GROUP BY d, p
+), c AS (
+  SELECT sales_id, CASE WHEN d = '' OR lower(d) = 'unknown' THEN NULL ELSE d END AS t, p FROM b
+), x AS (
+  SELECT sales_id, t,
+    CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?Z?)?')
+           THEN CAST(try_strptime(substr(t, 1, 10), '%Y-%m-%d') AS DATE)
+         WHEN regexp_full_match(t, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+           THEN CAST(try_strptime(t, '%m/%d/%Y') AS DATE) END AS lastSaleDate,
+    CAST(p AS DECIMAL(38,6)) AS lastSalePrice
+  FROM c
+)
+SELECT sales_id, lastSaleDate, lastSalePrice FROM x WHERE t IS NULL OR lastSaleDate IS NOT NULL
+"""

@@ -13,10 +13,22 @@ from starloom.sources.files import read_table
 from starloom.sources.warehouse import Warehouse
 
 
+def spread_scan(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a scan that yields fewer partitions than the session has cores.
+
+    Large inputs arrive in many splits and are left as they are; a table stored as
+    a few large row groups would otherwise run its per-row JSON work in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``property_records`` with its declared schema."""
     use_utc(spark)
-    return read_table(spark, tables_dir, "property_records", RECORD_SCHEMA)
+    return spread_scan(read_table(spark, tables_dir, "property_records", RECORD_SCHEMA), "src_ord")
 
 
 def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

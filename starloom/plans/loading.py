@@ -9,6 +9,7 @@ table with their row position, column and text, keyed the same way.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,18 +145,20 @@ def create_property_warehouse(wh: Warehouse) -> None:
     wh.create(WAREHOUSE_TABLES)
 
 
-def load_dim_location(wh: Warehouse, dim: DataFrame) -> None:
+def load_dim_location(wh: Warehouse, dim: DataFrame, unique_keys: bool = False) -> None:
     """Bind by position (zipCode lands in zip_code); empty text becomes NULL.
 
-    ``unknown`` stays text and ZIP codes keep their leading zeros.
+    ``unknown`` stays text and ZIP codes keep their leading zeros. Within the batch
+    the first row per key wins; ``unique_keys`` skips that step for a batch whose
+    keys are unique by construction (a dimension build).
     """
     names = ["location_id", "city", "state", "zip_code", "county"]
     bound = dim.toDF(*names)
     rows = bound.select("location_id", *[nullify_sentinels(F.col(c), ("",)).alias(c) for c in names[1:]])
-    wh.append_new("dim_location", rows, "location_id", "location_id")
+    wh.append_new("dim_location", rows, "location_id", None if unique_keys else "location_id")
 
 
-def load_dim_sale(wh: Warehouse, dim: DataFrame) -> None:
+def load_dim_sale(wh: Warehouse, dim: DataFrame, unique_keys: bool = False) -> None:
     """Bind by name (any case); date text becomes a date, unknowns NULL, prices keep cents.
 
     Rows whose date text is not a real date are quarantined.
@@ -173,13 +176,13 @@ def load_dim_sale(wh: Warehouse, dim: DataFrame) -> None:
         F.lit(None).cast("string").alias("id"), F.lit("lastSaleDate").alias("column_name"),
         F.col("_text").alias("value")), ["source_table", "source_pos", "column_name"])
     good = rows.filter(F.col("_text").isNull() | F.col("lastSaleDate").isNotNull()).drop("_text")
-    wh.append_new("dim_sale", good, "sales_id", "sales_id")
+    wh.append_new("dim_sale", good, "sales_id", None if unique_keys else "sales_id")
 
 
-def load_dim_features(wh: Warehouse, dim: DataFrame) -> None:
+def load_dim_features(wh: Warehouse, dim: DataFrame, unique_keys: bool = False) -> None:
     """Bind by position; the cleaned JSON text is kept unchanged."""
     rows = dim.toDF("features_id", "features")
-    wh.append_new("dim_features", rows, "features_id", "features_id")
+    wh.append_new("dim_features", rows, "features_id", None if unique_keys else "features_id")
 
 
 def fact_candidates(converted: DataFrame, wh: Warehouse | None = None,
@@ -210,17 +213,28 @@ def load_staged_facts(wh: Warehouse, staged: DataFrame, pos_col: str = "row_pos"
     load_fact_rows(wh, converted, "staged_property_rows", True, batches, stop_after)
 
 
+def run_together(*steps):
+    """Run independent Spark actions from concurrent driver threads; results in order.
+
+    The jobs share the cluster's cores, and one job's planning and scheduling
+    overlaps the others' execution.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def stage_dimensions(spark: SparkSession, filled: DataFrame, location: str) -> Dimensions:
     """Build the three dimensions once and keep them as written tables.
 
     The fact join and the loads read the written tables, so each dimension is built
-    once and the planner sees their real sizes.
+    once and the planner sees their real sizes. The three builds run concurrently.
     """
-    return Dimensions(
-        stage(spark, build_dim_location(filled), location, "dim_location_build"),
-        stage(spark, build_dim_sale(filled), location, "dim_sale_build"),
-        stage(spark, build_dim_features(filled), location, "dim_features_build"),
-    )
+    return Dimensions(*run_together(
+        lambda: stage(spark, build_dim_location(filled), location, "dim_location_build"),
+        lambda: stage(spark, build_dim_sale(filled), location, "dim_sale_build"),
+        lambda: stage(spark, build_dim_features(filled), location, "dim_features_build"),
+    ))
 
 
 def run_property_etl(spark: SparkSession, records: DataFrame, wh: Warehouse) -> DataFrame:
@@ -232,13 +246,14 @@ def run_property_etl(spark: SparkSession, records: DataFrame, wh: Warehouse) ->
     filled = fill_records(records)
     create_property_warehouse(wh)
     dims = stage_dimensions(spark, filled, wh.location)
-    load_dim_location(wh, dims.location)
-    load_dim_sale(wh, dims.sale)
-    load_dim_features(wh, dims.features)
+    run_together(lambda: load_dim_location(wh, dims.location, unique_keys=True),
+                 lambda: load_dim_sale(wh, dims.sale, unique_keys=True),
+                 lambda: load_dim_features(wh, dims.features, unique_keys=True))
     fact = build_fact(filled, dims)
     source = ["id", "location_id", "sales_id", "features_id", "bedrooms", "bathrooms",
               "squareFootage", "lotSize", "yearBuilt", "assessorID", "legalDescription",
               "subdivision", "zoning", "lastSaleDate", "lastSalePrice", "ownerOccupied"]
-    converted = convert_fact_rows(fact, source, "src_ord")
+    # Converted once and written: the quarantine and the fact append both read it.
+    converted = stage(spark, convert_fact_rows(fact, source, "src_ord"), wh.location, "fact_converted")
     load_fact_rows(wh, converted, "property_records", resolve_keys=False)
     return wh.table("fact_property")

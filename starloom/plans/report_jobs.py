@@ -333,3 +333,44 @@ SELECT 'warehouse_sales', to_json([strftime(lastSaleDate, '%Y-%m-%d'), CAST(last
        list_sort(list(sales_id)), CAST(count(*) AS INTEGER)
 FROM warehouse_sales GROUP BY lastSaleDate, lastSalePrice HAVING count(*) >= 2
 """
+
+
+def property_signature(line1: Column, formatted: Column, zip_code: Column, state: Column) -> Column:
+    """A property's normal address: street line without unit, punctuation or case, ZIP5, state.
+
+    The street line is ``addressLine1``, or the first part of the formatted address;
+    unit designators (apt, unit, suite, ste, #) and what follows them are dropped.
+    NULL when no street line is known.
+    """
+    street = F.coalesce(line1, F.split(formatted, ",").getItem(0))
+    street = F.lower(street)
+    street = F.regexp_replace(street, r"\s*(\bapt\b|\bunit\b|\bsuite\b|\bste\b|#).*$", "")
+    street = F.regexp_replace(street, r"[^a-z0-9 ]", " ")
+    street = F.trim(F.regexp_replace(street, r"\s+", " "))
+    zip5 = F.substring(F.regexp_replace(F.coalesce(zip_code, F.lit("")), r"\s", ""), 1, 5)
+    zip5 = F.when(zip5.rlike("^[0-9]{1,4}$"), F.lpad(zip5, 5, "0")).otherwise(zip5)
+    return F.when(street != "", F.concat_ws("|", street, zip5, F.lower(F.trim(F.coalesce(state, F.lit(""))))))
+
+
+def near_duplicate_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that describe one property under several ids or spellings.
+
+    Records are grouped by ``property_signature``; a group is reported when its
+    records carry more than one id or more than one spelling of the address, city
+    or legal description. One row per record of such a group: src_ord, id, the
+    signature, group_id (smallest src_ord of the group), and the group's numbers of
+    records, ids and spellings. Grouping is an aggregate, so a large group never
+    expands into pairs.
+    """
+    records = read_records(spark, tables_dir)
+    signed = records.select(
+        "src_ord", "id", property_signature(F.col("addressLine1"), F.col("formattedAddress"),
+                                            F.col("zipCode"), F.col("state")).alias("signature"),
+        F.to_json(F.array("formattedAddress", "addressLine2", "city", "legalDescription")).alias("_spelling"))
+    signed = signed.filter(F.col("signature").isNotNull())
+    groups = signed.groupBy("signature").agg(
+        F.min("src_ord").alias("group_id"), F.count(F.lit(1)).alias("records"),
+        F.countDistinct("id").alias("ids"), F.countDistinct("_spelling").alias("spellings"))
+    flagged = groups.filter((F.col("ids") > 1) | (F.col("spellings") > 1))
+    return signed.join(flagged, "signature").select(
+        "src_ord", "id", "signature", "group_id", "records", "ids", "spellings")

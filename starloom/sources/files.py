@@ -68,13 +68,21 @@ def write_json_records(df: DataFrame, path: str) -> None:
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | None = None,
-                      multi_line: bool = False) -> DataFrame:
-    """Read JSON records; JSON Lines by default, a JSON array file with ``multi_line``."""
+                      multi_line: bool = False, position_col: str | None = None) -> DataFrame:
+    """Read JSON records; JSON Lines by default, a JSON array file with ``multi_line``.
+
+    With ``position_col`` each record gets its 0-based position in landing order
+    (file, then place in the file).
+    """
     reader = (spark.read.option("multiLine", "true" if multi_line else "false")
               .option("timestampFormat", _JSON_TIMESTAMP_FORMAT))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.json(path)
+    df = reader.json(path)
+    if position_col:
+        from starloom.operators.ordering import with_split_position
+        df = with_split_position(df, position_col)
+    return df
 
 
 def write_csv(df: DataFrame, path: str) -> None:
