@@ -199,11 +199,15 @@ def fact_candidates(converted: DataFrame, wh: Warehouse | None = None,
 def load_fact_rows(wh: Warehouse, converted: DataFrame, source_table: str,
                    resolve_keys: bool = True, batches: int = 1,
                    stop_after: int | None = None) -> None:
-    """Quarantine failed rows, then append the first valid row of each new id."""
-    wh.append_new("quarantine", quarantine_rows(converted, source_table),
-                  ["source_table", "source_pos", "column_name"])
+    """Quarantine failed rows and append the first valid row of each new id.
+
+    The two writes go to different tables and run concurrently.
+    """
     candidates = fact_candidates(converted, wh if resolve_keys else None)
-    commit_new_rows(wh, "fact_property", candidates, "id", "_pos", batches, stop_after)
+    run_together(lambda: wh.append_new("quarantine", quarantine_rows(converted, source_table),
+                                       ["source_table", "source_pos", "column_name"]),
+                 lambda: commit_new_rows(wh, "fact_property", candidates, "id", "_pos", batches,
+                                         stop_after))
 
 
 def load_staged_facts(wh: Warehouse, staged: DataFrame, pos_col: str = "row_pos",
