@@ -82,15 +82,15 @@ def _record_log(spark: SparkSession, tables_dir: str, name: str, columns: list[s
     """Stream the records into an insert-only log of the given columns, keyed by src_ord."""
     use_utc(spark)
     root = new_work_dir(spark, name)
-    schema = StructType([RECORD_SCHEMA[c] for c in columns])
-    log = KeyedTable(spark, f"{root}/log", schema, ["src_ord"])
+    schema = StructType([RECORD_SCHEMA[c] for c in columns] + [StructField("batch_id", LongType())])
+    log = KeyedTable(spark, f"{root}/log", schema, ["src_ord"], batch_col="batch_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append_new(batch.select(*columns))
+        log.append_new(batch.select(*columns), batch_id=batch_id)
 
     _run_twice(stream_table(spark, tables_dir, "property_records", RECORD_SCHEMA), handle,
                f"{root}/checkpoint")
-    return log.read()
+    return log.read().drop("batch_id")
 
 
 def stream_hourly_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,12 +103,12 @@ def stream_hourly_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFram
     root = new_work_dir(spark, "hourly_counts")
     schema = StructType([StructField("batch_id", LongType()), StructField("window_start", TimestampType()),
                          StructField("id", StringType()), StructField("n", LongType())])
-    partial = KeyedTable(spark, f"{root}/partial", schema, ["batch_id", "window_start", "id"])
+    partial = KeyedTable(spark, f"{root}/partial", schema, ["window_start", "id"], batch_col="batch_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = (batch.groupBy(F.window("fetched_at", "1 hour")["start"].alias("window_start"), "id")
                   .agg(F.count(F.lit(1)).alias("n")))
-        partial.append_new(counts.withColumn("batch_id", F.lit(batch_id)))
+        partial.append_new(counts, batch_id=batch_id)
 
     _run_twice(stream_table(spark, tables_dir, "property_records", RECORD_SCHEMA), handle,
                f"{root}/checkpoint")
@@ -125,14 +125,14 @@ def stream_first_seen_locations(spark: SparkSession, tables_dir: str) -> DataFra
     schema = StructType([StructField("batch_id", LongType())] + [StructField(c, StringType()) for c in key]
                         + [StructField("first_src_ord", LongType()), StructField("first_id", StringType()),
                            StructField("first_fetched_at", TimestampType()), StructField("records", LongType())])
-    partial = KeyedTable(spark, f"{root}/partial", schema, ["batch_id"] + key)
+    partial = KeyedTable(spark, f"{root}/partial", schema, key, batch_col="batch_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         filled = batch.withColumn("county", F.coalesce("county", F.lit("unknown")))
         summary = filled.groupBy(*key).agg(
             F.min("src_ord").alias("first_src_ord"), F.min_by("id", "src_ord").alias("first_id"),
             F.min("fetched_at").alias("first_fetched_at"), F.count(F.lit(1)).alias("records"))
-        partial.append_new(summary.withColumn("batch_id", F.lit(batch_id)))
+        partial.append_new(summary, batch_id=batch_id)
 
     _run_twice(stream_table(spark, tables_dir, "property_records", RECORD_SCHEMA), handle,
                f"{root}/checkpoint")

@@ -41,21 +41,39 @@ def run_until_caught_up(stream: DataFrame, handle_batch: Callable[[DataFrame, in
 
 
 class KeyedTable:
-    """A Parquet table at ``path`` that accepts only rows with new keys."""
+    """A Parquet table at ``path`` that accepts only rows with new keys.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
+    With ``batch_col`` the table is partitioned by micro-batch id and that column
+    leads the key: a replayed batch is checked against its own partition only
+    (partition pruning), so a write costs what the batch holds, not the history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                 batch_col: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = keys
+        self.batch_col = batch_col
 
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def append_new(self, rows: DataFrame, order_col: str | None = None) -> None:
+    def append_new(self, rows: DataFrame, order_col: str | None = None,
+                   batch_id: int | None = None) -> None:
+        if self.batch_col is not None:
+            rows = rows.withColumn(self.batch_col, F.lit(batch_id).cast("bigint"))
         aligned = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields],
                               *([order_col] if order_col and order_col not in self.schema.names else []))
-        new_rows = insert_ignore(aligned, self.read(), self.keys, order_col)
-        new_rows.select(*self.schema.names).write.mode("append").parquet(self.path)
+        existing = self.read()
+        keys = self.keys
+        if self.batch_col is not None:
+            existing = existing.filter(F.col(self.batch_col) == F.lit(batch_id))
+            keys = [self.batch_col] + [k for k in self.keys if k != self.batch_col]
+        new_rows = insert_ignore(aligned, existing, keys, order_col)
+        writer = new_rows.select(*self.schema.names).write.mode("append")
+        if self.batch_col is not None:
+            writer = writer.partitionBy(self.batch_col)
+        writer.parquet(self.path)

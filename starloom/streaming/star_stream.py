@@ -63,7 +63,8 @@ def _dims() -> list[_Dim]:
     return [location, sale, features]
 
 
-FACT_LOG_SCHEMA = StructType([StructField("src_ord", LongType())] + FACT_SCHEMA.fields)
+FACT_LOG_SCHEMA = StructType([StructField("src_ord", LongType())] + FACT_SCHEMA.fields
+                             + [StructField("batch_id", LongType())])
 
 
 class StreamingStarLoad:
@@ -79,7 +80,8 @@ class StreamingStarLoad:
                    "dim_features": DIM_FEATURES_SCHEMA}
         self.dim_tables = {d.name: KeyedTable(spark, f"{self.root}/{d.name}", schemas[d.name], [d.key])
                            for d in self.dims}
-        self.fact_log = KeyedTable(spark, f"{self.root}/fact_log", FACT_LOG_SCHEMA, ["src_ord"])
+        self.fact_log = KeyedTable(spark, f"{self.root}/fact_log", FACT_LOG_SCHEMA, ["src_ord"],
+                                   batch_col="batch_id")
         self.quarantine = KeyedTable(spark, f"{self.root}/quarantine", QUARANTINE_SCHEMA,
                                      ["source_table", "source_pos", "column_name"])
 
@@ -119,7 +121,7 @@ class StreamingStarLoad:
                     *[F.col(k).alias(v) for k, v in natural.items()], "_first")
                 self._assign_keys(dim, values)
                 keyed = attach_dimension_key(keyed, self.key_tables[dim.name].read(), natural, dim.key)
-            self.fact_log.append_new(keyed.withColumnRenamed("_pos", "src_ord"))
+            self.fact_log.append_new(keyed.withColumnRenamed("_pos", "src_ord"), batch_id=batch_id)
         finally:
             converted.unpersist()
 
