@@ -128,7 +128,8 @@ def unreferenced_dimension_rows(spark: SparkSession, tables_dir: str) -> DataFra
     return out
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# The same queries in DuckDB SQL (tables registered as views under their names);
+# the tests compare each job with its statement here.
 
 # Filled records with the fact conversions of the load, valid rows only, first per id.
 _LOADED_RECORDS_SQL = r"""

@@ -10,6 +10,7 @@ so the appends never change what is being appended.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +32,15 @@ class DimensionSpec:
     key: str
     # natural-key column of the candidate rows -> dimension column
     columns: dict[str, str]
-    # how stored values are brought to the candidates' form (default: as stored)
-    stored: dict[str, Column] | None = None
+    # dimension column -> how its stored value is brought to the candidates' form
+    stored: dict[str, Callable[[], Column]] | None = None
 
 
 LOCATION = DimensionSpec("dim_location", "location_id", {
     "_loc_city": "city", "_loc_state": "state", "_loc_zip": "zip_code", "_loc_county": "county"})
 SALE = DimensionSpec("dim_sale", "sales_id", {"_sale_date": "lastSaleDate", "_sale_price": "lastSalePrice"})
 FEATURES = DimensionSpec("dim_features", "features_id", {"_features": "features"},
-                         stored={"features": unwrap_json(F.col("features"))})
+                         stored={"features": lambda: unwrap_json(F.col("features"))})
 
 
 def _record_rows(records: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def _resolve_dimension(spark: SparkSession, wh: Warehouse, candidates: DataFrame
     natural = list(spec.columns)
     values = candidates.groupBy(*natural).agg(F.min("_pos").alias("_first"))
     stored = wh.table(spec.table)
-    stored_cols = [(spec.stored or {}).get(dc, F.col(dc)).alias(cc) for cc, dc in spec.columns.items()]
+    stored_cols = [((spec.stored or {}).get(dc) or (lambda dc=dc: F.col(dc)))().alias(cc)
+                   for cc, dc in spec.columns.items()]
     existing = stored.select(F.col(spec.key), *stored_cols).groupBy(*natural).agg(
         F.min(spec.key).alias(spec.key))
     matched = attach_dimension_key(values, existing, natural, spec.key)

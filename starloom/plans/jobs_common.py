@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.plans.property_model import RECORD_SCHEMA
 from starloom.session import new_work_dir, use_utc
@@ -52,8 +51,3 @@ def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
     """A new, empty warehouse schema in a new folder under the shared root."""
     location = new_work_dir(spark, name)
     return Warehouse(spark, f"{name}_{uuid.uuid4().hex[:10]}", location)
-
-
-def null_safe_key_string(cols: list[str]) -> F.Column:
-    """JSON array text of the given columns' values (NULL as null)."""
-    return F.to_json(F.array(*[F.col(c).cast("string") for c in cols]))

@@ -185,7 +185,8 @@ def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("records") > 1))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# The same queries in DuckDB SQL (tables registered as views under their names);
+# the tests compare each job with its statement here.
 
 def _record_columns() -> list[tuple[str, str]]:
     from starloom.plans.property_model import RECORD_SCHEMA

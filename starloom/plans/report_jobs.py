@@ -255,7 +255,8 @@ def property_entity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         "src_ord", "id", "group_id")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# The same queries in DuckDB SQL (tables registered as views under their names);
+# the tests compare each job with its statement here.
 
 _NORMAL_LOCATION_SQL = r"""
 WITH raw AS (SELECT city, state, zipCode, county, count(*) AS n FROM property_records GROUP BY ALL),

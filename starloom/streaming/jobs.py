@@ -158,7 +158,8 @@ def stream_sale_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("lastSalePrice").alias("new_price")))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# The same queries in DuckDB SQL (tables registered as views under their names);
+# the tests compare each job with its statement here.
 
 STREAM_HOURLY_FETCH_COUNTS_SQL = r"""
 SELECT date_trunc('hour', fetched_at) AS window_start, count(*) AS records, count(DISTINCT id) AS distinct_ids

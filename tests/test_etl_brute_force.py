@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from starloom.plans import etl_jobs, load_jobs
-from tests import reference_json as ref
+from tests import plain_json_rules as ref
 
 TEXT_DEFAULTS = ["addressLine2", "county", "propertyType", "assessorID", "legalDescription",
                  "subdivision", "zoning", "lastSaleDate"]

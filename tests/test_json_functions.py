@@ -12,7 +12,7 @@ from starloom.functions.json import (
     classify_json_text, decode_layers, parse_json_or_null, repair_json, serialize_if_nested,
     text_kind, unwrap_json,
 )
-from tests import reference_json as ref
+from tests import plain_json_rules as ref
 
 # Inputs -> (unwrap, repair, parse kind). Made-up values covering each rule.
 EDGE_CASES = [

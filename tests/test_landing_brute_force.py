@@ -8,7 +8,7 @@ import pytest
 
 from starloom.plans import load_jobs, report_jobs
 from starloom.plans.property_model import NESTED_FIELDS, RECORD_FIELDS
-from tests import reference_json as ref
+from tests import plain_json_rules as ref
 
 
 def _elements(page):

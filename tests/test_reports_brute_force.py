@@ -1,16 +1,15 @@
-"""Report queries without reference SQL: estimates within their stated error, and
+"""Report queries without a SQL statement: estimates within their stated error, and
 brute-force versions of the exact ones."""
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from decimal import Decimal
 
 import pytest
 
 from starloom.plans import quality_jobs, report_jobs
-from tests import reference_json as ref
+from tests import plain_json_rules as ref
 from tests.test_etl_brute_force import _date, _fill, _text
 
 

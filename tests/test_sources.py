@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import functions as F
 
 from starloom.sources import jdbc
 from starloom.sources.files import (
