@@ -100,17 +100,20 @@ def resolve_foreign_keys(df: DataFrame, refs: dict[str, DataFrame]) -> DataFrame
 
 
 def insert_ignore(incoming: DataFrame, existing: DataFrame, key: str | list[str],
-                  order_col: str | None = None) -> DataFrame:
+                  order_col: str | None = None, null_safe: bool = True) -> DataFrame:
     """Rows to append: first row per key within the batch, minus keys already stored.
 
     Existing rows always win and are never updated, so applying the result twice
-    changes nothing.
+    changes nothing. ``null_safe=False`` compares keys with plain equality, for
+    primary keys that are never NULL; the join can then use a table bucketed by
+    the key without shuffling the stored side.
     """
     keys = [key] if isinstance(key, str) else key
     batch = first_row_per_key(incoming, keys, order_col) if order_col else incoming
     held = existing.select(*[F.col(k).alias(f"_held_{k}") for k in keys])
     cond = None
     for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_held_{k}"))
+        term = (F.col(k).eqNullSafe(F.col(f"_held_{k}")) if null_safe
+                else F.col(k) == F.col(f"_held_{k}"))
         cond = term if cond is None else cond & term
     return batch.join(held, cond, "left_anti")

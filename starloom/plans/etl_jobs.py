@@ -208,3 +208,14 @@ WITH b AS (
 )
 SELECT sales_id, lastSaleDate, lastSalePrice FROM x WHERE t IS NULL OR lastSaleDate IS NOT NULL
 """
+
+
+def etl_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a full ETL run refused: one row per value that did not convert.
+
+    Columns: source_table ('property_records' for fact values, 'dim_sale' for sale
+    dimension rows), source_pos (src_ord, or the sale key), id (NULL for dimension
+    rows), column_name and value as landed.
+    """
+    wh, _ = _etl_tables(spark, tables_dir)
+    return wh.table("quarantine")

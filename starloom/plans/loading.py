@@ -21,7 +21,7 @@ from starloom.functions.convert import (
 )
 from starloom.operators.keys import first_row_per_key, resolve_foreign_keys
 from starloom.plans.property_model import (
-    DEC, FACT_COLUMNS, FACT_REFERENCES, STAGED_FACT_COLUMNS, WAREHOUSE_TABLES,
+    DEC, FACT_COLUMNS, FACT_REFERENCES, STAGED_FACT_COLUMNS, WAREHOUSE_BUCKET_KEYS, WAREHOUSE_TABLES,
 )
 from starloom.plans.star_schema import (
     Dimensions, build_dim_features, build_dim_location, build_dim_sale, build_fact, fill_records,
@@ -140,9 +140,10 @@ def commit_new_rows(wh: Warehouse, table: str, rows: DataFrame, key: str | list[
         wh.append_new(table, staged.filter(bucket == b), keys, order_col)
 
 
-def create_property_warehouse(wh: Warehouse) -> None:
-    """Create the schema if needed and recreate the star-schema tables empty."""
-    wh.create(WAREHOUSE_TABLES)
+def create_property_warehouse(wh: Warehouse, buckets: int | None = None) -> None:
+    """Create the schema if needed and recreate the star-schema tables empty,
+    each keyed table bucketed by its key."""
+    wh.create(WAREHOUSE_TABLES, WAREHOUSE_BUCKET_KEYS, buckets)
 
 
 def load_dim_location(wh: Warehouse, dim: DataFrame, unique_keys: bool = False) -> None:

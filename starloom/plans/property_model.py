@@ -93,6 +93,14 @@ WAREHOUSE_TABLES = {
     "quarantine": QUARANTINE_SCHEMA,
 }
 
+# Tables bucketed by their key, so lookups and insert-only appends skip a shuffle.
+WAREHOUSE_BUCKET_KEYS = {
+    "dim_location": "location_id",
+    "dim_features": "features_id",
+    "dim_sale": "sales_id",
+    "fact_property": "id",
+}
+
 # Fact column -> (dimension table, its key column).
 FACT_REFERENCES = {
     "location_id": ("dim_location", "location_id"),

@@ -40,6 +40,8 @@ class Warehouse:
         self.spark = spark
         self.schema_name = _check_name(schema_name)
         self.location = location.rstrip("/")
+        # table -> (bucket column, number of buckets) for tables created bucketed
+        self.bucketing: dict[str, tuple[str, int]] = {}
 
     def qualified(self, table: str) -> str:
         return f"`{self.schema_name}`.`{_check_name(table)}`"
@@ -47,18 +49,30 @@ class Warehouse:
     def create_schema(self) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema_name}` LOCATION '{self.location}'")
 
-    def create(self, tables: dict[str, StructType]) -> None:
+    def create(self, tables: dict[str, StructType], bucket_by: dict[str, str] | None = None,
+               buckets: int | None = None) -> None:
         """Create the schema if needed, then recreate the given tables empty.
 
         Tables are dropped in reverse order (facts before the dimensions they use)
         and created in the given order. Only the named tables are touched.
+        ``bucket_by`` maps a table to its key column: such a table is bucketed by
+        the key (``buckets`` buckets, by default the session's shuffle partitions),
+        so key lookups and insert-only appends read it without a shuffle.
         """
         self.create_schema()
+        n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
         for name in reversed(list(tables)):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         for name, schema in tables.items():
             path = f"{self.location}/{name}/v-{uuid.uuid4().hex[:12]}"
-            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({ddl(schema)}) USING parquet LOCATION '{path}'")
+            column = (bucket_by or {}).get(name)
+            clustered = f" CLUSTERED BY (`{column}`) INTO {n} BUCKETS" if column else ""
+            if column:
+                self.bucketing[name] = (column, n)
+            else:
+                self.bucketing.pop(name, None)
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({ddl(schema)}) USING parquet"
+                           f"{clustered} LOCATION '{path}'")
 
     def list_tables(self) -> DataFrame:
         """Tables of the warehouse schema (namespace, tableName, isTemporary)."""
@@ -71,14 +85,25 @@ class Warehouse:
         return self.table(name).schema
 
     def insert(self, name: str, rows: DataFrame) -> None:
-        """Append rows, bound to the table's columns by name and cast."""
+        """Append rows, bound to the table's columns by name and cast.
+
+        Rows for a bucketed table are first hash-partitioned by the bucket column
+        into as many partitions as buckets, so each write adds at most one file per
+        bucket instead of one per bucket and task.
+        """
         target = self.schema_of(name)
         aligned = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+        if name in self.bucketing:
+            column, n = self.bucketing[name]
+            aligned = aligned.repartition(n, column)
         aligned.write.insertInto(self.qualified(name))
 
     def append_new(self, name: str, rows: DataFrame, key: str | list[str],
                    order_col: str | None = None) -> None:
         """Append rows whose key the table lacks; within the batch the first row
         per key (by ``order_col``) wins. Stored rows are never updated.
+
+        Keys are primary keys and compared with plain equality (callers send no
+        NULL keys: loads quarantine them).
         """
-        self.insert(name, insert_ignore(rows, self.table(name), key, order_col))
+        self.insert(name, insert_ignore(rows, self.table(name), key, order_col, null_safe=False))

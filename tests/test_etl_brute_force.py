@@ -143,3 +143,17 @@ def test_staging_export_round_trip(spark, case):
     exported = load_jobs.staging_files_export(spark, folder)
     assert exported.columns == built.columns
     assert sorted(map(tuple, exported.collect()), key=repr) == sorted(map(tuple, built.collect()), key=repr)
+
+
+def test_etl_quarantine_report(spark, case):
+    folder, _ = case
+    records = [r.asDict() for r in spark.read.parquet(f"{folder}/property_records.parquet").collect()]
+    expected = set()
+    for r in records:
+        filled = _fill(r)
+        if not _date(filled["lastSaleDate"])[0]:
+            expected.add(("property_records", r["src_ord"], r["id"], "lastSaleDate", filled["lastSaleDate"]))
+    got = {tuple(r) for r in etl_jobs.etl_quarantine_report(spark, folder).collect()}
+    assert {g for g in got if g[0] == "property_records"} == expected
+    sale_texts = {g[4] for g in got if g[0] == "dim_sale"}
+    assert sale_texts == {e[4] for e in expected if e[4].lower() != "unknown"}
