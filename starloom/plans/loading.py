@@ -251,14 +251,17 @@ def run_property_etl(spark: SparkSession, records: DataFrame, wh: Warehouse) ->
     filled = fill_records(records)
     create_property_warehouse(wh)
     dims = stage_dimensions(spark, filled, wh.location)
-    run_together(lambda: load_dim_location(wh, dims.location, unique_keys=True),
-                 lambda: load_dim_sale(wh, dims.sale, unique_keys=True),
-                 lambda: load_dim_features(wh, dims.features, unique_keys=True))
     fact = build_fact(filled, dims)
     source = ["id", "location_id", "sales_id", "features_id", "bedrooms", "bathrooms",
               "squareFootage", "lotSize", "yearBuilt", "assessorID", "legalDescription",
               "subdivision", "zoning", "lastSaleDate", "lastSalePrice", "ownerOccupied"]
-    # Converted once and written: the quarantine and the fact append both read it.
-    converted = stage(spark, convert_fact_rows(fact, source, "src_ord"), wh.location, "fact_converted")
+    # The dimension loads and the fact conversion only read the staged dimensions,
+    # so they run together. The converted facts are written once: the quarantine and
+    # the fact append both read them, after every dimension has been written.
+    *_, converted = run_together(
+        lambda: load_dim_location(wh, dims.location, unique_keys=True),
+        lambda: load_dim_sale(wh, dims.sale, unique_keys=True),
+        lambda: load_dim_features(wh, dims.features, unique_keys=True),
+        lambda: stage(spark, convert_fact_rows(fact, source, "src_ord"), wh.location, "fact_converted"))
     load_fact_rows(wh, converted, "property_records", resolve_keys=False)
     return wh.table("fact_property")
