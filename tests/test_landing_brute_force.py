@@ -79,3 +79,11 @@ def test_landing_page_status_summary(spark, pages):
     got = {(r.fetch_day, r.status_code): (r.pages, r.usable_pages, r.records, r.body_bytes)
            for r in report_jobs.landing_page_status_summary(spark, folder).collect()}
     assert got == expected
+
+
+def test_streamed_landing_equals_batch_landing(spark, pages):
+    from starloom.streaming import jobs as stream_jobs
+    folder, _ = pages
+    batch = sorted(map(tuple, load_jobs.raw_records_land(spark, folder).collect()), key=repr)
+    streamed = sorted(map(tuple, stream_jobs.landing_stream_ingest(spark, folder).collect()), key=repr)
+    assert streamed == batch
