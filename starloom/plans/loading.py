@@ -24,7 +24,8 @@ from starloom.plans.property_model import (
     DEC, FACT_COLUMNS, FACT_REFERENCES, STAGED_FACT_COLUMNS, WAREHOUSE_BUCKET_KEYS, WAREHOUSE_TABLES,
 )
 from starloom.plans.star_schema import (
-    Dimensions, build_dim_features, build_dim_location, build_dim_sale, build_fact, fill_records,
+    Dimensions, build_dim_location, build_dim_sale, build_fact, dim_features_from_keys,
+    features_text_keys, fill_records,
 )
 from starloom.sources.warehouse import Warehouse
 
@@ -235,11 +236,12 @@ def stage_dimensions(spark: SparkSession, filled: DataFrame, location: str) -> D
     The fact join and the loads read the written tables, so each dimension is built
     once and the planner sees their real sizes. The three builds run concurrently.
     """
-    return Dimensions(*run_together(
+    location_dim, sale_dim, features_keys = run_together(
         lambda: stage(spark, build_dim_location(filled), location, "dim_location_build"),
         lambda: stage(spark, build_dim_sale(filled), location, "dim_sale_build"),
-        lambda: stage(spark, build_dim_features(filled), location, "dim_features_build"),
-    ))
+        lambda: stage(spark, features_text_keys(filled), location, "features_text_keys"),
+    )
+    return Dimensions(location_dim, sale_dim, dim_features_from_keys(features_keys), features_keys)
 
 
 def run_property_etl(spark: SparkSession, records: DataFrame, wh: Warehouse) -> DataFrame:

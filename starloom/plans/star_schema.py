@@ -29,11 +29,6 @@ def fill_records(records: DataFrame) -> DataFrame:
     return fill_defaults(records, FILL_DEFAULTS)
 
 
-def with_clean_features(records: DataFrame, max_parses: int = FEATURES_MAX_PARSES) -> DataFrame:
-    """Add ``features_clean``: the features JSON in one canonical encoding."""
-    return records.withColumn("features_clean", unwrap_json(F.col("features"), max_parses))
-
-
 def build_dim_location(filled: DataFrame) -> DataFrame:
     """location_id, city, state, zipCode, county; numbered in order of first appearance."""
     return build_dimension(filled.select("src_ord", *LOCATION_KEY), LOCATION_KEY, "location_id")
@@ -44,10 +39,31 @@ def build_dim_sale(filled: DataFrame) -> DataFrame:
     return build_dimension(filled.select("src_ord", *SALE_KEY), SALE_KEY, "sales_id")
 
 
+def features_text_keys(records: DataFrame, max_parses: int = FEATURES_MAX_PARSES) -> DataFrame:
+    """features (as landed), features_clean, features_id for every distinct landed text.
+
+    Landed texts are grouped first (map-side), so each distinct text is cleaned
+    once rather than once per record; the cleaned values are then numbered by the
+    first position of any text that cleans to them.
+    """
+    raw = records.groupBy("features").agg(F.min("src_ord").alias("_first"))
+    cleaned = raw.withColumn("features_clean", unwrap_json(F.col("features"), max_parses))
+    dim = build_dimension(cleaned.select(F.col("_first").alias("src_ord"),
+                                         F.col("features_clean").alias("features")),
+                          ["features"], "features_id")
+    return attach_dimension_key(cleaned, dim, {"features_clean": "features"}, "features_id").select(
+        "features", "features_clean", "features_id")
+
+
+def dim_features_from_keys(text_keys: DataFrame) -> DataFrame:
+    """features_id, features: the features dimension held in a text-key table."""
+    return (text_keys.groupBy("features_id").agg(F.min("features_clean").alias("features"))
+            .select("features_id", "features"))
+
+
 def build_dim_features(records: DataFrame, max_parses: int = FEATURES_MAX_PARSES) -> DataFrame:
     """features_id, features (cleaned text); numbered in order of first appearance."""
-    cleaned = records.select("src_ord", unwrap_json(F.col("features"), max_parses).alias("features"))
-    return build_dimension(cleaned, ["features"], "features_id")
+    return dim_features_from_keys(features_text_keys(records, max_parses))
 
 
 @dataclass
@@ -55,10 +71,13 @@ class Dimensions:
     location: DataFrame
     sale: DataFrame
     features: DataFrame
+    # landed features text -> features_id (NULL text included)
+    features_keys: DataFrame
 
 
 def build_dimensions(filled: DataFrame) -> Dimensions:
-    return Dimensions(build_dim_location(filled), build_dim_sale(filled), build_dim_features(filled))
+    keys = features_text_keys(filled)
+    return Dimensions(build_dim_location(filled), build_dim_sale(filled), dim_features_from_keys(keys), keys)
 
 
 def build_fact(filled: DataFrame, dims: Dimensions, carry: list[str] | None = None) -> DataFrame:
@@ -68,12 +87,12 @@ def build_fact(filled: DataFrame, dims: Dimensions, carry: list[str] | None = No
     further record columns at the end (the staging export carries ``hoa``).
     """
     carry = carry or []
-    base = with_clean_features(
-        filled.select("src_ord", "id", *LOCATION_KEY, *SALE_KEY, *FACT_MEASURES, *FACT_TEXT,
-                      "ownerOccupied", "features", *carry))
+    base = filled.select("src_ord", "id", *LOCATION_KEY, *SALE_KEY, *FACT_MEASURES, *FACT_TEXT,
+                         "ownerOccupied", "features", *carry)
     keyed = attach_dimension_key(base, dims.location, LOCATION_KEY, "location_id")
     keyed = attach_dimension_key(keyed, dims.sale, SALE_KEY, "sales_id")
-    keyed = attach_dimension_key(keyed, dims.features, {"features_clean": "features"}, "features_id")
+    # Joined on the landed text: no record's JSON is parsed again here.
+    keyed = attach_dimension_key(keyed, dims.features_keys, ["features"], "features_id")
     return keyed.select(
         "src_ord", "id", "location_id", "sales_id", "features_id", *FACT_MEASURES, *FACT_TEXT,
         "lastSaleDate", "lastSalePrice",
