@@ -1,0 +1 @@
+"""DataFrame operators: keys, ordering, checks, column utilities and graph grouping."""

@@ -1,0 +1 @@
+"""Structured Streaming loads and reports with exactly-once keyed tables."""
