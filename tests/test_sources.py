@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.sql import functions as F
 
 from starloom.sources import jdbc
 from starloom.sources.files import (
@@ -94,3 +95,23 @@ def test_jdbc_insert_only(spark):
     jdbc.append_new_rows(new, url, "T", "id", props)
     jdbc.append_new_rows(new, url, "T", "id", props)
     assert rows(jdbc.read_table(spark, url, "T", props)) == [("a", 1), ("b", 2)]
+
+
+def test_positions_across_several_files(spark):
+    from starloom.operators.ordering import with_file_position
+    df = spark.range(0, 300).select(F.col("id").alias("n"), (F.col("id") % 7).alias("g"))
+    for fmt in ("json", "parquet"):
+        path = _fresh()
+        df.repartition(4, "g").sortWithinPartitions("n").write.format(fmt).save(path)
+        if fmt == "json":
+            read = read_json_records(spark, path, df.schema, position_col="pos")
+        else:
+            read = with_file_position(spark.read.parquet(path), "pos")
+        got = read.select("pos", "n").collect()
+        assert sorted(r.pos for r in got) == list(range(300))
+        parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+        expected = []
+        for part in parts:
+            one = spark.read.format(fmt).schema(df.schema).load(f"{path}/{part}")
+            expected += sorted(r.n for r in one.collect())
+        assert [r.n for r in sorted(got, key=lambda r: r.pos)] == expected
