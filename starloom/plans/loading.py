@@ -77,12 +77,14 @@ def convert_fact_rows(rows: DataFrame, source_columns: list[str], pos_col: str,
                       keep: list[str] | tuple = ()) -> DataFrame:
     """Bind ``source_columns`` by position to the fact columns and convert them.
 
-    Adds ``_failed``: the source names of values that were present but did not
-    convert (NULL ids count as failures: the fact key cannot be missing).
-    ``keep`` passes further columns through unchanged.
+    Adds ``_failed``, one slot per column holding (column_name, value) where a value
+    was present but did not convert and NULL elsewhere, and ``_bad``, whether any
+    slot is filled. NULL ids count as failures: the fact key cannot be missing.
+    ``keep`` passes further columns through unchanged. Everything stays in
+    generated code (no lambda functions), so each conversion is evaluated once.
     """
     types = {f.name: f.dataType for f in rows.schema.fields}
-    converted, failures = [], []
+    converted, failures, flags = [], [], []
     for src, target in zip(source_columns, FACT_COLUMNS):
         kind = FACT_CONVERSIONS[target]
         value = convert_value(F.col(src), types[src], kind)
@@ -91,22 +93,27 @@ def convert_fact_rows(rows: DataFrame, source_columns: list[str], pos_col: str,
             failed = value.isNull()
         else:
             failed = ~_missing(F.col(src), types[src]) & value.isNull()
+        flags.append(failed)
         failures.append(F.when(failed, F.struct(F.lit(src).alias("column_name"),
                                                 F.col(src).cast("string").alias("value"))))
-    failed = F.filter(F.array(*failures), lambda x: x.isNotNull())
-    return rows.select(F.col(pos_col).alias("_pos"), *converted, failed.alias("_failed"), *keep)
+    bad = flags[0]
+    for flag in flags[1:]:
+        bad = bad | flag
+    return rows.select(F.col(pos_col).alias("_pos"), *converted, F.array(*failures).alias("_failed"),
+                       bad.alias("_bad"), *keep)
 
 
 def quarantine_rows(converted: DataFrame, source_table: str) -> DataFrame:
     """One quarantine row per failed value of the converted rows."""
-    bad = converted.filter(F.size("_failed") > 0)
-    return bad.select(F.lit(source_table).alias("source_table"), F.col("_pos").alias("source_pos"),
-                      "id", F.explode("_failed").alias("_f")).select(
-        "source_table", "source_pos", "id", "_f.column_name", "_f.value")
+    bad = converted.filter(F.col("_bad"))
+    return (bad.select(F.lit(source_table).alias("source_table"), F.col("_pos").alias("source_pos"),
+                       "id", F.explode("_failed").alias("_f"))
+            .filter(F.col("_f").isNotNull())
+            .select("source_table", "source_pos", "id", "_f.column_name", "_f.value"))
 
 
 def valid_rows(converted: DataFrame) -> DataFrame:
-    return converted.filter(F.size("_failed") == 0).drop("_failed")
+    return converted.filter(~F.col("_bad")).drop("_failed", "_bad")
 
 
 class LoadStopped(RuntimeError):

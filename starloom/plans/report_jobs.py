@@ -67,7 +67,7 @@ def landing_page_status_summary(spark: SparkSession, tables_dir: str) -> DataFra
 def converted_records(records: DataFrame) -> DataFrame:
     """Filled records converted to fact values as the load does (keys left NULL).
 
-    Adds ``_failed`` like ``convert_fact_rows``; ``_pos`` is ``src_ord``.
+    Adds ``_failed`` and ``_bad`` like ``convert_fact_rows``; ``_pos`` is ``src_ord``.
     """
     filled = fill_records(records)
     shaped = filled.select(
