@@ -88,14 +88,18 @@ class Warehouse:
         """Append rows, bound to the table's columns by name and cast.
 
         Rows for a bucketed table are first hash-partitioned by the bucket column
-        into as many partitions as buckets, so each write adds at most one file per
-        bucket instead of one per bucket and task.
+        into as many partitions as buckets, so each bucket is written by one task and a
+        write adds at most one file per bucket instead of one per bucket and task.
+        When the bucket count is the session's shuffle partition count, the
+        repartitioning leaves AQE free to merge small partitions (a bucket still stays
+        within one task).
         """
         target = self.schema_of(name)
         aligned = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
         if name in self.bucketing:
             column, n = self.bucketing[name]
-            aligned = aligned.repartition(n, column)
+            shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+            aligned = aligned.repartition(column) if n == shuffle else aligned.repartition(n, column)
         aligned.write.insertInto(self.qualified(name))
 
     def append_new(self, name: str, rows: DataFrame, key: str | list[str],
