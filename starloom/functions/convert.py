@@ -84,6 +84,7 @@ def parse_iso_date(c: Column | str) -> Column:
 
 
 def is_valid_number_text(c: Column | str) -> Column:
+    """Whether text is signed digits, optionally with a point and more digits."""
     return _col(c).rlike(NUMBER_TEXT)
 
 

@@ -28,6 +28,8 @@ from starloom.sources.warehouse import Warehouse
 
 @dataclass
 class DimensionSpec:
+    """How a dimension is matched: its table, key and natural-key columns."""
+
     table: str
     key: str
     # natural-key column of the candidate rows -> dimension column

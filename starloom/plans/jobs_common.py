@@ -31,6 +31,7 @@ def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A named table of the folder, as stored."""
     use_utc(spark)
     return read_table(spark, tables_dir, name)
 

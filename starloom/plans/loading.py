@@ -113,6 +113,7 @@ def quarantine_rows(converted: DataFrame, source_table: str) -> DataFrame:
 
 
 def valid_rows(converted: DataFrame) -> DataFrame:
+    """Converted rows whose every value converted, without the failure columns."""
     return converted.filter(~F.col("_bad")).drop("_failed", "_bad")
 
 

@@ -52,12 +52,15 @@ def build_dim_features(records: DataFrame, max_parses: int = FEATURES_MAX_PARSES
 
 @dataclass
 class Dimensions:
+    """The three dimensions of one build."""
+
     location: DataFrame
     sale: DataFrame
     features: DataFrame
 
 
 def build_dimensions(filled: DataFrame) -> Dimensions:
+    """Location, sale and features dimensions of filled records."""
     return Dimensions(build_dim_location(filled), build_dim_sale(filled), build_dim_features(filled))
 
 

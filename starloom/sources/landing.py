@@ -25,6 +25,7 @@ def with_page_elements(pages: DataFrame, body_col: str = "body") -> DataFrame:
 
 
 def usable_page(status_col: str = "status_code") -> Column:
+    """A page is usable when its status is 200 and its body is one JSON array."""
     return (F.col(status_col) == 200) & F.col(PAGE_ELEMENTS).isNotNull()
 
 

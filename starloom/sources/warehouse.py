@@ -44,9 +44,11 @@ class Warehouse:
         self.bucketing: dict[str, tuple[str, int]] = {}
 
     def qualified(self, table: str) -> str:
+        """The quoted, schema-qualified name of a table."""
         return f"`{self.schema_name}`.`{_check_name(table)}`"
 
     def create_schema(self) -> None:
+        """Create the warehouse schema at its location if it does not exist."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema_name}` LOCATION '{self.location}'")
 
     def create(self, tables: dict[str, StructType], bucket_by: dict[str, str] | None = None,
@@ -79,9 +81,11 @@ class Warehouse:
         return self.spark.sql(f"SHOW TABLES IN `{self.schema_name}`")
 
     def table(self, name: str) -> DataFrame:
+        """A warehouse table as a DataFrame."""
         return self.spark.table(self.qualified(name))
 
     def schema_of(self, name: str) -> StructType:
+        """The columns of a warehouse table."""
         return self.table(name).schema
 
     def insert(self, name: str, rows: DataFrame) -> None:

@@ -57,12 +57,14 @@ class KeyedTable:
         self.batch_col = batch_col
 
     def read(self) -> DataFrame:
+        """The table's rows (empty before the first write)."""
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def append_new(self, rows: DataFrame, order_col: str | None = None,
                    batch_id: int | None = None) -> None:
+        """Append rows whose key the table does not hold; first row per key by ``order_col``."""
         if self.batch_col is not None:
             rows = rows.withColumn(self.batch_col, F.lit(batch_id).cast("bigint"))
         aligned = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields],

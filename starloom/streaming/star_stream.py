@@ -101,6 +101,7 @@ class StreamingStarLoad:
         self.dim_tables[dim.name].append_new(mine.select(*dim.loaded))
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Convert, quarantine, key and log one micro-batch of records."""
         filled = fill_records(batch).withColumn("features", unwrap_json(F.col("features")))
         shaped = filled.select(
             "src_ord", "id", *[F.lit(None).cast("bigint").alias(k) for k in ("location_id", "sales_id", "features_id")],
@@ -130,6 +131,7 @@ class StreamingStarLoad:
         return first_row_per_key(self.fact_log.read(), "id", "src_ord").select(*FACT_COLUMNS)
 
     def dimension(self, name: str) -> DataFrame:
+        """The rows of one dimension as loaded so far."""
         return self.dim_tables[name].read()
 
 
@@ -147,6 +149,7 @@ class StreamingStagedLoad:
                                      ["source_table", "source_pos", "column_name"])
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Convert, quarantine and insert one micro-batch of staged rows."""
         converted = convert_fact_rows(batch, STAGED_FACT_COLUMNS, "row_pos")
         self.quarantine.append_new(quarantine_rows(converted, "staged_property_rows"))
         candidates = fact_candidates(converted, dims=self.dims)
@@ -155,4 +158,5 @@ class StreamingStagedLoad:
         self.inserted.append_new(fresh, "_pos")
 
     def fact(self, existing_fact: DataFrame) -> DataFrame:
+        """The stored fact rows plus those the stream inserted."""
         return existing_fact.select(*FACT_COLUMNS).unionByName(self.inserted.read())
