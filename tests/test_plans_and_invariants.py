@@ -59,3 +59,25 @@ def test_loading_twice_changes_nothing(spark, data_dir):
     first = sorted(map(tuple, wh.table("dim_location").collect()), key=repr)
     load_dim_location(wh, dim)
     assert sorted(map(tuple, wh.table("dim_location").collect()), key=repr) == first
+
+
+def test_stopped_fact_load_resumes_exactly(spark, data_dir):
+    from starloom.plans import load_jobs
+    from starloom.plans.loading import LoadStopped, load_staged_facts
+    folder = f"{data_dir}/sf0.01"
+    from starloom.plans.jobs_common import read_with_position
+    wh = load_jobs.seeded_warehouse(spark, folder, "resume")
+    staged = read_with_position(spark, folder, "staged_property_rows")
+    seeded = wh.table("fact_property").count()
+    with pytest.raises(LoadStopped):
+        load_staged_facts(wh, staged, batches=4, stop_after=2)
+    partial = wh.table("fact_property").count()
+    load_staged_facts(wh, staged)
+    final = sorted(map(tuple, wh.table("fact_property").collect()), key=repr)
+    quarantine = sorted(map(tuple, wh.table("quarantine").collect()), key=repr)
+    assert seeded < partial < len(final)
+    load_staged_facts(wh, staged)
+    assert sorted(map(tuple, wh.table("fact_property").collect()), key=repr) == final
+    assert sorted(map(tuple, wh.table("quarantine").collect()), key=repr) == quarantine
+    ids = [row[0] for row in final]
+    assert len(ids) == len(set(ids))
