@@ -79,18 +79,20 @@ def landing_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _record_log(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
-    """Stream the records into an insert-only log of the given columns, keyed by src_ord."""
+    """Stream the given record columns into an append-only Parquet log and read it.
+
+    Spark's file sink records each committed batch in its metadata log, so a batch
+    replayed after a failure is written once, and readers see committed files only.
+    """
     use_utc(spark)
     root = new_work_dir(spark, name)
-    schema = StructType([RECORD_SCHEMA[c] for c in columns] + [StructField("batch_id", LongType())])
-    log = KeyedTable(spark, f"{root}/log", schema, ["src_ord"], batch_col="batch_id")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append_new(batch.select(*columns), batch_id=batch_id)
-
-    _run_twice(stream_table(spark, tables_dir, "property_records", RECORD_SCHEMA), handle,
-               f"{root}/checkpoint")
-    return log.read().drop("batch_id")
+    stream = stream_table(spark, tables_dir, "property_records", RECORD_SCHEMA).select(*columns)
+    for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
+        query = (stream.writeStream.format("parquet").option("path", f"{root}/log")
+                 .option("checkpointLocation", f"{root}/checkpoint")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    return spark.read.parquet(f"{root}/log")
 
 
 def stream_hourly_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
