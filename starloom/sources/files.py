@@ -9,6 +9,8 @@ file unsplittable; it is on for staging reads, where values may hold line breaks
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -62,8 +64,12 @@ _JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
-    """Land records as JSON Lines (splittable), replacing the previous landing."""
-    (df.write.mode("overwrite").option("ignoreNullFields", "false")
+    """Land records as JSON Lines (splittable) at a path that does not exist yet.
+
+    Each landing goes to its own path and supersedes the previous one for readers;
+    earlier landings are never deleted.
+    """
+    (df.write.mode("errorifexists").option("ignoreNullFields", "false")
      .option("timestampFormat", _JSON_TIMESTAMP_FORMAT).json(path))
 
 
@@ -86,8 +92,19 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType | None
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a CSV dataset unconditionally."""
-    df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    """Write a CSV dataset with a header to a path that does not exist yet."""
+    df.write.mode("errorifexists").options(**_CSV_WRITE).csv(path)
+
+
+def replace_csv(df: DataFrame, path: str) -> str:
+    """Write a new version of a CSV dataset; returns where the current version is.
+
+    The first version goes to ``path``; a later one goes to a new sibling path, so the
+    previous version is never deleted and readers switch to the returned path.
+    """
+    target = path if not path_exists(df.sparkSession, path) else f"{path}-v{uuid.uuid4().hex[:12]}"
+    write_csv(df, target)
+    return target
 
 
 def write_csv_if_absent(df: DataFrame, path: str) -> bool:
@@ -145,10 +162,10 @@ def drop_stored_columns(spark: SparkSession, path: str, columns: list[str], new_
     """Drop columns from a stored CSV dataset, writing the result to ``new_path``.
 
     The dataset being read is never overwritten (an overwrite of the input path
-    would delete it before it is read); the caller switches to ``new_path`` once the
-    write has succeeded.
+    would delete it before it is read); the caller switches to the new dataset once
+    the write has succeeded.
     """
     stored = read_csv_text(spark, path, schema_columns)
     kept = stored.drop(*[c for c in columns if c in stored.columns])
-    write_csv(kept, new_path)
-    return read_csv_text(spark, new_path, kept.columns)
+    written = replace_csv(kept, new_path)
+    return read_csv_text(spark, written, kept.columns)
