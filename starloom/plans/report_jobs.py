@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.convert import utc_day
 from starloom.functions.json import strict_parse_json
+from starloom.operators.graph import connected_components, shared_value_pairs
 from starloom.operators.keys import attach_dimension_key, first_row_per_key
 from starloom.operators.ordering import running_max_before
 from starloom.plans.jobs_common import read_named, read_records
 from starloom.plans.loading import convert_fact_rows, valid_rows
 from starloom.plans.property_model import LOCATION_KEY
 from starloom.plans.star_schema import fill_records
+from starloom.session import new_work_dir
 
 
 _WS = r"^\s+|\s+$"
@@ -243,16 +245,13 @@ def property_entity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     Links: the same id; the same trimmed assessor id (not empty or unknown); the same
     trimmed, lower-cased formatted address.
     """
-    from starloom.operators.graph import connected_components, link_edges
-    from starloom.session import new_work_dir
     records = read_records(spark, tables_dir).select("src_ord", "id", "assessorID", "formattedAddress")
     assessor = _unknown_to_null(_link_text(F.col("assessorID")))
     address = F.when(F.col("formattedAddress").isNotNull(), _link_text(F.col("formattedAddress"), True))
-    edges = link_edges(records, "src_ord", {"id": F.col("id"), "assessor": assessor, "address": address})
-    groups = connected_components(spark, records.select(F.col("src_ord").alias("node")), edges,
-                                  new_work_dir(spark, "entity_groups"))
-    return records.join(groups.withColumnRenamed("node", "src_ord"), "src_ord").select(
-        "src_ord", "id", "group_id")
+    pairs = shared_value_pairs(records, "src_ord", {"id": F.col("id"), "assessor": assessor, "address": address})
+    groups = connected_components(spark, pairs, new_work_dir(spark, "entity_groups"))
+    return records.join(groups.withColumnRenamed("node", "src_ord"), "src_ord", "left").select(
+        "src_ord", "id", F.coalesce("group_id", "src_ord").alias("group_id"))
 
 
 # The same queries in DuckDB SQL (tables registered as views under their names);
