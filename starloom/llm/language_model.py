@@ -25,12 +25,13 @@ from starloom.llm.text import LOWER, mix, span_hashes, split_words, text_blocks
 from starloom.session import new_work_dir
 
 #: A word is frequent if it makes up at least one in so many tokens.
-FREQUENT = 1 << 16
+FREQUENT = 65_000
 #: Tokens that one task holds at a time, on average.
 BUCKET_TOKENS = 2 << 20
 DISCOUNT, CONCENTRATION = 0.8, 1.0
 SEATINGS, FIRST_MOVES, MOVES = 3, 8, 3
 _END = np.uint64(0x1234567)
+_MOST_TEXTS = 1 << 16  # in a batch, so that a text's place and a context take two bytes
 
 
 def _tokens(column: pa.Array):
@@ -65,19 +66,18 @@ def _packed_tokens(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataF
     def pack(batches):
         frequent = shared.value
         for batch in batches:
-            for held_out in (False, True):
-                own = batch.filter(pa.array(batch.column(1).to_numpy(zero_copy_only=False) == held_out))
-                if not len(own):
-                    continue
+            kinds = batch.column(1).to_numpy(zero_copy_only=False)
+            for held_out, at in ((k, at) for k in (False, True) for at in range(0, int((kinds == k).sum()), _MOST_TEXTS)):
+                own = batch.filter(pa.array(kinds == held_out)).slice(at, _MOST_TEXTS)
                 name, parts, lengths = uuid.uuid4().hex[:16], [], []
                 for first, tokens, bounds in _tokens(own.column(2)):
                     slot = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
                     known = frequent[slot] == tokens
-                    index = np.where(known, slot, len(frequent)).astype(np.uint32)
+                    index = np.where(known, slot, len(frequent)).astype(np.uint16)
                     before = np.concatenate([index[-1:], index[:-1]])  # every text begins after an end token
                     lengths.append(np.diff(bounds))
-                    place = np.repeat(np.arange(len(bounds) - 1) + first, lengths[-1]).astype(np.uint32)
-                    dealt = np.where(known, mix(tokens + before), tokens)
+                    place = np.repeat(np.arange(len(bounds) - 1) + first, lengths[-1]).astype(np.uint16)
+                    dealt = np.where(known, mix(tokens + before.astype(np.uint64)), tokens)
                     parts.append((((dealt >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32), tokens, before, place))
                 bucket, tokens, contexts, places = (np.concatenate(x) for x in zip(*parts))
                 order = np.lexsort((tokens, bucket))
@@ -161,8 +161,8 @@ class _Bucket:
 
 def _unpack(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     words = [np.repeat(np.frombuffer(r["words"], np.uint64), np.frombuffer(r["runs"], np.uint32)) for r in rows]
-    contexts = [np.frombuffer(r["contexts"], np.uint32) for r in rows]
-    return np.concatenate([np.zeros(0, np.uint64), *words]), np.concatenate([np.zeros(0, np.uint32), *contexts]).astype(np.int64)
+    contexts = [np.frombuffer(r["contexts"], np.uint16) for r in rows]
+    return np.concatenate([np.zeros(0, np.uint64), *words]), np.concatenate([np.zeros(0, np.uint16), *contexts]).astype(np.int64)
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, id_col: str = "doc_id",
@@ -222,7 +222,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, id_col:
         out = []
         for row in table.to_pylist():
             word, context = _unpack([row])
-            place = np.frombuffer(row["places"], np.uint32)
+            place = np.frombuffer(row["places"], np.uint16)
             at = np.minimum(np.searchsorted(bucket.vocabulary, word), max(len(bucket.vocabulary) - 1, 0))
             seen = bucket.vocabulary[at] == word if len(bucket.vocabulary) else np.zeros(len(word), bool)
             keys = mix(word + mix(context.astype(np.uint64)))
@@ -257,7 +257,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, id_col:
         lengths = np.frombuffer(head["runs"], np.uint32)
         sums = np.zeros((3, len(lengths)))
         for texts, found in zip(parts["texts"], parts["sums"]):
-            texts = np.frombuffer(texts.as_py(), np.uint32)
+            texts = np.frombuffer(texts.as_py(), np.uint16)
             sums[:, texts] += np.frombuffer(found.as_py()).reshape(3, -1)
         n = len(lengths)
         return pa.table({"id": heads["ids"].combine_chunks().flatten(), "held_out": np.full(n, head["held_out"]), "n_tokens": lengths.astype(np.int64),
