@@ -17,8 +17,6 @@ there are so many copies, from falling apart.
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -38,7 +36,7 @@ COUNTERS = 1 << 20
 _PART = 1 << 12
 RARE = 1e-3
 #: Rows of one side in a block of compared texts.
-BLOCK_TEXTS = 1024
+BLOCK_TEXTS = 512
 _POOL = 1 << 15
 
 
@@ -172,6 +170,14 @@ def _bands(texts: DataFrame) -> DataFrame:
     return texts.filter("samples IS NOT NULL").select(F.explode(keys).alias("band"), F.col("text_key").alias("node"))
 
 
+def _alike(a: tuple, b: tuple, similarity: float) -> bool:
+    """Whether the weighted Jaccard similarity of two (ids, weights) is high enough."""
+    _, at_a, at_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+    shared = float(np.minimum(a[1][at_a], b[1][at_b]).sum(dtype=np.float64))
+    union = float(a[1].sum(dtype=np.float64) + b[1].sum(dtype=np.float64)) - shared
+    return shared >= similarity * union - 1e-6
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, weights: Broadcast, similarity: float) -> DataFrame:
     """The pairs (a, b) of text keys whose weighted Jaccard similarity is high enough."""
     def verify(batches):
@@ -179,11 +185,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: Broadcast, similarity:
             left = _weighted_sets(batch.column(2), weights.value)
             right = _weighted_sets(batch.column(3), weights.value)
             keep = []
-            for (_, ids_a, a), (_, ids_b, b) in zip(left, right):
-                _, at_a, at_b = np.intersect1d(ids_a, ids_b, assume_unique=True, return_indices=True)
-                shared = float(np.minimum(a[at_a], b[at_b]).sum(dtype=np.float64))
-                union = float(a.sum(dtype=np.float64) + b.sum(dtype=np.float64)) - shared
-                keep.append(shared >= similarity * union - 1e-6)
+            for (_, *a), (_, *b) in zip(left, right):
+                keep.append(_alike(a, b, similarity))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     first = texts.select(F.col("text_key").alias("a"), F.col("text").alias("text_a"))
@@ -192,48 +195,65 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: Broadcast, similarity:
             .mapInArrow(verify, "a long, b long"))
 
 
-def _rest_pairs(spark: SparkSession, bands: DataFrame, groups: DataFrame, texts: DataFrame,
-                similarity: float) -> DataFrame:
-    """Likely pairs between different classes of the texts that share a band.
+def _rest_links(spark: SparkSession, bands: DataFrame, groups: DataFrame, rows: DataFrame, texts: DataFrame,
+                weights: Broadcast, similarity: float, work: str) -> DataFrame:
+    """Links between texts of different classes that share a band, directly or through others.
 
-    Every text of a band has been compared with the band's smallest one. Texts outside
-    that one's class (visitors) are now compared with all texts of the band, by their
-    samples, in blocks of bounded size; each agreeing pair of classes is returned once
-    a block. Pairs are kept well below the threshold, so that chance hides none.
+    Every text of a band has been compared with the band's smallest one. Where that leaves
+    several classes, the texts outside the smallest one's class (guests) meet all others
+    (hosts) in blocks of bounded size. A block compares samples first, verifies the pairs
+    that come near the threshold, skips those that are linked by then, and returns the links.
     """
     owned = (bands.join(groups, "node", "left")
              .select("band", "node", F.coalesce("group_id", "node").alias("owner")))
-    mixed = (owned.groupBy("band").agg(F.min(F.struct("node", "owner")).alias("low"), F.count(F.lit(1)).alias("n"),
+    mixed = (owned.groupBy("band").agg(F.min("node").alias("low"), F.count(F.lit(1)).alias("n"),
                                        F.min("owner").alias("o1"), F.max("owner").alias("o2"))
-             .filter("o1 != o2 AND n > 2").select("band", "n", F.col("low.owner").alias("first_owner")))
-    visitors = (owned.join(mixed, "band").filter("owner != first_owner")
-                .groupBy("band").agg(F.count(F.lit(1)).alias("guests")))
-    members = (owned.join(mixed, "band").join(visitors, "band")
-               .join(texts.select(F.col("text_key").alias("node"), "samples"), "node"))
-    hosts_n, guests_n = F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("guests") / BLOCK_TEXTS)
+             .filter("o1 != o2 AND n > 2").select("band", "low"))
+    owned.join(mixed, "band").select("node", "low", "owner").distinct().write.parquet(f"{work}/mixed")
+    left = spark.read.parquet(f"{work}/mixed")
+    circles = connected_components(spark, left.select("node", "low"), work)
+    members = (left.select("node", "owner").distinct().join(circles.withColumnRenamed("group_id", "circle"), "node", "left")
+               .withColumn("circle", F.coalesce("circle", "node")))
+    sizes = members.groupBy("circle").agg(F.min_by("owner", "node").alias("first_owner"), F.count(F.lit(1)).alias("n"))
+    members.join(sizes, "circle").write.parquet(f"{work}/members")
+    members = spark.read.parquet(f"{work}/members")
+    guests_n = members.filter("owner != first_owner").groupBy("circle").agg(F.count(F.lit(1)).alias("guests"))
+    wanted = members.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    members = (members.join(guests_n, "circle").join(texts.select(F.col("text_key").alias("node"), "samples"), "node")
+               .join(_texts_of(rows, texts, wanted).withColumnRenamed("text_key", "node"), "node"))
+    host_parts, guest_parts = F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("guests") / BLOCK_TEXTS)
     own_part = lambda parts: F.pmod(F.xxhash64("node"), parts)
-    columns = ["band", "node", "owner", "samples"]
-    hosts = members.select(*columns, F.lit(False).alias("guest"), own_part(hosts_n).alias("i"),
-                           F.explode(F.sequence(F.lit(0), guests_n - 1)).alias("j"))
+    columns = ["circle", "node", "owner", "samples", "text"]
+    hosts = members.select(*columns, F.lit(False).alias("guest"), own_part(host_parts).alias("i"),
+                           F.explode(F.sequence(F.lit(0), guest_parts - 1)).alias("j"))
     guests = members.filter("owner != first_owner").select(
-        *columns, F.lit(True).alias("guest"), F.explode(F.sequence(F.lit(0), hosts_n - 1)).alias("i"),
-        own_part(guests_n).alias("j"))
-    least = (similarity - 0.2) * BANDS * BAND_SAMPLES
+        *columns, F.lit(True).alias("guest"), F.explode(F.sequence(F.lit(0), host_parts - 1)).alias("i"),
+        own_part(guest_parts).alias("j"))
+    least = (similarity - 0.15) * BANDS * BAND_SAMPLES
 
     def compare(table: pa.Table) -> pa.Table:
-        guest = table["guest"].to_numpy()
-        node, owner = table["node"].to_numpy(), table["owner"].to_numpy()
+        guest, node, owner = (table[c].to_numpy() for c in ("guest", "node", "owner"))
         samples = np.frombuffer(b"".join(table["samples"].to_pylist()), dtype=np.uint32).reshape(len(node), -1)
-        here, found = np.flatnonzero(~guest), {}
+        sets = [(ids, own) for _, ids, own in _weighted_sets(table["text"].combine_chunks(), weights.value)]
+        root = {int(o): int(o) for o in np.unique(owner)}
+
+        def find(x):
+            while root[x] != x:
+                root[x] = x = root[root[x]]
+            return x
+
+        here, links = np.flatnonzero(~guest), []
         for g in np.flatnonzero(guest):
             alike = (samples[here] == samples[g]).sum(axis=1)
-            for h in here[(alike >= least) & (owner[here] != owner[g])]:
-                found[node[g], node[h]] = None
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
-                         "b": pa.array([b for _, b in found], pa.int64())})
+            near = np.flatnonzero(alike >= least)
+            for h in here[near[np.argsort(-alike[near], kind="stable")]]:
+                mine, other = find(int(owner[g])), find(int(owner[h]))
+                if mine != other and _alike(sets[g], sets[h], similarity):
+                    root[mine] = other
+                    links.append((int(node[g]), int(node[h])))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return (hosts.unionByName(guests).groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    return hosts.unionByName(guests).groupBy("circle", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -267,11 +287,9 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_col: str = "
     links.write.parquet(f"{work}/links")
     groups = connected_components(spark, read("links"), work)
 
-    _rest_pairs(spark, bands, groups, texts, similarity).write.parquet(f"{work}/rest")
-    if read("rest").limit(1).count():
-        more = f"more-{uuid.uuid4().hex[:8]}"
-        _similar(read("rest"), _texts_of(rows, texts, read("rest")), weights, similarity).write.parquet(f"{work}/{more}")
-        groups = connected_components(spark, read("links").unionByName(read(more)), work)
+    _rest_links(spark, bands, groups, rows, texts, weights, similarity, work).write.parquet(f"{work}/more")
+    if read("more").limit(1).count():
+        groups = connected_components(spark, groups.unionByName(read("more").toDF("node", "group_id")), work)
 
     owned = texts.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
         "text_key", "id", F.coalesce("group_id", "text_key").alias("group_id"))
