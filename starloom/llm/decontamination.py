@@ -182,17 +182,12 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: Dat
             for batch in batches:
                 found = list(index.value.matches(batch.column(1)))
                 rows = batch.column(0).take(pa.array([f[0] for f in found], pa.int64()))
-                items = pa.array([index.value.ids[f[1]] for f in found])
+                items = pa.array([index.value.ids[f[1]] for f in found], arrow_item)
                 yield pa.RecordBatch.from_arrays(
-                    [rows, items if found else pa.array([], pa.null()),
-                     *[pa.array([f[k] for f in found], pa.int32()) for k in (2, 3, 4)]],
-                    ["id", "item", "edits", "start", "end"]) if found else _empty(rows)
+                    [rows, items, *[pa.array([f[k] for f in found], pa.int32()) for k in (2, 3, 4)]],
+                    ["id", "item", "edits", "start", "end"])
         return run
 
-    def _empty(rows):
-        return pa.RecordBatch.from_arrays(
-            [rows, pa.array([], arrow_item), *[pa.array([], pa.int32())] * 3], ["id", "item", "edits", "start", "end"])
-
     arrow_item = to_arrow_type(benchmark.schema[item_id_col].dataType)
     parts = [narrow.mapInArrow(search(spark.sparkContext.broadcast(index)), schema)
              for index in _item_blocks(benchmark, item_id_col, item_text_col)]

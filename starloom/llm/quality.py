@@ -22,7 +22,8 @@ SAMPLE_TEXTS = 6_000
 BUCKET_BITS = 17
 DIMENSIONS = 8
 NGRAM_BYTES = (3, 4, 5)
-EPOCHS, RATE = 6, 20.0
+#: Passes over the sample, or more of them if it is small.
+EPOCHS, LEAST_STEPS, RATE = 6, 20_000, 20.0
 _SAME_WORD = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -117,8 +118,9 @@ def _train(texts: list[tuple[int, np.ndarray, np.ndarray]], seed: int) -> Qualit
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     layer, bias = np.zeros((DIMENSIONS, 2), dtype=np.float32), np.zeros(2, dtype=np.float32)
-    steps, done = EPOCHS * len(texts), 0
-    for _ in range(EPOCHS):
+    epochs = max(EPOCHS, -(-LEAST_STEPS // max(len(texts), 1)))
+    steps, done = epochs * len(texts), 0
+    for _ in range(epochs if texts else 0):
         for i in rng.permutation(len(texts)):
             label, buckets, counts = texts[i]
             share = counts / counts.sum()
