@@ -1,7 +1,7 @@
 """Column functions: JSON repair and value conversion."""
 
 from starloom.functions.convert import (
-    conversion_failed, flag_from_text, nullify_sentinels, parse_iso_date, text_to_date,
+    flag_from_text, nullify_sentinels, parse_iso_date, text_to_date,
     truncate_double, truncate_number_text, utc_day,
 )
 from starloom.functions.json import (

@@ -1,8 +1,7 @@
 """Value conversion column functions: markers, numbers, flags and dates.
 
 Every converter returns NULL when its input does not convert; callers decide
-whether that is missing (the input was missing) or a failure (it was not), see
-``conversion_failed``. Regular expressions guard each cast, so ANSI mode never
+whether that is missing (the input was missing) or a failure (it was not). Regular expressions guard each cast, so ANSI mode never
 raises and text such as ``1.5d`` or ``2022`` is never read as a number or date.
 """
 
@@ -12,14 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Signed digits, optionally followed by a point and digits.
-NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # ISO date, optionally with a time, a fraction and the zone designator Z.
 ISO_DATE_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-                 r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?Z?)?$")
+                 r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?Z?)?\z")
 # Month/day/year as written in US records, e.g. 6/14/2019 or 06/14/2019.
-US_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+US_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Exact ISO timestamp with fraction and zone Z, e.g. 2022-05-03T00:00:00.000Z.
-ISO_TIMESTAMP_FRACTION_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,9}Z$"
+ISO_TIMESTAMP_FRACTION_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,9}Z\z"
 
 # Text that loaders treat as missing.
 EMPTY_OR_UNKNOWN = ("", "unknown")
@@ -54,8 +53,10 @@ def truncate_double(c: Column | str, target: str = "bigint") -> Column:
     """A double truncated toward zero as ``target``; NaN and infinities give NULL."""
     col = _col(c)
     finite = ~F.isnan(col) & (F.abs(col) < F.lit(float("inf")))
-    # A double-to-bigint cast drops the fraction (toward zero); out-of-range gives NULL.
-    return F.when(finite, col.try_cast("bigint")).try_cast(target)
+    # A double-to-bigint cast drops the fraction (toward zero); larger doubles have none.
+    small = F.abs(col) < F.lit(9e18)
+    return (F.when(finite & small, col.try_cast("bigint").cast("decimal(38,0)"))
+            .when(finite, col.try_cast("decimal(38,0)")).try_cast(target))
 
 
 def flag_from_text(c: Column | str, target: str = "decimal(38,6)") -> Column:
@@ -83,16 +84,6 @@ def parse_iso_date(c: Column | str) -> Column:
                   F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd"))
 
 
-def is_valid_number_text(c: Column | str) -> Column:
-    """Whether text is signed digits, optionally with a point and more digits."""
-    return _col(c).rlike(NUMBER_TEXT)
-
-
-def conversion_failed(original: Column | str, converted: Column) -> Column:
-    """True when a non-missing input did not convert."""
-    return _col(original).isNotNull() & converted.isNull()
-
-
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar day of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

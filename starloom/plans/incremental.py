@@ -56,7 +56,7 @@ def _record_rows(records: DataFrame) -> DataFrame:
         F.when(F.col("ownerOccupied"), F.lit(1)).otherwise(F.lit(0)).alias("ownerOccupied"),
         empty_null[0].alias("_loc_city"), empty_null[1].alias("_loc_state"),
         empty_null[2].alias("_loc_zip"), empty_null[3].alias("_loc_county"),
-        F.col("lastSalePrice").cast(DEC).alias("_sale_price"),
+        F.col("lastSalePrice").try_cast(DEC).alias("_sale_price"),
         unwrap_json(F.col("features")).alias("_features"))
 
 

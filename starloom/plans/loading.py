@@ -170,7 +170,7 @@ def load_dim_location(wh: Warehouse, dim: DataFrame, unique_keys: bool = False)
 def load_dim_sale(wh: Warehouse, dim: DataFrame, unique_keys: bool = False) -> None:
     """Bind by name (any case); date text becomes a date, unknowns NULL, prices keep cents.
 
-    Rows whose date text is not a real date are quarantined.
+    Rows whose date text is not a real date, or whose price does not fit, are quarantined.
     """
     lookup = {c.lower(): c for c in dim.columns}
     key, date_text, price = (F.col(lookup["sales_id"]), F.col(lookup["lastsaledate"]),
@@ -178,13 +178,16 @@ def load_dim_sale(wh: Warehouse, dim: DataFrame, unique_keys: bool = False) -> N
     text = nullify_sentinels(date_text.cast("string"), EMPTY_OR_UNKNOWN, ignore_case=True)
     rows = dim.select(key.cast("bigint").alias("sales_id"), text.alias("_text"),
                       text_to_date(text).alias("lastSaleDate"),
-                      price.cast(DEC).alias("lastSalePrice"))
-    bad = rows.filter(F.col("_text").isNotNull() & F.col("lastSaleDate").isNull())
-    wh.append_new("quarantine", bad.select(
+                      price.try_cast(DEC).alias("lastSalePrice"), price.cast("string").alias("_price"))
+    bad_date = F.col("_text").isNotNull() & F.col("lastSaleDate").isNull()
+    bad_price = F.col("_price").isNotNull() & F.col("lastSalePrice").isNull()
+    refused = F.array_compact(F.array(
+        F.when(bad_date, F.struct(F.lit("lastSaleDate").alias("column_name"), F.col("_text").alias("value"))),
+        F.when(bad_price, F.struct(F.lit("lastSalePrice").alias("column_name"), F.col("_price").alias("value")))))
+    wh.append_new("quarantine", rows.filter(bad_date | bad_price).select(
         F.lit("dim_sale").alias("source_table"), F.col("sales_id").alias("source_pos"),
-        F.lit(None).cast("string").alias("id"), F.lit("lastSaleDate").alias("column_name"),
-        F.col("_text").alias("value")), ["source_table", "source_pos", "column_name"])
-    good = rows.filter(F.col("_text").isNull() | F.col("lastSaleDate").isNotNull()).drop("_text")
+        F.lit(None).cast("string").alias("id"), F.inline(refused)), ["source_table", "source_pos", "column_name"])
+    good = rows.filter(~(bad_date | bad_price)).drop("_text", "_price")
     wh.append_new("dim_sale", good, "sales_id", None if unique_keys else "sales_id")
 
 

@@ -26,12 +26,13 @@ def with_page_elements(pages: DataFrame, body_col: str = "body") -> DataFrame:
 
 def usable_page(status_col: str = "status_code") -> Column:
     """A page is usable when its status is 200 and its body is one JSON array."""
-    return (F.col(status_col) == 200) & F.col(PAGE_ELEMENTS).isNotNull()
+    return F.coalesce(F.col(status_col) == 200, F.lit(False)) & F.col(PAGE_ELEMENTS).isNotNull()
 
 
 def page_quarantine(pages_with_elements: DataFrame) -> DataFrame:
     """page_id, status_code, reason for every page that yields no records."""
-    reason = (F.when(F.col("status_code") != 200, F.concat(F.lit("status "), F.col("status_code").cast("string")))
+    reason = (F.when(F.col("status_code").isNull(), F.lit("no status"))
+              .when(F.col("status_code") != 200, F.concat(F.lit("status "), F.col("status_code").cast("string")))
               .otherwise(F.lit("body is not one JSON array")))
     return pages_with_elements.filter(~usable_page()).select("page_id", "status_code", reason.alias("reason"))
 

@@ -54,7 +54,8 @@ def staged_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
             "features_id": read_named(spark, tables_dir, "warehouse_features").select("features_id")}
     load = StreamingStagedLoad(spark, f"{root}/tables", existing, dims)
     stream = stream_table(spark, tables_dir, "staged_property_rows", STAGED_SCHEMA).withColumn(
-        "row_pos", F.col("_metadata.row_index"))
+        # Unlike in every file, and in file order within one.
+        "row_pos", F.pmod(F.xxhash64("_metadata.file_path"), F.lit(1 << 22)) * (1 << 40) + F.col("_metadata.row_index"))
     _run_twice(stream, load.handle_batch, f"{root}/checkpoint")
     return load.fact(existing)
 

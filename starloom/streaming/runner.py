@@ -21,11 +21,19 @@ from starloom.sources.files import path_exists
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
                  files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files of one table in a folder of tables."""
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(tables_dir))
+    """A stream over the Parquet files of one table in a folder of tables.
+
+    The table is one file named for it, or a folder of files; FileNotFoundError if neither exists.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if file_system.getFileStatus(hadoop_path).isDirectory():
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def run_until_caught_up(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None],

@@ -56,7 +56,7 @@ def _dims() -> list[_Dim]:
                 StructType([StructField("lastSaleDate", StringType()),
                             StructField("lastSalePrice", DoubleType()), StructField("sales_id", LongType())]),
                 [F.col("sales_id"), text_to_date(sale_text).alias("lastSaleDate"),
-                 F.col("lastSalePrice").cast(DEC).alias("lastSalePrice")])
+                 F.col("lastSalePrice").try_cast(DEC).alias("lastSalePrice")])
     features = _Dim("dim_features", "features_id", ["features"],
                     StructType([StructField("features", StringType()), StructField("features_id", LongType())]),
                     [F.col("features_id"), F.col("features")])
