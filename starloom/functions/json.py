@@ -3,8 +3,9 @@
 All functions return native Spark ``Column`` expressions built on the ``variant``
 type, so they run inside the JVM over whole tables.
 
-Canonical JSON text is what ``to_json`` writes for a variant: object keys sorted,
-no whitespace, numbers in shortest form (``1.0`` as ``1``), non-ASCII unescaped.
+Canonical JSON text has sorted object keys, no whitespace, unescaped non-ASCII, and
+numbers in shortest form without an exponent (``1.0`` as ``1``, ``1e-5`` as ``0.00001``).
+Numbers of more than 38 digits are read as doubles.
 
 Strict parsing: ``try_parse_json`` alone accepts a valid prefix and ignores what
 follows (``123 Main St`` would parse as ``123``). The text is therefore parsed
@@ -25,8 +26,10 @@ from pyspark.sql import functions as F
 _END_VALUE = "\u0000end"
 _END_JSON = '"\\u0000end"'
 
-# JSON kinds reported by the functions below.
-KINDS = ("object", "array", "string", "number", "boolean", "null")
+# A string, a number, or what stands between them in compact JSON text.
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-0-9"]++'
+# How a double is written: always with a fraction, and with an exponent when far from 1.
+_DOUBLE = r"^(-?)([0-9]+)\.([0-9]+?)0*(?:E(-?[0-9]+))?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -74,7 +77,25 @@ def text_kind(text: Column | str) -> Column:
 
 def canonical_json(v: Column | str) -> Column:
     """Canonical JSON text of a variant (JSON null gives the text ``null``)."""
-    return F.to_json(_col(v))
+    def tokens(text: Column) -> Column:
+        return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_JSON_TOKEN), F.lit(0)), _plain_number), "")
+
+    return let(F.to_json(_col(v)), lambda text: F.when(
+        text.rlike(r"[0-9]E-?[0-9]|\.0(?![0-9])"), tokens(text)).otherwise(text))
+
+
+def _plain_number(token: Column) -> Column:
+    """A double's text without exponent or closing zeros; any other token as it is."""
+    sign, whole, fraction = (F.regexp_extract(token, _DOUBLE, i) for i in (1, 2, 3))
+    fraction = F.when(fraction == "0", "").otherwise(fraction)
+    exponent = F.coalesce(F.regexp_extract(token, _DOUBLE, 4).try_cast("int"), F.lit(0))
+    # Zeros on both sides leave a digit wherever the point moves to.
+    digits = F.concat(F.repeat(F.lit("0"), -exponent), whole, fraction, F.repeat(F.lit("0"), exponent - F.length(fraction)))
+    point = F.length(whole) + F.greatest(exponent, F.lit(0))
+    moved = F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))
+    plain = F.regexp_replace(F.regexp_replace(moved, r"\.?0*$", ""), r"^0+(?=[0-9])", "")
+    plain = F.when(moved.rlike(r"^[0.]*$"), "0").otherwise(F.concat(sign, plain))
+    return F.when(token.rlike(_DOUBLE), plain).otherwise(token)
 
 
 def json_quote(text: Column | str) -> Column:
@@ -114,20 +135,23 @@ def repair_json(text: Column | str) -> Column:
     def second(v1: Column) -> Column:
         inner = F.try_variant_get(v1, "$", "string")
         return let(strict_parse_json(inner), lambda v2: F.when(v2.isNull(), json_quote(t))
-                   .otherwise(F.to_json(v2)))
+                   .otherwise(canonical_json(v2)))
 
     def first(v1: Column) -> Column:
         return (F.when(v1.isNull(), json_quote(t))
                 .when(text_kind(t) == "string", second(v1))
-                .otherwise(F.to_json(v1)))
+                .otherwise(canonical_json(v1)))
 
     return (F.when(t.isNull() | (t == "NaN"), F.lit("null"))
             .otherwise(let(strict_parse_json(t), first)))
 
 
-def decode_layers(text: Column | str, max_parses: int = 8) -> Column:
+def decode_layers(text: Column | str, max_parses: int | None = 8) -> Column:
     """Parse repeatedly while the result is a JSON string, at most ``max_parses`` times.
 
+    With None there is no limit: k layers of encoding take more than k * k characters, so
+    the length of the text bounds the parses.
+
     Returns ``struct<state string, parses int, json string>``:
 
     * ``missing`` - SQL NULL; ``nan`` - the bare text ``NaN``;
@@ -152,14 +176,16 @@ def decode_layers(text: Column | str, max_parses: int = 8) -> Column:
                               F.lit(None).cast("string").alias("json"))
             final = F.struct(F.lit(True).alias("done"), F.lit("ok").alias("state"),
                              (acc["parses"] + 1).alias("parses"),
-                             F.lit(None).cast("string").alias("text"), F.to_json(v).alias("json"))
+                             F.lit(None).cast("string").alias("text"), canonical_json(v).alias("json"))
             return (F.when(v.isNull(), invalid)
                     .when(text_kind(acc["text"]) == "string", deeper)
                     .otherwise(final)).cast(acc_type)
 
         return F.when(acc["done"], acc).otherwise(let(strict_parse_json(acc["text"]), on_parsed))
 
-    looped = F.aggregate(F.sequence(F.lit(1), F.lit(max_parses)), init, step)
+    parses = F.lit(max_parses) if max_parses else (
+        F.when(text_kind(t) == "string", F.floor(F.sqrt(F.length(t))).cast("int") + 1).otherwise(1))
+    looped = F.aggregate(F.sequence(F.lit(1), parses), init, step)
     result = F.struct(looped["state"].alias("state"), looped["parses"].alias("parses"),
                       looped["json"].alias("json"))
     missing = F.struct(F.lit("missing").alias("state"), F.lit(None).cast("int").alias("parses"),
@@ -192,7 +218,7 @@ def serialize_if_nested(v: Column | str) -> Column:
     c = _col(v)
     return let(variant_kind(c), lambda k: F.when(c.isNull() | (k == "null"), F.lit(None).cast("string"))
                .when(k == "string", F.try_variant_get(c, "$", "string"))
-               .otherwise(F.to_json(c)))
+               .otherwise(canonical_json(c)))
 
 
 def to_json_text(c: Column | str, data_type: str | None = None) -> Column:

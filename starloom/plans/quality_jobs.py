@@ -9,7 +9,7 @@ from starloom.functions.convert import (
     EMPTY_OR_UNKNOWN, NUMBER_TEXT, nullify_sentinels, text_to_date, truncate_number_text,
 )
 from starloom.functions.json import (
-    decode_layers, parse_json_or_null, repair_json, text_kind,
+    canonical_json, decode_layers, parse_json_or_null, repair_json, text_kind,
 )
 from starloom.operators.checks import (
     approx_distinct_counts, check_foreign_key, check_primary_key, json_kind_census, marker_census,
@@ -88,7 +88,7 @@ def features_json_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_records(spark, tables_dir)
     v = parse_json_or_null(F.col("features"))
     return records.select("src_ord", F.when(v.isNotNull(), text_kind(F.col("features"))).alias("kind"),
-                          F.to_json(v).alias("value"))
+                          canonical_json(v).alias("value"))
 
 
 def column_rename_if_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,12 +103,11 @@ def nested_json_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select("src_ord", *[repair_json(F.col(c)).alias(c) for c in OPAQUE_NESTED_FIELDS])
 
 
-def features_encoding_depth(spark: SparkSession, tables_dir: str, max_parses: int = 64) -> DataFrame:
+def features_encoding_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features values counted by encoding depth and by state (ok, invalid, nan, missing)."""
-    layers = decode_layers(F.col("features"), max_parses)
-    state = F.when(layers["state"] == "string", F.lit("too_deep")).otherwise(layers["state"])
+    layers = decode_layers(F.col("features"), max_parses=None)
     return (read_records(spark, tables_dir)
-            .select(state.alias("state"), layers["parses"].alias("depth"))
+            .select(layers["state"].alias("state"), layers["parses"].alias("depth"))
             .groupBy("state", "depth").agg(F.count(F.lit(1)).alias("row_count")))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.convert import utc_day
-from starloom.functions.json import strict_parse_json
+from starloom.functions.json import canonical_json, strict_parse_json
 from starloom.operators.graph import connected_components, shared_value_pairs
 from starloom.operators.keys import attach_dimension_key, first_row_per_key
 from starloom.operators.ordering import running_max_before
@@ -209,7 +209,7 @@ def property_wide_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def features_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored features rows that are the same JSON document written differently."""
     feats = read_named(spark, tables_dir, "warehouse_features")
-    canonical = F.to_json(strict_parse_json(F.col("features")))
+    canonical = canonical_json(strict_parse_json(F.col("features")))
     grouped = (feats.select(canonical.alias("canonical"), "features_id")
                .filter(F.col("canonical").isNotNull())
                .groupBy("canonical")
@@ -335,21 +335,25 @@ FROM warehouse_sales GROUP BY lastSaleDate, lastSalePrice HAVING count(*) >= 2
 """
 
 
-def property_signature(line1: Column, formatted: Column, zip_code: Column, state: Column) -> Column:
-    """A property's normal address: street line without unit, punctuation or case, ZIP5, state.
+def property_signature(line1: Column, line2: Column, formatted: Column, zip_code: Column, state: Column) -> Column:
+    """A property's normal address: street line, unit, ZIP5 and state, without punctuation or case.
 
     The street line is ``addressLine1``, or the first part of the formatted address;
-    unit designators (apt, unit, suite, ste, #) and what follows them are dropped.
+    what follows a unit designator (apt, unit, suite, ste, #) there or in ``addressLine2``
+    is the unit, so that "Apt 4A" and "#4a" agree and two flats of a building do not.
     NULL when no street line is known.
     """
     street = F.coalesce(line1, F.split(formatted, ",").getItem(0))
     street = F.lower(street)
+    second = F.lower(F.when(F.lower(F.trim(line2)) != "unknown", line2))
+    named = F.regexp_extract(F.concat_ws(" ", street, second), r"(?:\b(?:apt|unit|suite|ste)\b|#)[ .:#]*([a-z0-9-]+)", 1)
+    unit = F.when(named != "", named).otherwise(F.regexp_replace(F.coalesce(second, F.lit("")), "[^a-z0-9-]", ""))
     street = F.regexp_replace(street, r"\s*(\bapt\b|\bunit\b|\bsuite\b|\bste\b|#).*$", "")
     street = F.regexp_replace(street, r"[^a-z0-9 ]", " ")
     street = F.trim(F.regexp_replace(street, r"\s+", " "))
     zip5 = F.substring(F.regexp_replace(F.coalesce(zip_code, F.lit("")), r"\s", ""), 1, 5)
     zip5 = F.when(zip5.rlike("^[0-9]{1,4}$"), F.lpad(zip5, 5, "0")).otherwise(zip5)
-    return F.when(street != "", F.concat_ws("|", street, zip5, F.lower(F.trim(F.coalesce(state, F.lit(""))))))
+    return F.when(street != "", F.concat_ws("|", street, unit, zip5, F.lower(F.trim(F.coalesce(state, F.lit(""))))))
 
 
 def near_duplicate_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,7 +368,7 @@ def near_duplicate_properties(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     records = read_records(spark, tables_dir)
     signed = records.select(
-        "src_ord", "id", property_signature(F.col("addressLine1"), F.col("formattedAddress"),
+        "src_ord", "id", property_signature(F.col("addressLine1"), F.col("addressLine2"), F.col("formattedAddress"),
                                             F.col("zipCode"), F.col("state")).alias("signature"),
         F.to_json(F.array("formattedAddress", "addressLine2", "city", "legalDescription")).alias("_spelling"))
     signed = signed.filter(F.col("signature").isNotNull())

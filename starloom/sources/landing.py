@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
-from starloom.functions.json import serialize_if_nested, strict_parse_json
+from starloom.functions.json import canonical_json, serialize_if_nested, strict_parse_json
 from starloom.plans.property_model import NESTED_FIELDS, RECORD_FIELDS
 
 PAGE_ELEMENTS = "_elements"
@@ -49,7 +49,7 @@ def record_field(element: Column, name: str, data_type) -> Column:
     path = f"$.{name}"
     if name in NESTED_FIELDS:
         v = F.try_variant_get(element, path, "variant")
-        return F.when(~F.is_variant_null(v), F.to_json(v)).alias(name)
+        return F.when(~F.is_variant_null(v), canonical_json(v)).alias(name)
     if isinstance(data_type, DoubleType):
         return F.try_variant_get(element, path, "double").alias(name)
     if isinstance(data_type, BooleanType):

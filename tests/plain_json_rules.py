@@ -2,13 +2,13 @@
 
 A parse succeeds only when the whole text is one JSON value without NaN,
 infinities or repeated object keys. Canonical text sorts keys, drops whitespace,
-writes integral numbers without a fraction and leaves non-ASCII unescaped.
+writes numbers in shortest form without an exponent and leaves non-ASCII unescaped.
 """
 
 from __future__ import annotations
 
 import json
-import math
+from decimal import Decimal
 
 
 class ParseError(ValueError):
@@ -33,22 +33,16 @@ def strict_loads(text: str):
         raise ParseError(str(exc)) from exc
 
 
-def _normalise(v):
-    if isinstance(v, bool) or v is None or isinstance(v, str):
-        return v
+def canonical(v) -> str:
     if isinstance(v, float):
-        if math.isfinite(v) and v == int(v) and abs(v) < 1e16:
-            return int(v)
-        return v
+        text = format(Decimal(repr(v)), "f")
+        text = text.rstrip("0").rstrip(".") if "." in text else text
+        return "0" if text == "-0" else text
     if isinstance(v, list):
-        return [_normalise(x) for x in v]
+        return "[" + ",".join(map(canonical, v)) + "]"
     if isinstance(v, dict):
-        return {k: _normalise(x) for k, x in v.items()}
-    return v
-
-
-def canonical(v) -> str:
-    return json.dumps(_normalise(v), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{canonical(x)}" for k, x in sorted(v.items())) + "}"
+    return json.dumps(v, ensure_ascii=False)
 
 
 def kind(v) -> str:
@@ -115,19 +109,17 @@ def classify(text) -> str:
         return "invalid"
 
 
-def depth(text, max_parses: int = 64):
+def depth(text):
     """(state, depth) as counted by the encoding-depth report."""
     if text is None:
         return "missing", None
     if text == "NaN":
         return "nan", None
     value, parses = text, 0
-    for _ in range(max_parses):
+    while isinstance(value, str):
         try:
             value = strict_loads(value)
         except ParseError:
             return "invalid", parses
         parses += 1
-        if not isinstance(value, str):
-            return "ok", parses
-    return "too_deep", parses
+    return "ok", parses

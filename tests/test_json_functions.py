@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.json import (
-    classify_json_text, decode_layers, parse_json_or_null, repair_json, serialize_if_nested,
+    canonical_json, classify_json_text, decode_layers, parse_json_or_null, repair_json, serialize_if_nested,
     text_kind, unwrap_json,
 )
 from tests import plain_json_rules as ref
@@ -34,6 +34,14 @@ EDGE_CASES = [
     ('{"x": 1.0, "y": 2.50, "z": "é"}', '{"x":1,"y":2.5,"z":"é"}', '{"x":1,"y":2.5,"z":"é"}', "object"),
     ('  {"a": [1, {"c": null, "b": true}]}  ', '{"a":[1,{"b":true,"c":null}]}',
      '{"a":[1,{"b":true,"c":null}]}', "object"),
+    ('{"a": 1e3, "b": 1000.0, "c": 1000}', '{"a":1000,"b":1000,"c":1000}', '{"a":1000,"b":1000,"c":1000}', "object"),
+    ("[1E-5, 0.00001, -2.5e-7, 12.5e1, 1.25e1]", "[0.00001,0.00001,-0.00000025,125,12.5]",
+     "[0.00001,0.00001,-0.00000025,125,12.5]", "array"),
+    ("[1e22, -1.5e20, 0e0, -0.0, 10.50]", "[10000000000000000000000,-150000000000000000000,0,0,10.5]",
+     "[10000000000000000000000,-150000000000000000000,0,0,10.5]", "array"),
+    ('{"x 1.0": "1e3, \\" 1.0E5 -2.0", "y": 1e3}', '{"x 1.0":"1e3, \\" 1.0E5 -2.0","y":1000}',
+     '{"x 1.0":"1e3, \\" 1.0E5 -2.0","y":1000}', "object"),
+    ("1.7e-60", "0." + "0" * 59 + "17", "0." + "0" * 59 + "17", "number"),
 ]
 
 
@@ -78,11 +86,11 @@ def test_whole_table_against_python_rules(spark, data_dir, column):
     """Every nested value of a whole table, classified and cleaned both ways."""
     records = spark.read.parquet(f"{data_dir}/sf0.01/property_records.parquet")
     v = parse_json_or_null(F.col(column))
-    layers = decode_layers(F.col(column), 64)
+    layers = decode_layers(F.col(column), None)
     got = records.select(
         F.col(column).alias("t"), classify_json_text(F.col(column)).alias("c"),
         unwrap_json(F.col(column)).alias("u"), repair_json(F.col(column)).alias("r"),
-        F.when(v.isNotNull(), text_kind(F.col(column))).alias("k"), F.to_json(v).alias("p"),
+        F.when(v.isNotNull(), text_kind(F.col(column))).alias("k"), canonical_json(v).alias("p"),
         layers["state"].alias("ds"), layers["parses"].alias("dp")).collect()
     assert got
     for row in got:
@@ -92,4 +100,13 @@ def test_whole_table_against_python_rules(spark, data_dir, column):
         assert row.r == ref.repair(t), t
         assert (row.k, row.p) == ref.parse_once(t), t
         state, depth = ref.depth(t)
-        assert (row.ds.replace("string", "too_deep"), row.dp) == (state, depth), t
+        assert (row.ds, row.dp) == (state, depth), t
+
+
+def test_depth_has_no_limit(spark):
+    """Quotes and backslashes written as unicode escapes keep many layers short."""
+    text = "1"
+    for _ in range(70):
+        text = '"' + text.replace("\\", "\\u005c").replace('"', "\\u0022") + '"'
+    row = spark.createDataFrame([(text,)], "t string").select(decode_layers("t", None).alias("d")).first().d
+    assert (row.state, row.parses, row.json) == ("ok", 71, "1")

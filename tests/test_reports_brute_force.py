@@ -7,6 +7,7 @@ import math
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.plans import quality_jobs, report_jobs
 from tests import plain_json_rules as ref
@@ -149,3 +150,12 @@ def test_near_duplicate_groups_are_consistent(spark, folder):
         assert members[0].records == len(members)
         assert members[0].ids > 1 or members[0].spellings > 1
         assert members[0].ids == len({m.id for m in members})
+
+
+def test_property_signature_tells_units_apart(spark):
+    """Made-up addresses: spellings of one flat agree, flats of one building do not."""
+    rows = [(1, "12 Elm St", "Apt 4A"), (1, "12 ELM ST.", "#4a"), (1, "12 Elm St Unit 4A", None), (1, "12 Elm St", "4A"),
+            (2, "12 Elm St", "Apt 5"), (3, "12 Elm St", None), (3, "12 elm st", "unknown")]
+    signed = spark.createDataFrame(rows, "flat int, a string, b string").select("flat", report_jobs.property_signature(
+        F.col("a"), F.col("b"), F.lit(None).cast("string"), F.lit("01234"), F.lit("MA")).alias("s")).collect()
+    assert len({tuple(r) for r in signed}) == len({r.s for r in signed}) == 3
