@@ -221,6 +221,11 @@ def serialize_if_nested(v: Column | str) -> Column:
                .otherwise(canonical_json(c)))
 
 
+def row_digest(columns: list[str]) -> Column:
+    """A digest that is equal for rows with equal values, NULLs and NaNs included."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+
+
 def to_json_text(c: Column | str, data_type: str | None = None) -> Column:
     """Encode any value as JSON text; NULL gives ``null`` (never missing).
 

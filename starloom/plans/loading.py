@@ -253,14 +253,16 @@ def stage_dimensions(spark: SparkSession, filled: DataFrame, location: str) -> D
     ))
 
 
-def run_property_etl(spark: SparkSession, records: DataFrame, wh: Warehouse) -> DataFrame:
+def run_property_etl(spark: SparkSession, records: DataFrame, wh: Warehouse,
+                     buckets: int | None = None) -> DataFrame:
     """Landed records to a freshly recreated warehouse; returns the loaded fact table.
 
     Dimensions are written before the fact. Records holding a value that does not
-    convert are quarantined; of the rest the first record per id is loaded.
+    convert are quarantined; of the rest the first record per id is loaded. Tables have
+    ``buckets`` buckets, by default as many as the session has shuffle partitions.
     """
     filled = fill_records(records)
-    create_property_warehouse(wh)
+    create_property_warehouse(wh, buckets)
     dims = stage_dimensions(spark, filled, wh.location)
     fact = build_fact(filled, dims)
     source = ["id", "location_id", "sales_id", "features_id", "bedrooms", "bathrooms",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
+    BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -107,5 +107,3 @@ FACT_REFERENCES = {
     "sales_id": ("dim_sale", "sales_id"),
     "features_id": ("dim_features", "features_id"),
 }
-
-STRING_ARRAY = ArrayType(StringType())

@@ -9,7 +9,7 @@ from starloom.functions.convert import (
     EMPTY_OR_UNKNOWN, NUMBER_TEXT, nullify_sentinels, text_to_date, truncate_number_text,
 )
 from starloom.functions.json import (
-    canonical_json, decode_layers, parse_json_or_null, repair_json, text_kind,
+    canonical_json, decode_layers, parse_json_or_null, repair_json, row_digest, text_kind,
 )
 from starloom.operators.checks import (
     approx_distinct_counts, check_foreign_key, check_primary_key, json_kind_census, marker_census,
@@ -170,10 +170,13 @@ def approx_distinct_by_column(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids landed more than once: records, distinct versions, first/last position and time."""
+    """Ids landed more than once: records, distinct versions, first/last position and time.
+
+    Versions are told apart by a digest, so the long texts are not shuffled.
+    """
     records = read_records(spark, tables_dir)
     content = [c for c in records.columns if c not in ("src_ord", "fetched_at")]
-    per_version = records.groupBy(*content).agg(
+    per_version = records.groupBy("id", row_digest(content).alias("_version")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("src_ord").alias("_min_ord"),
         F.max("src_ord").alias("_max_ord"), F.min("fetched_at").alias("_min_ts"),
         F.max("fetched_at").alias("_max_ts"))

@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 _CSV_WRITE = {
     "header": "true",
@@ -51,14 +50,23 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return reader.parquet(table_path(root, name))
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The path and the file system that holds it, as the cluster sees them."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jpath, fs = hadoop_path(spark, path)
     return bool(fs.exists(jpath))
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset was written to its end, rather than left by a job that stopped."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 # Timestamps keep their microseconds in JSON text.
 _JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -108,8 +116,12 @@ def replace_csv(df: DataFrame, path: str) -> str:
 
 
 def write_csv_if_absent(df: DataFrame, path: str) -> bool:
-    """Write a CSV dataset only if nothing exists at ``path``; True when written."""
-    if path_exists(df.sparkSession, path):
+    """Write a CSV dataset only if ``path`` holds no finished one; True when written.
+
+    What a stopped job left at ``path`` is neither taken as complete nor deleted: the
+    write then raises an error.
+    """
+    if is_finished(df.sparkSession, path):
         return False
     df.write.mode("errorifexists").options(**_CSV_WRITE).csv(path)
     return True
@@ -146,15 +158,10 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = N
 
 def read_or_fallback(spark: SparkSession, path: str, fallback: DataFrame,
                      schema: StructType | None = None) -> DataFrame:
-    """Read the CSV dataset at ``path`` if it exists, otherwise return ``fallback``."""
-    try:
-        if not path_exists(spark, path):
-            return fallback
-        return read_csv_table(spark, path, schema if schema is not None else fallback.schema)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return fallback
-        raise
+    """Read the CSV dataset at ``path`` if it was written to its end, otherwise return ``fallback``."""
+    if not is_finished(spark, path):
+        return fallback
+    return read_csv_table(spark, path, schema if schema is not None else fallback.schema)
 
 
 def drop_stored_columns(spark: SparkSession, path: str, columns: list[str], new_path: str,

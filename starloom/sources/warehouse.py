@@ -58,11 +58,13 @@ class Warehouse:
         Tables are dropped in reverse order (facts before the dimensions they use)
         and created in the given order. Only the named tables are touched.
         ``bucket_by`` maps a table to its key column: such a table is bucketed by
-        the key (``buckets`` buckets, by default the session's shuffle partitions),
+        the key (``buckets`` buckets, by default the session's shuffle partitions,
+        as far as Spark allows so many),
         so key lookups and insert-only appends read it without a shuffle.
         """
         self.create_schema()
-        n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000"))
+        n = buckets or min(int(self.spark.conf.get("spark.sql.shuffle.partitions", "200")), most)
         for name in reversed(list(tables)):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         for name, schema in tables.items():
