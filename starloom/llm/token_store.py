@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -32,6 +34,11 @@ END_ID = 1
 #: A file is closed once it holds so many ids; a longer text makes a longer file.
 FILE_TOKENS = 4 << 20
 _MAGIC, _SUPER = b"WAVELET1", 512
+#: Latin letters (but for the one whose lower case is two characters), then ASCII punctuation.
+_LATIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-/:-@\\[-`{-~]*)")
+_PLAIN_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: How byte-level models write a byte: printable ones as themselves, the others from 256 on.
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)).difference(_PLAIN_BYTES)))}
 
 
 class WaveletMatrix:
@@ -159,16 +166,22 @@ class WordEncoder:
     This gives the ids of the whole text for tokenizers that drop white space and split at
     it, such as BPE with word ends. The few control characters that Python takes for white
     space and tokenizers do not are left to the tokenizer.
+
+    Lower-case byte-level models that part words from punctuation get Latin words and the
+    punctuation after them one by one, so the same word is looked up once however it ends.
+    Whether a tokenizer is of this kind is tried on a few words.
     """
 
     _made: dict[str, WordEncoder] = {}
     _ODD = "\x1c\x1d\x1e\x1f"
+    _TRIED = ("Word", "Caf\u00c9s...", "stra\u00dfe,***", "dogs'", "I", "na\u00efve_")
 
     def __init__(self, path: str, most_words: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.model, self.most_words, self.known = self.tokenizer.model, most_words, {}
+        self.model, self.most_words, self.known, self.pieces = self.tokenizer.model, most_words, {}, {}
+        self.in_pieces = all(self._latin_word(word) == self._whole([word])[0] for word in self._TRIED)
 
     @classmethod
     def get(cls, path: str) -> WordEncoder:
@@ -177,6 +190,30 @@ class WordEncoder:
             cls._made[path] = cls(path)
         return cls._made[path]
 
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        """The ids that the tokenizer gives."""
+        return [np.array(found.ids, "<u4").tobytes()
+                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _latin_word(self, word: str) -> bytes | None:
+        """The ids of Latin letters and the punctuation after them; None for other words."""
+        parts = _LATIN_WORD.fullmatch(word)
+        if parts is None:
+            return None
+        letters, after = parts.groups()
+        return self._piece(letters) + self._piece(after) if after else self._piece(letters)
+
+    def _piece(self, text: str) -> bytes:
+        text = text.lower()
+        ids = self.pieces.get(text)
+        if ids is None:
+            if len(self.pieces) >= self.most_words:
+                self.pieces.clear()
+            letters = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            found = self.model.tokenize(letters)
+            ids = self.pieces[text] = struct.pack(f"<{len(found)}I", *[t.id for t in found])
+        return ids
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit numbers."""
         words = [text.split() for text in texts]
@@ -184,17 +221,19 @@ class WordEncoder:
         if len(self.known) + len(new) > self.most_words:
             self.known.clear()
             new = list(set().union(*words))
+        rest = []
         for word in new:
-            if word.isascii() and word.isalpha():  # such a word is one piece, which the model takes as it is
-                self.known[word] = np.array([t.id for t in self.model.tokenize(word.lower())], "<u4").tobytes()
-        rest = [word for word in new if word not in self.known]
-        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            ids = self._latin_word(word) if self.in_pieces else None
+            if ids is None:
+                rest.append(word)
+            else:
+                self.known[word] = ids
+        self.known.update(zip(rest, self._whole(rest)))
         known = self.known
         out = [b"".join([known[w] for w in own]) for own in words]
         for i, text in enumerate(texts):
             if any(c in text for c in self._ODD):
-                out[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                out[i] = self._whole([text])[0]
         return out
 
 
