@@ -314,4 +314,6 @@ def read_documents(files: DataFrame, summarize: Callable[[np.ndarray], dict], sc
                     start = end
                 yield from pa.Table.from_pylist(rows, schema=arrow).to_batches()
 
-    return files.select("file", "first_token").repartition("file").mapInArrow(read, columns)
+    # The list of files is small, so without a number Spark would give all of them to one task.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return files.select("file", "first_token").repartition(tasks, "file").mapInArrow(read, columns)
