@@ -3,13 +3,14 @@
 Each context (the word before) is a restaurant whose customers are the words that follow it
 and whose tables each serve one word. A new table sends one customer to the parent
 restaurant that all contexts share, and the parent's new words come from an open
-vocabulary. Seatings are drawn by Gibbs sampling, and a word's probability is the average of
-its predictive probabilities over several seatings.
-
-All words that follow something are dealt to tasks by the word itself, so a task holds every
-table at which its words are served. Frequent words are dealt by word and context. Tasks only
-share the number of customers and tables of each context and frequent word; there are at
-most 2**16 of these, whatever the size of the corpus. All rarer words share one context.
+vocabulary, so that there each word has exactly one table. Seatings are drawn by Gibbs
+sampling, and a word's probability is the average of its predictive probabilities over
+several seatings.
+
+The corpus is reduced to its different (context, word) pairs with their counts. What pairs
+share, the customers and tables of each context and of each word, is joined to them, so that
+every context keeps a restaurant of its own, whatever the size of the corpus. Texts then look
+up the probabilities of their pairs.
 """
 
 from __future__ import annotations
@@ -24,14 +25,13 @@ from pyspark.sql import functions as F
 from starloom.llm.text import LOWER, mix, span_hashes, split_words, text_blocks
 from starloom.session import new_work_dir
 
-#: A word is frequent if it makes up at least one in so many tokens.
-FREQUENT = 65_000
 #: Tokens that one task holds at a time, on average.
 BUCKET_TOKENS = 2 << 20
 DISCOUNT, CONCENTRATION = 0.8, 1.0
 SEATINGS, FIRST_MOVES, MOVES = 3, 8, 3
+TABLES = [f"tables_{s}" for s in range(SEATINGS)]
 _END = np.uint64(0x1234567)
-_MOST_TEXTS = 1 << 16  # in a batch, so that a text's place and a context take two bytes
+_MOST_TEXTS = 1 << 16  # in a batch, so that a text's place takes two bytes
 
 
 def _tokens(column: pa.Array):
@@ -42,59 +42,65 @@ def _tokens(column: pa.Array):
         yield block.first, np.insert(hashes, words.bounds[1:], _END), words.bounds + np.arange(len(words.bounds))
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) over the single text column."""
-    def count(batches):
-        for batch in batches:
-            found = [tokens for _, tokens, _ in _tokens(batch.column(0))]
-            if found:
-                words, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
+def _pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The context of each token, and a hash of both; every text begins after an end token."""
+    contexts = np.concatenate([tokens[-1:], tokens[:-1]])
+    return contexts, mix(tokens + mix(contexts))
 
-def _packed_tokens(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
-    """docs (id, held_out, text) as packed tokens, a row for each batch of texts and bucket.
 
-    ``words`` are the different words, ``runs`` their numbers of tokens; ``contexts`` and
-    ``places`` have a value for each token. Rows of bucket -1 hold the texts' ids and lengths.
+def _pair_counts(rows: DataFrame) -> DataFrame:
+    """(context, word, n, uses) of rows (id, held_out, text): a pair's number in training and in all texts."""
+    def count(batches):
+        for batch in batches:
+            kinds = batch.column(0).to_numpy(zero_copy_only=False)
+            for held_out in (False, True):
+                found = [tokens for _, tokens, _ in _tokens(batch.column(1).filter(pa.array(kinds == held_out)))]
+                if found:
+                    words = np.concatenate(found)
+                    contexts, keys = _pairs(words)
+                    _, at, uses = np.unique(keys, return_index=True, return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x) for x in (contexts[at].view(np.int64), words[at].view(np.int64), uses * (not held_out), uses)],
+                        ["context", "word", "n", "uses"])
+
+    return (rows.select("held_out", "text").mapInArrow(count, "context long, word long, n long, uses long")
+            .groupBy("context", "word").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
+
+
+def _packed_tokens(docs: DataFrame, buckets: int) -> DataFrame:
+    """docs (id, held_out, text) as packed tokens, a row for each batch of texts and bucket of pairs.
+
+    ``pairs`` are the different pairs, ``runs`` their numbers of tokens, and ``places`` the text
+    of each token. Rows of bucket -1 hold the texts' ids and lengths.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
     kind = docs.schema["id"].dataType.simpleString()
 
     def pack(batches):
-        frequent = shared.value
         for batch in batches:
-            kinds = batch.column(1).to_numpy(zero_copy_only=False)
-            for held_out, at in ((k, at) for k in (False, True) for at in range(0, int((kinds == k).sum()), _MOST_TEXTS)):
-                own = batch.filter(pa.array(kinds == held_out)).slice(at, _MOST_TEXTS)
+            for at in range(0, len(batch), _MOST_TEXTS):
+                own = batch.slice(at, _MOST_TEXTS)
                 name, parts, lengths = uuid.uuid4().hex[:16], [], []
                 for first, tokens, bounds in _tokens(own.column(2)):
-                    slot = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-                    known = frequent[slot] == tokens
-                    index = np.where(known, slot, len(frequent)).astype(np.uint16)
-                    before = np.concatenate([index[-1:], index[:-1]])  # every text begins after an end token
                     lengths.append(np.diff(bounds))
-                    place = np.repeat(np.arange(len(bounds) - 1) + first, lengths[-1]).astype(np.uint16)
-                    dealt = np.where(known, mix(tokens + before.astype(np.uint64)), tokens)
-                    parts.append((((dealt >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32), tokens, before, place))
-                bucket, tokens, contexts, places = (np.concatenate(x) for x in zip(*parts))
-                order = np.lexsort((tokens, bucket))
-                bucket, tokens, contexts, places = bucket[order], tokens[order], contexts[order], places[order]
+                    parts.append((_pairs(tokens)[1], np.repeat(np.arange(len(bounds) - 1) + first, lengths[-1]).astype(np.uint16)))
+                keys, places = (np.concatenate(x) for x in zip(*parts))
+                bucket = _bucket(keys, buckets)
+                order = np.lexsort((keys, bucket))
+                bucket, keys, places = bucket[order], keys[order], places[order]
                 cuts = np.append(np.unique(bucket, return_index=True)[1], len(bucket))
-                rows = [(-1, held_out, name, own.column(0).to_pylist(), None, np.concatenate(lengths).astype(np.uint32).tobytes(), None, None)]
+                rows = [(-1, name, own.column(0).to_pylist(), own.column(1).to_pylist(), None, np.concatenate(lengths).astype(np.uint32).tobytes(), None)]
                 for a, b in zip(cuts[:-1], cuts[1:]):
-                    words, runs = np.unique(tokens[a:b], return_counts=True)
-                    rows.append((int(bucket[a]), held_out, name, None, words.tobytes(), runs.astype(np.uint32).tobytes(),
-                                 contexts[a:b].tobytes(), places[a:b].tobytes()))
-                ids = pa.list_(own.schema.field(0).type)
-                types = [pa.int32(), pa.bool_(), pa.string(), ids, *[pa.binary()] * 4]
+                    pairs, runs = np.unique(keys[a:b], return_counts=True)
+                    rows.append((int(bucket[a]), name, None, None, pairs.tobytes(), runs.astype(np.uint32).tobytes(), places[a:b].tobytes()))
+                types = [pa.int32(), pa.string(), pa.list_(own.schema.field(0).type), pa.list_(pa.bool_()), *[pa.binary()] * 3]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 ["bucket", "held_out", "batch", "ids", "words", "runs", "contexts", "places"])
+                                                 ["bucket", "batch", "ids", "held_out", "pairs", "runs", "places"])
+
+    return docs.mapInArrow(pack, f"bucket int, batch string, ids array<{kind}>, held_out array<boolean>, pairs binary, runs binary, places binary")
+
 
-    return docs.mapInArrow(pack, f"bucket int, held_out boolean, batch string, ids array<{kind}>, words binary, "
-                                 "runs binary, contexts binary, places binary")
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
 
 
 def seat_customers(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator, discount: float = DISCOUNT) -> np.ndarray:
@@ -130,39 +136,25 @@ def seat_customers(customers: np.ndarray, new_table: np.ndarray, rng: np.random.
     return out
 
 
-class _Bucket:
-    """The training tokens of a bucket as (word, context) pairs, with their seatings."""
-
-    def __init__(self, table: pa.Table, frequent: np.ndarray, counts: np.ndarray, total: int):
-        rows = [r for r in table.select(["held_out", "words", "runs", "contexts"]).to_pylist() if not r["held_out"]]
-        words, contexts = _unpack(rows)
-        order = np.lexsort((contexts, words))
-        words, contexts = words[order], contexts[order]
-        fresh = np.ones(len(words), dtype=bool)
-        fresh[1:] = (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])
-        at = np.flatnonzero(fresh)
-        self.words, self.contexts = words[at], contexts[at]
-        self.customers = np.diff(np.append(at, len(words)))
-        self.vocabulary, first = np.unique(self.words, return_index=True)
-        self.own = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(at))))  # each pair's word
-        slot = np.minimum(np.searchsorted(frequent, self.vocabulary), len(frequent) - 1)
-        self.frequent = np.where(frequent[slot] == self.vocabulary, slot, -1)
-        self.word_counts = np.where(self.frequent >= 0, counts[slot],
-                                    np.bincount(self.own, self.customers, len(first)).astype(np.int64))
-        guests = np.append(counts, max(total - counts.sum(), 1))[self.contexts]
-        self.tables = np.ones((SEATINGS, len(at)), dtype=np.int64)
-        several = np.flatnonzero(self.customers > 1)
-        # While contexts are sampled, their parent's distribution stays at the shares of the
-        # words, and a context's tables at a guess from its customers.
-        weight = (CONCENTRATION + DISCOUNT * guests[several] ** 0.9) * self.word_counts[self.own[several]] / total
-        seed = int(self.vocabulary[0] & np.uint64(0xFFFFFFFF)) if len(first) else 0
-        self.tables[:, several] = seat_customers(self.customers[several], weight, np.random.default_rng(seed))
-
-
-def _unpack(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    words = [np.repeat(np.frombuffer(r["words"], np.uint64), np.frombuffer(r["runs"], np.uint32)) for r in rows]
-    contexts = [np.frombuffer(r["contexts"], np.uint16) for r in rows]
-    return np.concatenate([np.zeros(0, np.uint64), *words]), np.concatenate([np.zeros(0, np.uint16), *contexts]).astype(np.int64)
+def _seat(pairs: DataFrame, total: int) -> DataFrame:
+    """pairs (context, word, n, customers, count) of several customers each, with their tables in each seating."""
+    def seat(batches):
+        for batch in batches:
+            if len(batch):
+                context, word, n, customers, count = (c.to_numpy() for c in batch.columns)
+                # While contexts are sampled, their parent's distribution stays at the shares of
+                # the words, and a context's tables at a guess from its customers.
+                weight = (CONCENTRATION + DISCOUNT * customers ** 0.9) * count / total
+                tables = seat_customers(n, weight, np.random.default_rng(abs(int(context[0] ^ word[0]))))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], *map(pa.array, tables)], ["context", "word", "n", *TABLES])
+
+    return pairs.select("context", "word", "n", "customers", "count").mapInArrow(
+        seat, "context long, word long, n long, " + ", ".join(f"{t} long" for t in TABLES))
+
+
+def _sums(pairs: DataFrame, by: str, name: str) -> DataFrame:
+    """The customers (as ``name``) and tables of each context or word."""
+    return pairs.groupBy(by).agg(F.sum("n").alias(name), *[F.sum(t).alias(f"{by}_{t}") for t in TABLES])
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, id_col: str = "doc_id",
@@ -177,77 +169,57 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, id_col:
     all known words and one for anything unknown, the probabilities of both add up to 1.
     """
     work = new_work_dir(spark, "language-model")
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
-    _word_counts(rows.filter("NOT held_out").select("text")).write.parquet(f"{work}/words")
-    words = spark.read.parquet(f"{work}/words")
-    total, types = (int(x or 0) for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
-    # At most FREQUENT words can each make up one in FREQUENT tokens.
-    top = words.filter(F.col("n") * FREQUENT >= total).toPandas()
-    frequent = np.append(top["word"].to_numpy(np.int64).view(np.uint64), _END)
-    counts = np.append(top["n"].to_numpy(np.int64), 0)
-    frequent, first = np.unique(frequent, return_index=True)
-    counts = counts[first]
-    _packed_tokens(rows, frequent, max(total // BUCKET_TOKENS, 1)).write.parquet(f"{work}/tokens")
-    tokens = spark.read.parquet(f"{work}/tokens")
-    known = spark.sparkContext.broadcast((frequent, counts))
-
-    def seat(table: pa.Table) -> pa.Table:
-        """Customers and tables of each context, and tables of each frequent word."""
-        frequent, counts = known.value
-        bucket, parts = _Bucket(table, frequent, counts, total), []
-        often = bucket.frequent[bucket.own]
-        for kind, index, own in ((0, bucket.contexts, np.ones(len(often), bool)), (1, often, often >= 0)):
-            sums = [np.bincount(index[own], x[own]) for x in (bucket.customers, *bucket.tables)]
-            some = np.flatnonzero(sums[0])
-            parts.append([np.full(len(some), kind), some, *[x[some].astype(np.int64) for x in sums]])
-        return pa.table(dict(zip(names, (np.concatenate(c) for c in zip(*parts)))))
-
-    names = ["kind", "at", "customers", *[f"tables_{s}" for s in range(SEATINGS)]]
-    seated = (tokens.filter("bucket >= 0 AND NOT held_out").select("bucket", "held_out", "words", "runs", "contexts")
-              .groupBy("bucket").applyInArrow(seat, ", ".join(f"{n} long" for n in names))
-              .groupBy("kind", "at").agg(*[F.sum(n).alias(n) for n in names[2:]]).toPandas())
-    sums = np.zeros((2, len(frequent) + 1, SEATINGS + 1), dtype=np.int64)
-    sums[seated["kind"], seated["at"]] = seated[names[2:]].to_numpy()
-    totals = spark.sparkContext.broadcast(sums)
-
-    def score(table: pa.Table) -> pa.Table:
+    pairs = kept(_pair_counts(rows), "pairs")
+    total, uses = (int(x or 0) for x in pairs.agg(F.sum("n"), F.sum("uses")).first())
+    alone = pairs.filter("n < 2").select("context", "word", "n", *[F.col("n").alias(t) for t in TABLES])
+    contexts = pairs.groupBy("context").agg(F.sum("n").alias("customers"))
+    words = pairs.groupBy("word").agg(F.sum("n").alias("count"))
+    several = kept(_seat(pairs.filter("n > 1").join(contexts, "context").join(words, "word"), total), "seated")
+    seated = alone.unionByName(several)
+    words = kept(_sums(seated, "word", "count"), "words")
+    types, *tables = (int(x or 0) for x in words.agg(F.sum((F.col("count") > 0).cast("long")), *[F.sum(f"word_{t}") for t in TABLES]).first())
+
+    chance = F.lit(0.0)
+    for t, every in zip(TABLES, tables):
+        parent = F.when(F.col("count") > 0, F.col(f"word_{t}") - DISCOUNT).otherwise(CONCENTRATION + DISCOUNT * types) / (CONCENTRATION + every)
+        chance += ((F.col("n") - DISCOUNT * F.col(t) + (CONCENTRATION + DISCOUNT * F.col(f"context_{t}")) * parent)
+                   / (CONCENTRATION + F.col("customers")))
+    chances = seated.join(_sums(seated, "context", "customers"), "context").join(words, "word").select(
+        "context", "word", (F.col("count") > 0).alias("known"), F.log10((F.col("count") + 1) / F.lit(float(total + types + 1))).alias("base"),
+        F.log10(chance / SEATINGS).alias("score"))
+    buckets = max(uses // BUCKET_TOKENS, 1)
+
+    def deal(batches):
+        for batch in batches:
+            context, word = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            keys = mix(word + mix(context))
+            yield pa.RecordBatch.from_arrays([pa.array(_bucket(keys, buckets)), pa.array(keys.view(np.int64)), *batch.columns[2:]],
+                                             ["bucket", "pair", "known", "base", "score"])
+
+    chances = chances.mapInArrow(deal, "bucket int, pair long, known boolean, base double, score double")
+    tokens = kept(_packed_tokens(rows, buckets), "tokens")
+
+    def score(tokens: pa.Table, chances: pa.Table) -> pa.Table:
         """Sums over the tokens of a bucket for each text that has some."""
-        (frequent, counts), (contexts, often) = known.value, totals.value
-        bucket = _Bucket(table, frequent, counts, total)
-        served = np.array([np.bincount(bucket.own, t, len(bucket.vocabulary)) for t in bucket.tables])
-        served = np.where(bucket.frequent >= 0, often[bucket.frequent, 1:].T, served)
-        pair_keys = mix(bucket.words + mix(bucket.contexts.astype(np.uint64)))
-        order = np.argsort(pair_keys)
-        pair_keys = pair_keys[order]
-        out = []
-        for row in table.to_pylist():
-            word, context = _unpack([row])
-            place = np.frombuffer(row["places"], np.uint16)
-            at = np.minimum(np.searchsorted(bucket.vocabulary, word), max(len(bucket.vocabulary) - 1, 0))
-            seen = bucket.vocabulary[at] == word if len(bucket.vocabulary) else np.zeros(len(word), bool)
-            keys = mix(word + mix(context.astype(np.uint64)))
-            pair = np.minimum(np.searchsorted(pair_keys, keys), max(len(pair_keys) - 1, 0))
-            met = pair_keys[pair] == keys if len(pair_keys) else np.zeros(len(word), bool)
-            pair = order[pair] if len(order) else pair
-            chance = np.zeros(len(word))
-            for s in range(SEATINGS):
-                all_tables = contexts[:, s + 1].sum()
-                parent = np.full(len(word), (CONCENTRATION + DISCOUNT * types) / (CONCENTRATION + all_tables))
-                parent[seen] = (served[s, at[seen]] - DISCOUNT) / (CONCENTRATION + all_tables)
-                here = np.zeros(len(word))
-                here[met] = bucket.customers[pair[met]] - DISCOUNT * bucket.tables[s, pair[met]]
-                chance += (here + (CONCENTRATION + DISCOUNT * contexts[context, s + 1]) * parent) / (CONCENTRATION + contexts[context, 0])
-            count = np.zeros(len(word), dtype=np.int64)
-            count[seen] = bucket.word_counts[at[seen]]
-            base = np.log10((count + 1) / (total + types + 1))
-            texts, own = np.unique(place, return_inverse=True)
-            sums = [np.bincount(own, x) for x in (seen, base, np.log10(chance / SEATINGS))]
-            out.append((row["batch"], texts.tobytes(), np.stack(sums).tobytes()))
-        return pa.table({name: pa.array(c, t) for name, c, t in
-                         zip(("batch", "texts", "sums"), zip(*out), (pa.string(), pa.binary(), pa.binary()))})
-
-    parts = (tokens.filter("bucket >= 0").select("bucket", "held_out", "batch", "words", "runs", "contexts", "places")
-             .groupBy("bucket").applyInArrow(score, "batch string, texts binary, sums binary"))
+        keys = chances["pair"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        keys, out = keys[order], []
+        values = [chances[c].to_numpy()[order].astype(float) for c in ("known", "base", "score")]
+        for row in tokens.select(["batch", "pairs", "runs", "places"]).to_pylist():
+            at = np.repeat(np.searchsorted(keys, np.frombuffer(row["pairs"], np.uint64)), np.frombuffer(row["runs"], np.uint32))
+            texts, own = np.unique(np.frombuffer(row["places"], np.uint16), return_inverse=True)
+            out.append((row["batch"], texts.tobytes(), np.stack([np.bincount(own, v[at]) for v in values]).tobytes()))
+        return pa.table({name: pa.array([r[i] for r in out], t) for i, (name, t) in
+                         enumerate((("batch", pa.string()), ("texts", pa.binary()), ("sums", pa.binary())))})
+
+    parts = (tokens.filter("bucket >= 0").select("bucket", "batch", "pairs", "runs", "places").groupBy("bucket")
+             .cogroup(chances.groupBy("bucket")).applyInArrow(score, "batch string, texts binary, sums binary"))
     heads = tokens.filter("bucket < 0").select("batch", "held_out", "ids", "runs")
     kind = rows.schema["id"].dataType.simpleString()
 
@@ -260,7 +232,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, id_col:
             texts = np.frombuffer(texts.as_py(), np.uint16)
             sums[:, texts] += np.frombuffer(found.as_py()).reshape(3, -1)
         n = len(lengths)
-        return pa.table({"id": heads["ids"].combine_chunks().flatten(), "held_out": np.full(n, head["held_out"]), "n_tokens": lengths.astype(np.int64),
+        return pa.table({"id": heads["ids"].combine_chunks().flatten(), "held_out": head["held_out"], "n_tokens": lengths.astype(np.int64),
                          "n_known": np.rint(sums[0]).astype(np.int64), "train_tokens": np.full(n, total),
                          "base_score": sums[1], "score": sums[2]})
 
