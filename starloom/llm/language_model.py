@@ -16,6 +16,7 @@ up the probabilities of their pairs.
 from __future__ import annotations
 
 import uuid
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,11 @@ from starloom.session import new_work_dir
 #: Tokens that one task holds at a time, on average.
 BUCKET_TOKENS = 2 << 20
 DISCOUNT, CONCENTRATION = 0.8, 1.0
-SEATINGS, FIRST_MOVES, MOVES = 3, 8, 3
+#: Sweeps over all pairs before the first seating that counts; each later sweep gives one.
+FIRST_SWEEPS, SEATINGS = 4, 3
 TABLES = [f"tables_{s}" for s in range(SEATINGS)]
+#: Up to so many customers, a group's number of tables is drawn from a table of its distribution.
+_FEW = 64
 _END = np.uint64(0x1234567)
 _MOST_TEXTS = 1 << 16  # in a batch, so that a text's place takes two bytes
 
@@ -103,53 +107,107 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
 
 
-def seat_customers(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator, discount: float = DISCOUNT) -> np.ndarray:
-    """Numbers of tables for groups of customers who want the same dish, a row for each seating.
+@cache
+def log_seatings(most: int, discount: float = DISCOUNT) -> np.ndarray:
+    """The log weight of all seatings of n customers at t tables, at [n, t]."""
+    out = np.full((most + 1, most + 1), -np.inf)
+    out[0, 0] = 0
+    for n in range(most):
+        tables = np.arange(1, n + 1)
+        out[n + 1, 1:n + 1] = out[n, 1:n + 1] + np.log(n - discount * tables)
+        out[n + 1, 1:n + 2] = np.logaddexp(out[n + 1, 1:n + 2], out[n, :n + 1])
+    return out
+
+
+def seat_customers(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Numbers of tables for groups of customers who want the same dish, all of them seated anew.
 
     ``new_table`` is the weight of opening a table, against the others at the tables less the
-    discount for each. A Gibbs move takes a random customer of every group from the table and
-    seats them anew by these weights.
+    discount for each.
     """
-    owner, sizes = np.arange(len(customers)), customers.astype(np.int64)
-    base, every = np.concatenate([[0], np.cumsum(customers)[:-1]]), np.arange(len(customers))
-    out = np.empty((SEATINGS, len(customers)), dtype=np.int64)
-    for move in range(FIRST_MOVES + SEATINGS * MOVES if len(customers) else 0):
-        left = np.searchsorted(np.cumsum(sizes), base + (rng.random(len(customers)) * customers).astype(np.int64), "right")
-        sizes[left] -= 1
-        room = np.where(sizes > 0, sizes - discount, 0.0)
-        ends = np.cumsum(room)
-        first, last = np.searchsorted(owner, every), np.searchsorted(owner, every, "right") - 1
-        start = ends[first] - room[first]
-        total = ends[last] - start
-        opens = rng.random(len(customers)) * (new_table + total) < new_table
-        joined = np.clip(np.searchsorted(ends, start + rng.random(len(customers)) * total, "right"), first, last)
-        stuck = ~opens & (sizes[joined] == 0)  # rounding can hit an empty table, which then is the one left
-        joined[stuck] = left[stuck]
-        sizes[joined[~opens]] += 1
-        owner, sizes = np.concatenate([owner, every[opens]]), np.concatenate([sizes, np.ones(opens.sum(), np.int64)])
-        keep = np.flatnonzero(sizes > 0)
-        keep = keep[np.argsort(owner[keep], kind="stable")]
-        owner, sizes = owner[keep], sizes[keep]
-        done = move + 1 - FIRST_MOVES
-        if done > 0 and done % MOVES == 0:
-            out[done // MOVES - 1] = np.bincount(owner, minlength=len(customers))
+    out = np.ones(len(customers), dtype=np.int64)
+    for n in np.unique(customers[(customers > 1) & (customers <= _FEW)]):
+        own = np.flatnonzero(customers == n)
+        odds = np.log(new_table[own])[:, None] * np.arange(1, n + 1) + log_seatings(_FEW)[n, 1:n + 1]
+        odds = np.cumsum(np.exp(odds - odds.max(axis=1, keepdims=True)), axis=1)
+        out[own] += (odds[:, :-1] <= rng.random((len(own), 1)) * odds[:, -1:]).sum(axis=1)
+    many = np.flatnonzero(customers > _FEW)
+    if len(many):
+        out[many] = _seat_many(customers[many], new_table[many], rng)
     return out
 
 
-def _seat(pairs: DataFrame, total: int) -> DataFrame:
-    """pairs (context, word, n, customers, count) of several customers each, with their tables in each seating."""
+def _seat_many(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The same for large groups, in time that grows with their tables and not their customers.
+
+    Without a fixed number of customers, tables would come as a Poisson process over the sizes.
+    So all tables but that of one customer are drawn from it, who gets a table for the rest. A
+    Metropolis step accepts the draw by the weight of that rest. Later steps renew only a share of the
+    tables. The process is tilted to smaller tables where it would seat too many customers.
+    """
+    every = np.arange(len(customers))
+    low, high = np.zeros(len(customers)), np.ones(len(customers))
+    for _ in range(60):
+        tilt = (low + high) / 2
+        less = new_table * tilt * np.maximum(1 - tilt, 1e-300) ** (DISCOUNT - 1) < customers
+        low, high = np.where(less, tilt, low), np.where(less, high, tilt)
+    tilt = np.maximum(low, 1e-300)
+
+    def draw(share: float) -> tuple[np.ndarray, np.ndarray]:
+        owner = np.repeat(every, rng.poisson(new_table / DISCOUNT * tilt * share))
+        stop = np.clip(rng.beta(DISCOUNT, 1 - DISCOUNT, len(owner)), 1e-15, 1 - 1e-16)
+        size = 1 + np.floor(np.minimum(np.log(1 - rng.random(len(owner))) / np.log1p(-stop), 1e12))
+        keep = rng.random(len(owner)) < tilt[owner] ** (size - 1)
+        return owner[keep], size[keep]
+
+    def weight(rest: np.ndarray) -> np.ndarray:
+        few = np.clip(rest, 1, len(_REST)).astype(np.int64)
+        return np.where(rest < 1, -np.inf, _REST[few - 1] - DISCOUNT * np.log(np.maximum(rest, 1) / few) + rest * np.log(tilt))
+
+    owner, size = draw(1.0)
+    order = np.argsort(owner, kind="stable")
+    owner, size = owner[order], np.minimum(size[order], customers[owner[order]])
+    ends = np.append(0, np.cumsum(size))
+    fits = ends[1:] - ends[np.searchsorted(owner, every)][owner] < customers[owner]
+    owner, size = owner[fits], size[fits]
+    rest = customers - np.bincount(owner, size, len(customers))
+    for share in (1.0, 0.3, 0.1, 0.03) * 16:
+        stays, (new_owner, new_size) = rng.random(len(owner)) >= share, draw(share)
+        new_owner, new_size = np.append(owner[stays], new_owner), np.append(size[stays], new_size)
+        new_rest = customers - np.bincount(new_owner, new_size, len(customers))
+        taken = np.log(1 - rng.random(len(customers))) < weight(new_rest) - weight(rest)
+        owner, size = (np.append(old[~taken[owner]], new[taken[new_owner]]) for old, new in ((owner, new_owner), (size, new_size)))
+        owner, rest = owner.astype(np.int64), np.where(taken, new_rest, rest)
+    return 1 + np.bincount(owner, minlength=len(customers))
+
+
+#: The log weight of a table of 1, 2, ... customers, as the one that a given customer sits at.
+_REST = np.append(0, np.cumsum(np.log1p(-DISCOUNT / np.arange(1, 4096))))
+
+
+def _sweep(pairs: DataFrame, alone: int, last: str, new: str) -> DataFrame:
+    """Seat the customers of all pairs anew, by the tables that contexts and words had in the ``last`` seating.
+
+    pairs (context, word, n, context_alone, word_alone, a column for each seating) have several
+    customers each. ``context_alone`` and ``word_alone`` count the tables of pairs with only one,
+    which are ``alone`` in all.
+    """
+    every = alone + int(pairs.agg(F.sum(last)).first()[0] or 0)
+    for by in ("context", "word"):
+        pairs = pairs.join(pairs.groupBy(by).agg(F.sum(last).alias(f"{by}_tables")), by)
+    weight = ((CONCENTRATION + DISCOUNT * (F.col("context_alone") + F.col("context_tables")))
+              * (F.col("word_alone") + F.col("word_tables") - DISCOUNT) / F.lit(CONCENTRATION + every))
+    kept = ["context", "word", "n", "context_alone", "word_alone", *[t for t in TABLES if t != new]]
+
     def seat(batches):
         for batch in batches:
             if len(batch):
-                context, word, n, customers, count = (c.to_numpy() for c in batch.columns)
-                # While contexts are sampled, their parent's distribution stays at the shares of
-                # the words, and a context's tables at a guess from its customers.
-                weight = (CONCENTRATION + DISCOUNT * customers ** 0.9) * count / total
-                tables = seat_customers(n, weight, np.random.default_rng(abs(int(context[0] ^ word[0]))))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:3], *map(pa.array, tables)], ["context", "word", "n", *TABLES])
+                context, word, n = (batch.column(i).to_numpy() for i in range(3))
+                rng = np.random.default_rng([int(abs(context[0])), int(abs(word[0])), every])
+                tables = seat_customers(n, batch.column(len(kept)).to_numpy(), rng)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(tables)], [*kept, new])
 
-    return pairs.select("context", "word", "n", "customers", "count").mapInArrow(
-        seat, "context long, word long, n long, " + ", ".join(f"{t} long" for t in TABLES))
+    return pairs.select(*kept, weight.alias("weight")).mapInArrow(seat, ", ".join(f"{c} long" for c in [*kept, new]))
 
 
 def _sums(pairs: DataFrame, by: str, name: str) -> DataFrame:
@@ -178,9 +236,13 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, id_col:
     pairs = kept(_pair_counts(rows), "pairs")
     total, uses = (int(x or 0) for x in pairs.agg(F.sum("n"), F.sum("uses")).first())
     alone = pairs.filter("n < 2").select("context", "word", "n", *[F.col("n").alias(t) for t in TABLES])
-    contexts = pairs.groupBy("context").agg(F.sum("n").alias("customers"))
-    words = pairs.groupBy("word").agg(F.sum("n").alias("count"))
-    several = kept(_seat(pairs.filter("n > 1").join(contexts, "context").join(words, "word"), total), "seated")
+    several = pairs.filter("n > 1").select("context", "word", "n", *[F.lit(1).cast("long").alias(t) for t in TABLES])
+    for by in ("context", "word"):
+        several = several.join(alone.groupBy(by).agg(F.sum("n").alias(f"{by}_alone")), by, "left").fillna(0, [f"{by}_alone"])
+    several, singles = kept(several, "sweep-0"), int(alone.agg(F.sum("n")).first()[0] or 0)
+    for sweep in range(1, FIRST_SWEEPS + SEATINGS):
+        several = kept(_sweep(several, singles, TABLES[(sweep - 1) % SEATINGS], TABLES[sweep % SEATINGS]), f"sweep-{sweep}")
+    several = several.select("context", "word", "n", *TABLES)
     seated = alone.unionByName(several)
     words = kept(_sums(seated, "word", "count"), "words")
     types, *tables = (int(x or 0) for x in words.agg(F.sum((F.col("count") > 0).cast("long")), *[F.sum(f"word_{t}") for t in TABLES]).first())
