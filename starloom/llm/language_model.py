@@ -92,15 +92,16 @@ def _packed_tokens(docs: DataFrame, buckets: int) -> DataFrame:
                 order = np.lexsort((keys, bucket))
                 bucket, keys, places = bucket[order], keys[order], places[order]
                 cuts = np.append(np.unique(bucket, return_index=True)[1], len(bucket))
-                rows = [(-1, name, own.column(0).to_pylist(), own.column(1).to_pylist(), None, np.concatenate(lengths).astype(np.uint32).tobytes(), None)]
+                rows = [(-1, name, len(keys), own.column(0).to_pylist(), own.column(1).to_pylist(), None, np.concatenate(lengths).astype(np.uint32).tobytes(), None)]
                 for a, b in zip(cuts[:-1], cuts[1:]):
                     pairs, runs = np.unique(keys[a:b], return_counts=True)
-                    rows.append((int(bucket[a]), name, None, None, pairs.tobytes(), runs.astype(np.uint32).tobytes(), places[a:b].tobytes()))
-                types = [pa.int32(), pa.string(), pa.list_(own.schema.field(0).type), pa.list_(pa.bool_()), *[pa.binary()] * 3]
+                    rows.append((int(bucket[a]), name, int(b - a), None, None, pairs.tobytes(), runs.astype(np.uint32).tobytes(), places[a:b].tobytes()))
+                types = [pa.int32(), pa.string(), pa.int64(), pa.list_(own.schema.field(0).type), pa.list_(pa.bool_()), *[pa.binary()] * 3]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 ["bucket", "batch", "ids", "held_out", "pairs", "runs", "places"])
+                                                 ["bucket", "batch", "size", "ids", "held_out", "pairs", "runs", "places"])
 
-    return docs.mapInArrow(pack, f"bucket int, batch string, ids array<{kind}>, held_out array<boolean>, pairs binary, runs binary, places binary")
+    return docs.mapInArrow(pack, f"bucket int, batch string, size long, ids array<{kind}>, held_out array<boolean>, "
+                                 "pairs binary, runs binary, places binary")
 
 
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -210,6 +211,17 @@ def _sweep(pairs: DataFrame, alone: int, last: str, new: str) -> DataFrame:
     return pairs.select(*kept, weight.alias("weight")).mapInArrow(seat, ", ".join(f"{c} long" for c in [*kept, new]))
 
 
+def _split_buckets(tokens: DataFrame, chances: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both with a ``part``, so that a bucket with far more tokens than most is scored in several tasks.
+
+    A frequent pair puts all its tokens in one bucket. They are dealt by their batch of texts,
+    and each part gets all the chances of the bucket, one for each different pair.
+    """
+    parts = tokens.groupBy("bucket").agg(F.ceil(F.sum("size") / (2 * BUCKET_TOKENS)).alias("parts"))
+    return (tokens.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("batch"), "parts")).drop("parts"),
+            chances.join(parts, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts"))
+
+
 def _sums(pairs: DataFrame, by: str, name: str) -> DataFrame:
     """The customers (as ``name``) and tables of each context or word."""
     return pairs.groupBy(by).agg(F.sum("n").alias(name), *[F.sum(t).alias(f"{by}_{t}") for t in TABLES])
@@ -280,8 +292,9 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, id_col:
         return pa.table({name: pa.array([r[i] for r in out], t) for i, (name, t) in
                          enumerate((("batch", pa.string()), ("texts", pa.binary()), ("sums", pa.binary())))})
 
-    parts = (tokens.filter("bucket >= 0").select("bucket", "batch", "pairs", "runs", "places").groupBy("bucket")
-             .cogroup(chances.groupBy("bucket")).applyInArrow(score, "batch string, texts binary, sums binary"))
+    dealt, chances = _split_buckets(tokens.filter("bucket >= 0").select("bucket", "batch", "size", "pairs", "runs", "places"), chances)
+    parts = (dealt.groupBy("bucket", "part").cogroup(chances.groupBy("bucket", "part"))
+             .applyInArrow(score, "batch string, texts binary, sums binary"))
     heads = tokens.filter("bucket < 0").select("batch", "held_out", "ids", "runs")
     kind = rows.schema["id"].dataType.simpleString()
 
