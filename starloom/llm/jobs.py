@@ -43,7 +43,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the words that the mixture of sources takes from it."""
-    return mixture.mix_sources(spark, _table(spark, tables_dir, "documents")).select(
+    mixed = mixture.mix_sources(spark, _table(spark, tables_dir, "documents"))
+    return mixed.withColumn("row", F.explode(F.array_repeat(F.lit(0), F.col("rows").cast("int")))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

@@ -118,9 +118,9 @@ def _round(units: DataFrame, groups: list[str], seed: int) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES,
                 seed: int = 1) -> DataFrame:
-    """(id, text_key, size, source_size, target, copies), one row for each id, source and text.
+    """(id, source, text_key, size, rows, source_size, target, copies), one row for each id, source and text.
 
-    ``size`` counts words. Documents with no words get no copies beyond the whole part.
+    ``size`` counts words, and ``rows`` the rows of docs that share the id, source and text. Documents with no words get no copies beyond the whole part.
     Rows that repeat id, source and text share one decision, as one document as large as
     all of them. The same rows and seed always give the same copies.
     """
@@ -168,7 +168,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", te
     extra = extra.select(F.col("source").alias("_source"), F.col("key.id").alias("_id"), F.col("key.text_key").alias("_key"), "extra")
     return (units.join(extra, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
                        & F.col("source").eqNullSafe(F.col("_source")), "left")
-            .select(F.col("id").alias(id_col), F.col("source").alias(source_col), "text_key", "size", "source_size",
+            .select(F.col("id").alias(id_col), F.col("source").alias(source_col), "text_key", "size", "rows", "source_size",
                     "target", (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies")))
 
 
