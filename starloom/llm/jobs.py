@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    decontamination, language_model, mixture, near_dedup, neighbours, page_archive, quality, sharding, token_store, toxicity)
+    decontamination, language_model, mixture, near_dedup, neighbours, page_archive, quality, ranked_search, repeated_passages, sharding,
+    token_store, toxicity)
 from starloom.session import new_work_dir
 
 
@@ -103,3 +104,34 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log probability, by a model of the documents that are not held out."""
     return language_model.score_texts(spark, _table(spark, tables_dir, "documents"), _held_out(7, 2))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's size, what earlier documents already have of it, and a digest of the rest."""
+    cut = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_documents_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, with their scores."""
+    return ranked_search.search(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+BEST_DOCUMENTS_PER_ITEM_SQL = r"""
+WITH terms AS (
+    SELECT id, is_query, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT doc_id AS id, false AS is_query, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
+), postings AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_query GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf)::BIGINT AS n FROM postings GROUP BY ALL),
+totals AS (SELECT count(*) AS docs, sum(n)::BIGINT AS words FROM lengths),
+weights AS (SELECT term, floor(1000 * ln((2 * any_value(docs) + 2) / (2 * count(*) + 1)))::BIGINT AS w FROM postings, totals GROUP BY term),
+scores AS (
+    SELECT q.id AS item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 8 * (25 + (75 * n * docs) // words))))::BIGINT AS score
+    FROM terms q JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id), totals
+    WHERE is_query GROUP BY ALL)
+SELECT item_id, (row_number() OVER best)::INTEGER AS rank, doc_id, score FROM scores WHERE score > 0
+WINDOW best AS (PARTITION BY item_id ORDER BY score DESC, doc_id) QUALIFY row_number() OVER best <= 10
+"""
