@@ -2,7 +2,7 @@
 
 All strings of a given length that occur in two documents share a sampled gram: the one with
 the smallest hash among those inside the string. So only text around grams that several
-documents hold can repeat. It is sent to the shard of the first document that holds the gram,
+documents hold can repeat. It is sent to the shard of one of the documents that hold the gram,
 where all copies of a passage meet. The shard joins its texts and sorts their suffixes. Neighbours
 that share the full length are repeats, and the smallest document of each such run keeps it.
 
@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.suffix_order import sorted_suffixes
-from starloom.llm.text import span_hashes, text_blocks
+from starloom.llm.text import mix, span_hashes, text_blocks
 
-LENGTH, GRAM = 50, 16
+LENGTH, GRAM = 50, 32
 #: Text bytes that a block of documents holds on average.
 BLOCK_BYTES = 16 << 20
 _NO_ID = -(1 << 63)
+_LOW_BITS = np.uint64(0xFFFFFFFF)
 
 
 def _smallest_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -61,9 +62,13 @@ def _gram_runs(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]
 
 
 def _block_grams(length: int, buckets: int):
-    """Each block's sampled grams, with the smallest id that holds each and whether others do."""
+    """Each block's sampled grams, with one document (as a hash) that holds each and whether others do.
+
+    A bucket of grams is small enough to tell them apart by 32 bits; a mix-up only sends text in vain.
+    """
     def grams(docs: pa.Table) -> pa.Table:
-        ids, found = docs["id"].to_numpy(), [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        ids = (mix(docs["id"].to_numpy().astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint32))]
         for rows, own, *_ in _gram_runs(docs["text"].combine_chunks(), length):
             found.append((own, ids[rows]))
         own, holder = (np.concatenate(x) for x in zip(*found))
@@ -72,22 +77,26 @@ def _block_grams(length: int, buckets: int):
         first = np.flatnonzero(np.append(True, own[1:] != own[:-1])[:len(own)])
         several = holder[first] != holder[np.append(first[1:], len(own)) - 1] if len(first) else np.zeros(0, bool)
         own, holder = own[first], holder[first]
-        bucket = ((own >> np.uint64(16)) % np.uint64(buckets)).astype(np.int64)
+        bucket = _bucket(own, buckets)
         order = np.argsort(bucket, kind="stable")
         cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
         parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
         return pa.table({"bucket": pa.array([int(bucket[p[0]]) for p in parts], pa.int64()),
                          "block": pa.array([docs["block"][0].as_py()] * len(parts), pa.int64()),
                          **{name: pa.array([x[p].tobytes() for p in parts], pa.binary())
-                            for name, x in (("grams", own), ("holders", holder), ("several", several))}})
+                            for name, x in (("grams", own.astype(np.uint32)), ("holders", holder), ("several", several))}})
     return grams
 
 
+def _bucket(grams: np.ndarray, buckets: int) -> np.ndarray:
+    return ((grams >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+
+
 def _shared_grams(bucket: pa.Table) -> pa.Table:
-    """For each block, its grams that several documents hold and the smallest id of those."""
+    """For each block, its grams that several documents hold and one of these documents."""
     part = np.repeat(np.arange(len(bucket)), [len(x.as_py()) for x in bucket["several"]])
     grams, holders, several = (np.frombuffer(b"".join(bucket[c].to_pylist()), t)
-                               for c, t in (("grams", np.uint64), ("holders", np.int64), ("several", bool)))
+                               for c, t in (("grams", np.uint32), ("holders", np.uint32), ("several", bool)))
     order = np.lexsort((holders, grams))
     part, grams, holders, several = part[order], grams[order], holders[order], several[order]
     first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
@@ -98,18 +107,21 @@ def _shared_grams(bucket: pa.Table) -> pa.Table:
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(len(bucket) + 1))
     parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-    return pa.table({"block": bucket["block"], "grams": pa.array([grams[p].tobytes() for p in parts], pa.binary()),
+    return pa.table({"bucket": bucket["bucket"], "block": bucket["block"], "grams": pa.array([grams[p].tobytes() for p in parts], pa.binary()),
                      "owners": pa.array([owners[p].tobytes() for p in parts], pa.binary())})
 
 
-def _shared_texts(length: int):
+def _shared_texts(length: int, buckets: int):
     """The texts of a block around shared grams, each with the places where it occurs."""
     def texts(docs: pa.Table, shared: pa.Table) -> pa.Table:
-        known, owners = (np.frombuffer(b"".join(shared[c].to_pylist()), t) for c, t in (("grams", np.uint64), ("owners", np.int64)))
+        known, owners = (np.frombuffer(b"".join(shared[c].to_pylist()), np.uint32) for c in ("grams", "owners"))
+        bucket = np.repeat(shared["bucket"].to_numpy(), [len(x.as_py()) // 4 for x in shared["grams"]])
+        known = known + (bucket.astype(np.uint64) << np.uint64(32))
         order = np.argsort(known)
         known, owners = known[order], owners[order]
         ids, keys, places = docs["id"].to_numpy(), docs["key"].to_numpy(), defaultdict(list)
         for rows, grams, first, stop, data, origin in _gram_runs(docs["text"].combine_chunks(), length) if len(known) else ():
+            grams = (grams & _LOW_BITS) + (_bucket(grams, buckets).astype(np.uint64) << np.uint64(32))
             at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
             own = known[at] == grams
             rows, first, stop, origin, owner = rows[own], first[own], stop[own], origin[own], owners[at[own]]
@@ -223,9 +235,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                        F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), text.alias("text"))
     by_block = rows.groupBy("block")
     grams = by_block.applyInArrow(_block_grams(length, blocks), "bucket long, block long, grams binary, holders binary, several binary")
-    shared = grams.groupBy("bucket").applyInArrow(_shared_grams, "block long, grams binary, owners binary")
+    shared = grams.groupBy("bucket").applyInArrow(_shared_grams, "bucket long, block long, grams binary, owners binary")
     texts = by_block.cogroup(shared.groupBy("block")).applyInArrow(
-        _shared_texts(length), "owner long, text binary, block long, ids binary, keys binary, starts binary")
+        _shared_texts(length, blocks), "owner long, text binary, block long, ids binary, keys binary, starts binary")
     repeats = texts.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(blocks))).groupBy("shard").applyInArrow(
         _repeats(length), "block long, keys binary, starts binary, stops binary")
     found = rows.schema["row_id"].dataType.simpleString()
