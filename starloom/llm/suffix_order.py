@@ -76,9 +76,9 @@ def _range_minimum(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> n
     while width * 2 <= len(values):
         levels.append(np.minimum(levels[-1][:-width], levels[-1][width:]))
         width *= 2
-    level = np.frexp(last - first + 1)[1] - 1
+    level = (np.frexp((last - first + 1).astype(np.float32))[1] - 1).astype(np.uint8)
     out = np.empty(len(first), values.dtype)
-    for i in np.unique(level):
+    for i in np.flatnonzero(np.bincount(level)):
         own = level == i
         out[own] = np.minimum(levels[i][first[own]], levels[i][last[own] - (1 << i) + 1])
     return out
@@ -95,10 +95,13 @@ def _shared_length(text: np.ndarray, a: np.ndarray, b: np.ndarray, depth: int) -
 
 
 class _Scan:
-    """One pass over sorted suffixes that queues those one symbol before, if they rise (or fall)."""
+    """One pass over sorted suffixes that queues those one symbol before, if they rise (or fall).
 
-    def __init__(self, text: np.ndarray, rising: np.ndarray, wanted: bool, depth: int):
-        self.text, self.rising, self.wanted, self.depth = text, rising, wanted, depth
+    Without ``measured``, shared lengths are not kept up.
+    """
+
+    def __init__(self, text: np.ndarray, rising: np.ndarray, wanted: bool, depth: int, measured: bool):
+        self.text, self.rising, self.wanted, self.depth, self.measured = text, rising, wanted, depth, measured
         self.queues: dict[int, SuffixQueue] = {}
         self.least = np.zeros(256, np.uint8)  # shared by all that was read since a symbol's last entry
         self.last = self.whole_runs = None
@@ -117,9 +120,11 @@ class _Scan:
         order = np.argsort(symbols, kind="stable")
         index, symbols = index[order], symbols[order]
         starts = np.flatnonzero(np.diff(symbols.astype(np.int16), prepend=-1))
-        first = np.append(0, index[:-1] + 1)
-        first[starts] = 0
-        common = _range_minimum(shared, first, index).astype(np.int64) + 1
+        common = np.zeros(len(index), np.int64)
+        if self.measured:
+            first = np.append(0, index[:-1] + 1)
+            first[starts] = 0
+            common = _range_minimum(shared, first, index).astype(np.int64) + 1
         for a, b in zip(starts, np.append(starts[1:], len(index))):
             symbol = int(symbols[a])
             if symbol in self.queues:
@@ -154,21 +159,22 @@ class _Scan:
                 queue.add(np.arange(b - 1, a - 1, -1), np.full(b - a, self.depth))
 
 
-def _sorted(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, shared: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+def _sorted(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, shared: np.ndarray, depth: int,
+            measured: bool = True) -> Iterator[np.ndarray]:
     """All suffixes but the last one in falling order, each with the length shared with the one before.
 
     ``seeds`` are the suffixes at the start of rising stretches, in order, with their shared lengths.
     """
-    falling, symbols = _Scan(text, rising, False, depth), text[seeds]
+    falling, cuts = _Scan(text, rising, False, depth, measured), np.append(0, np.cumsum(np.bincount(text[seeds], minlength=256)))
     for symbol in range(int(text.max()) + 1):
         for _ in falling.own(symbol):
             pass
-        a, b = np.searchsorted(symbols, [symbol, symbol + 1])
+        a, b = cuts[symbol:symbol + 2]
         if a < b:
             own = shared[a:b].copy()
             own[0] = 0 if falling.last is None else _shared_length(text, seeds[a:a + 1], np.array([falling.last]), depth)[0]
             falling.read(seeds[a:b], own)
-    back = _Scan(text, rising, True, depth)
+    back = _Scan(text, rising, True, depth, measured)
     for symbol in range(int(text.max()), 0, -1):
         yield from back.own(symbol)
         if symbol in falling.queues:
@@ -190,10 +196,11 @@ def _seed_order(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, depth:
     flat = seeds[np.argsort(text[seeds], kind="stable")]
     is_seed = np.zeros(len(text), dtype=bool)
     is_seed[seeds] = True
-    found = [entries["at"][is_seed[entries["at"]]] for entries in _sorted(text, rising, flat, np.zeros(len(flat), np.uint8), depth)]
+    found = [entries["at"][is_seed[entries["at"]]]
+             for entries in _sorted(text, rising, flat, np.zeros(len(flat), np.uint8), depth, measured=False)]
     by_stretch = np.concatenate([*found, seeds[-1:]])[::-1]
     # Stretches with equal symbols get one name. The names in text order form the shorter text.
-    place = np.searchsorted(seeds, by_stretch)
+    place = np.cumsum(is_seed)[by_stretch] - 1
     hashes = np.zeros(len(seeds), np.uint64)
     for a in range(0, len(seeds) - 1, BLOCK):
         own = seeds[a:a + BLOCK + 1]
