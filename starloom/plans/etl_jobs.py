@@ -215,7 +215,7 @@ def etl_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Columns: source_table ('property_records' for fact values, 'dim_sale' for sale
     dimension rows), source_pos (src_ord, or the sale key), id (NULL for dimension
-    rows), column_name and value as landed.
+    rows), column_name and value as landed, and the reason.
     """
     wh, _ = _etl_tables(spark, tables_dir)
-    return wh.table("quarantine")
+    return wh.table("quarantine").select("source_table", "source_pos", "id", F.inline("refused"))

@@ -21,7 +21,7 @@ from starloom.operators.keys import attach_dimension_key, first_row_per_key, num
 from starloom.plans.loading import (
     DEC, convert_fact_rows, quarantine_rows, stage, valid_rows,
 )
-from starloom.plans.property_model import FACT_COLUMNS
+from starloom.plans.property_model import FACT_COLUMNS, QUARANTINE_KEY
 from starloom.plans.star_schema import fill_records
 from starloom.sources.warehouse import Warehouse
 
@@ -91,7 +91,7 @@ def append_records(spark: SparkSession, wh: Warehouse, records: DataFrame) -> Da
     keep = ["_loc_city", "_loc_state", "_loc_zip", "_loc_county", "_sale_price", "_features"]
     converted = convert_fact_rows(shaped, shaped.columns[1:17], "src_ord", keep)
     wh.append_new("quarantine", quarantine_rows(converted, "property_records"),
-                  ["source_table", "source_pos", "column_name"])
+                  QUARANTINE_KEY)
     firsts = first_row_per_key(valid_rows(converted), "id", "_pos")
     stored_ids = wh.table("fact_property").select(F.col("id").alias("_stored"))
     candidates = firsts.join(stored_ids, F.col("id") == F.col("_stored"), "left_anti")

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.ordering import with_file_row
 from starloom.plans.property_model import RECORD_SCHEMA
 from starloom.session import new_work_dir, use_utc
 from starloom.sources.files import read_table
@@ -38,14 +39,9 @@ def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_with_position(spark: SparkSession, tables_dir: str, name: str,
                        pos_col: str = "row_pos") -> DataFrame:
-    """A table with the 0-based position of each row in file order.
-
-    Positions come from each file's row index plus the row counts of the files
-    before it (ordered by path), so they do not depend on how files are split.
-    """
-    from starloom.operators.ordering import with_file_position
+    """A table with each row's place in file order: its file and its index there."""
     use_utc(spark)
-    return with_file_position(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"), pos_col)
+    return with_file_row(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"), pos_col)
 
 
 def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:

@@ -3,25 +3,27 @@
 Loads are insert-only and keyed, so running a load again, or resuming one that
 stopped after committing part of its output, ends with the same tables as one
 uninterrupted run. Values that do not convert are written to the ``quarantine``
-table with their row position, column and text, keyed the same way.
+table with their whole row and the reason, keyed by the row's position; ``reload_quarantined``
+loads corrected rows from there.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegerType, LongType, StringType
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegerType, LongType, StringType, StructType
 
 from starloom.functions.convert import (
-    EMPTY_OR_UNKNOWN, flag_from_text, nullify_sentinels, text_to_date, truncate_double,
-    truncate_number_text,
+    EMPTY_OR_UNKNOWN, ISO_DATE_TEXT, NUMBER_TEXT, US_DATE_TEXT, flag_from_text, nullify_sentinels,
+    text_to_date, truncate_double, truncate_number_text,
 )
 from starloom.operators.keys import first_row_per_key, resolve_foreign_keys
 from starloom.plans.property_model import (
-    DEC, FACT_COLUMNS, FACT_REFERENCES, STAGED_FACT_COLUMNS, WAREHOUSE_BUCKET_KEYS, WAREHOUSE_TABLES,
+    DEC, FACT_COLUMNS, FACT_REFERENCES, QUARANTINE_KEY, STAGED_FACT_COLUMNS, WAREHOUSE_BUCKET_KEYS, WAREHOUSE_TABLES,
 )
 from starloom.plans.star_schema import (
     Dimensions, build_dim_features, build_dim_location, build_dim_sale, build_fact, fill_records,
@@ -36,6 +38,8 @@ FACT_CONVERSIONS = {
     "subdivision": "text", "zoning": "text", "lastSaleDate": "date", "lastSalePrice": "decimal",
     "ownerOccupied": "flag",
 }
+# Name under which the quarantine keeps rows of the staging file.
+STAGED_TABLE = "staged_property_rows"
 _TARGET_TYPES = {"bigint": "bigint", "int": "int", "decimal": "decimal(38,6)"}
 
 
@@ -73,14 +77,23 @@ def _missing(c: Column, source_type) -> Column:
     return c.isNull()
 
 
+def refusal_reason(c: Column, source_type, kind: str) -> Column:
+    """Why a value that is present does not convert."""
+    if not isinstance(source_type, StringType):
+        return F.lit("out of range")
+    if kind == "date":
+        return F.when(c.rlike(ISO_DATE_TEXT) | c.rlike(US_DATE_TEXT), "no such day").otherwise("not a date")
+    return F.when(c.rlike(NUMBER_TEXT), "out of range").otherwise("not a flag" if kind == "flag" else "not a number")
+
+
 def convert_fact_rows(rows: DataFrame, source_columns: list[str], pos_col: str,
                       keep: list[str] | tuple = ()) -> DataFrame:
     """Bind ``source_columns`` by position to the fact columns and convert them.
 
-    Adds ``_failed``, one slot per column holding (column_name, value) where a value
-    was present but did not convert and NULL elsewhere, and ``_bad``, whether any
-    slot is filled. NULL ids count as failures: the fact key cannot be missing.
-    ``keep`` passes further columns through unchanged. Everything stays in
+    Adds ``_failed``, one slot per column holding (column_name, value, reason) where a value
+    was present but did not convert and NULL elsewhere, ``_bad``, whether any slot is
+    filled, and ``_row``, the row as JSON text if it is bad. NULL ids count as failures:
+    the fact key cannot be missing. ``keep`` passes further columns through unchanged. Everything stays in
     generated code (no lambda functions), so each conversion is evaluated once.
     """
     types = {f.name: f.dataType for f in rows.schema.fields}
@@ -90,31 +103,34 @@ def convert_fact_rows(rows: DataFrame, source_columns: list[str], pos_col: str,
         value = convert_value(F.col(src), types[src], kind)
         converted.append(value.alias(target))
         if target == "id":
-            failed = value.isNull()
+            failed, reason = value.isNull(), F.lit("missing key")
         else:
             failed = ~_missing(F.col(src), types[src]) & value.isNull()
+            reason = refusal_reason(F.col(src), types[src], kind)
         flags.append(failed)
         failures.append(F.when(failed, F.struct(F.lit(src).alias("column_name"),
-                                                F.col(src).cast("string").alias("value"))))
+                                                F.col(src).cast("string").alias("value"),
+                                                reason.alias("reason"))))
     bad = flags[0]
     for flag in flags[1:]:
         bad = bad | flag
+    whole = F.to_json(F.struct(*[c for c in rows.columns if c != pos_col]), {"ignoreNullFields": "false"})
     return rows.select(F.col(pos_col).alias("_pos"), *converted, F.array(*failures).alias("_failed"),
-                       bad.alias("_bad"), *keep)
+                       bad.alias("_bad"), F.when(bad, whole).alias("_row"), *keep)
 
 
 def quarantine_rows(converted: DataFrame, source_table: str) -> DataFrame:
-    """One quarantine row per failed value of the converted rows."""
-    bad = converted.filter(F.col("_bad"))
-    return (bad.select(F.lit(source_table).alias("source_table"), F.col("_pos").alias("source_pos"),
-                       "id", F.explode("_failed").alias("_f"))
-            .filter(F.col("_f").isNotNull())
-            .select("source_table", "source_pos", "id", "_f.column_name", "_f.value"))
+    """The converted rows that hold a failed value, as quarantine rows."""
+    in_file = isinstance(converted.schema["_pos"].dataType, StructType)
+    file, row = (F.col("_pos.file"), F.col("_pos.row")) if in_file else (F.lit(""), F.col("_pos"))
+    return converted.filter(F.col("_bad")).select(
+        F.lit(source_table).alias("source_table"), file.alias("source_file"), row.alias("source_pos"), "id", F.col("_row").alias("source_row"),
+        F.array_compact("_failed").alias("refused"))
 
 
 def valid_rows(converted: DataFrame) -> DataFrame:
     """Converted rows whose every value converted, without the failure columns."""
-    return converted.filter(~F.col("_bad")).drop("_failed", "_bad")
+    return converted.filter(~F.col("_bad")).drop("_failed", "_bad", "_row")
 
 
 class LoadStopped(RuntimeError):
@@ -181,12 +197,18 @@ def load_dim_sale(wh: Warehouse, dim: DataFrame, unique_keys: bool = False) -> N
                       price.try_cast(DEC).alias("lastSalePrice"), price.cast("string").alias("_price"))
     bad_date = F.col("_text").isNotNull() & F.col("lastSaleDate").isNull()
     bad_price = F.col("_price").isNotNull() & F.col("lastSalePrice").isNull()
+
+    def refusal(bad: Column, name: str, value: str, reason: Column) -> Column:
+        return F.when(bad, F.struct(F.lit(name).alias("column_name"), F.col(value).alias("value"), reason.alias("reason")))
+
     refused = F.array_compact(F.array(
-        F.when(bad_date, F.struct(F.lit("lastSaleDate").alias("column_name"), F.col("_text").alias("value"))),
-        F.when(bad_price, F.struct(F.lit("lastSalePrice").alias("column_name"), F.col("_price").alias("value")))))
+        refusal(bad_date, "lastSaleDate", "_text", refusal_reason(F.col("_text"), StringType(), "date")),
+        refusal(bad_price, "lastSalePrice", "_price", refusal_reason(F.col("_price"), StringType(), "decimal"))))
+    whole = F.struct("sales_id", F.col("_text").alias("lastSaleDate"), F.col("_price").alias("lastSalePrice"))
     wh.append_new("quarantine", rows.filter(bad_date | bad_price).select(
-        F.lit("dim_sale").alias("source_table"), F.col("sales_id").alias("source_pos"),
-        F.lit(None).cast("string").alias("id"), F.inline(refused)), ["source_table", "source_pos", "column_name"])
+        F.lit("dim_sale").alias("source_table"), F.lit("").alias("source_file"), F.col("sales_id").alias("source_pos"),
+        F.lit(None).cast("string").alias("id"), F.to_json(whole, {"ignoreNullFields": "false"}).alias("source_row"),
+        refused.alias("refused")), QUARANTINE_KEY)
     good = rows.filter(~(bad_date | bad_price)).drop("_text", "_price")
     wh.append_new("dim_sale", good, "sales_id", None if unique_keys else "sales_id")
 
@@ -217,16 +239,51 @@ def load_fact_rows(wh: Warehouse, converted: DataFrame, source_table: str,
     """
     candidates = fact_candidates(converted, wh if resolve_keys else None)
     run_together(lambda: wh.append_new("quarantine", quarantine_rows(converted, source_table),
-                                       ["source_table", "source_pos", "column_name"]),
+                                       QUARANTINE_KEY),
                  lambda: commit_new_rows(wh, "fact_property", candidates, "id", "_pos", batches,
                                          stop_after))
 
 
 def load_staged_facts(wh: Warehouse, staged: DataFrame, pos_col: str = "row_pos",
                       batches: int = 1, stop_after: int | None = None) -> None:
-    """Load staged text fact rows (staging file columns, ``hoa`` ignored)."""
-    converted = convert_fact_rows(staged, STAGED_FACT_COLUMNS, pos_col)
-    load_fact_rows(wh, converted, "staged_property_rows", True, batches, stop_after)
+    """Load staged text fact rows (staging file columns, ``hoa`` ignored).
+
+    Rows are converted once; the quarantine and the fact append read the written result.
+    """
+    converted = stage(wh.spark, convert_fact_rows(staged, STAGED_FACT_COLUMNS, pos_col), wh.location, "staged_converted")
+    load_fact_rows(wh, converted, STAGED_TABLE, True, batches, stop_after)
+
+
+def clear_refused(rows: DataFrame) -> DataFrame:
+    """Quarantined rows with each refused text value emptied, which loads as missing."""
+    names = F.col("_refused.column_name")
+    return rows.select(*[F.when(F.array_contains(names, c), F.lit("")).otherwise(F.col(c)).alias(c)
+                         if isinstance(rows.schema[c].dataType, StringType) else F.col(c) for c in rows.columns])
+
+
+def reload_quarantined(wh: Warehouse, row_schema: StructType, source_table: str = STAGED_TABLE,
+                       source_columns: list[str] = STAGED_FACT_COLUMNS,
+                       correct: Callable[[DataFrame], DataFrame] = clear_refused) -> DataFrame:
+    """Load corrected fact rows from the quarantine alone; returns the fact rows added.
+
+    ``row_schema`` gives the columns of the source table. ``correct`` gets them with
+    ``_refused``, the refused values, and returns the same columns corrected. Of the rows
+    that convert then, the first of each id in file order is added if the fact table lacks
+    the id, and all leave the quarantine. The others stay there. Run again after a stop,
+    or a second time, it adds nothing twice.
+    """
+    held = wh.table("quarantine").filter(F.col("source_table") == source_table)
+    rows = held.select(F.struct(F.col("source_file").alias("file"), F.col("source_pos").alias("row")).alias("_place"),
+                       F.col("refused").alias("_refused"), F.from_json("source_row", row_schema).alias("_source"))
+    corrected = correct(rows.select("_place", "_refused", "_source.*")).drop("_refused")
+    converted = stage(wh.spark, convert_fact_rows(corrected, source_columns, "_place"), wh.location, "reload_converted")
+    stored = wh.table("fact_property").select(F.col("id").alias("_stored"))
+    new = fact_candidates(converted, wh).join(stored, F.col("id") == F.col("_stored"), "left_anti")
+    added = stage(wh.spark, new.select(*FACT_COLUMNS), wh.location, "reloaded_facts")
+    wh.insert("fact_property", added)
+    others = wh.table("quarantine").filter(F.col("source_table") != source_table)
+    wh.replace_rows("quarantine", others.unionByName(quarantine_rows(converted, source_table)))
+    return added
 
 
 def run_together(*steps):

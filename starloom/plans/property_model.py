@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
+    ArrayType, BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -78,11 +78,16 @@ FACT_SCHEMA = StructType([
     StructField("lastSalePrice", DEC), StructField("ownerOccupied", DEC)])
 FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 
-# Rows a load refused, one per value that did not convert.
+# Rows a load refused: the whole row as JSON text, and each refused value with the reason.
+# source_file is empty where rows have a position of their own.
 QUARANTINE_SCHEMA = StructType([
-    StructField("source_table", StringType()), StructField("source_pos", LongType()),
-    StructField("id", StringType()), StructField("column_name", StringType()),
-    StructField("value", StringType())])
+    StructField("source_table", StringType()), StructField("source_file", StringType()),
+    StructField("source_pos", LongType()), StructField("id", StringType()),
+    StructField("source_row", StringType()),
+    StructField("refused", ArrayType(StructType([
+        StructField("column_name", StringType()), StructField("value", StringType()),
+        StructField("reason", StringType())])))])
+QUARANTINE_KEY = ["source_table", "source_file", "source_pos"]
 
 # Warehouse tables in creation order: dimensions before the fact that uses them.
 WAREHOUSE_TABLES = {

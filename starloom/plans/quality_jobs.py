@@ -16,7 +16,8 @@ from starloom.operators.checks import (
     null_counts, profile_columns,
 )
 from starloom.operators.columns import preview, rename_if_exists
-from starloom.plans.jobs_common import read_named, read_records, read_with_position
+from starloom.operators.ordering import number_file_rows, with_file_row
+from starloom.plans.jobs_common import read_named, read_records
 from starloom.plans.property_model import NESTED_FIELDS, OPAQUE_NESTED_FIELDS
 
 # Text that stands in for missing data in staging files.
@@ -128,15 +129,16 @@ def _value_passes(column: str) -> F.Column:
 
 def unparseable_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staged value the fact load cannot convert: row position, id, column, value."""
-    staged = read_with_position(spark, tables_dir, "staged_property_rows")
+    scan = read_named(spark, tables_dir, "staged_property_rows")
+    staged = with_file_row(scan)
     checked = STAGED_KEY_COLUMNS + STAGED_NUMBER_COLUMNS[:5] + ["lastSaleDate", "lastSalePrice",
                                                                "ownerOccupied"]
     failures = F.filter(F.array(*[
         F.when(F.col(c).isNotNull() & ~F.col(c).isin(list(EMPTY_OR_UNKNOWN)) & ~_value_passes(c),
                F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
         for c in checked]), lambda x: x.isNotNull())
-    return (staged.select("row_pos", "id", F.explode(failures).alias("f"))
-            .select("row_pos", "id", "f.column_name", "f.value"))
+    refused = staged.select("row_pos", "id", F.explode(failures).alias("f"))
+    return number_file_rows(refused.select("row_pos", "id", "f.column_name", "f.value"), scan)
 
 
 def orphan_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:

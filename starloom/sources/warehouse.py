@@ -108,6 +108,18 @@ class Warehouse:
             aligned = aligned.repartition(column) if n == shuffle else aligned.repartition(n, column)
         aligned.write.insertInto(self.qualified(name))
 
+    def replace_rows(self, name: str, rows: DataFrame) -> None:
+        """Give a table new contents, which may be made from its present ones.
+
+        They are written to a new location, to which the table then moves; readers that have
+        started keep the old files. Bucketed tables cannot be moved so.
+        """
+        path = f"{self.location}/{name}/v-{uuid.uuid4().hex[:12]}"
+        target = self.schema_of(name)
+        rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]).write.parquet(path)
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def append_new(self, name: str, rows: DataFrame, key: str | list[str],
                    order_col: str | None = None) -> None:
         """Append rows whose key the table lacks; within the batch the first row

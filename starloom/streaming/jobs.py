@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from starloom.operators.ordering import previous_in_group
+from starloom.operators.ordering import previous_in_group, with_file_row
 from starloom.plans.jobs_common import read_named, use_utc
 from starloom.plans.property_model import RECORD_SCHEMA
 from starloom.session import new_work_dir
@@ -53,9 +53,7 @@ def staged_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
             "sales_id": read_named(spark, tables_dir, "warehouse_sales").select("sales_id"),
             "features_id": read_named(spark, tables_dir, "warehouse_features").select("features_id")}
     load = StreamingStagedLoad(spark, f"{root}/tables", existing, dims)
-    stream = stream_table(spark, tables_dir, "staged_property_rows", STAGED_SCHEMA).withColumn(
-        # Unlike in every file, and in file order within one.
-        "row_pos", F.pmod(F.xxhash64("_metadata.file_path"), F.lit(1 << 22)) * (1 << 40) + F.col("_metadata.row_index"))
+    stream = with_file_row(stream_table(spark, tables_dir, "staged_property_rows", STAGED_SCHEMA))
     _run_twice(stream, load.handle_batch, f"{root}/checkpoint")
     return load.fact(existing)
 

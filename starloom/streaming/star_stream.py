@@ -26,7 +26,7 @@ from starloom.plans.loading import (
 )
 from starloom.plans.property_model import (
     DIM_FEATURES_SCHEMA, DIM_LOCATION_SCHEMA, DIM_SALE_SCHEMA, FACT_COLUMNS, FACT_SCHEMA,
-    QUARANTINE_SCHEMA, STAGED_FACT_COLUMNS,
+    QUARANTINE_KEY, QUARANTINE_SCHEMA, STAGED_FACT_COLUMNS,
 )
 from starloom.plans.star_schema import fill_records
 from starloom.streaming.runner import KeyedTable
@@ -83,7 +83,7 @@ class StreamingStarLoad:
         self.fact_log = KeyedTable(spark, f"{self.root}/fact_log", FACT_LOG_SCHEMA, ["src_ord"],
                                    batch_col="batch_id")
         self.quarantine = KeyedTable(spark, f"{self.root}/quarantine", QUARANTINE_SCHEMA,
-                                     ["source_table", "source_pos", "column_name"])
+                                     QUARANTINE_KEY)
 
     def _assign_keys(self, dim: _Dim, values: DataFrame) -> None:
         """Give new natural keys (with their first ``_pos``) keys above the maximum."""
@@ -146,7 +146,7 @@ class StreamingStagedLoad:
         self.dims = dims
         self.inserted = KeyedTable(spark, f"{self.root}/fact_inserted", FACT_SCHEMA, ["id"])
         self.quarantine = KeyedTable(spark, f"{self.root}/quarantine", QUARANTINE_SCHEMA,
-                                     ["source_table", "source_pos", "column_name"])
+                                     QUARANTINE_KEY)
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Convert, quarantine and insert one micro-batch of staged rows."""

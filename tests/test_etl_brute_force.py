@@ -152,7 +152,7 @@ def test_etl_quarantine_report(spark, case):
     for r in records:
         filled = _fill(r)
         if not _date(filled["lastSaleDate"])[0]:
-            expected.add(("property_records", r["src_ord"], r["id"], "lastSaleDate", filled["lastSaleDate"]))
+            expected.add(("property_records", r["src_ord"], r["id"], "lastSaleDate", filled["lastSaleDate"], "no such day"))
     got = {tuple(r) for r in etl_jobs.etl_quarantine_report(spark, folder).collect()}
     assert {g for g in got if g[0] == "property_records"} == expected
     sale_texts = {g[4] for g in got if g[0] == "dim_sale"}
