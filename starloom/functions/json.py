@@ -16,10 +16,12 @@ value. NaN, Infinity and repeated object keys are rejected by the parser itself.
 
 from __future__ import annotations
 
+import json
 from typing import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType, VariantType
 
 # Second array element placed after the text; a control character that valid
 # input cannot produce by accident.
@@ -28,6 +30,8 @@ _END_JSON = '"\\u0000end"'
 
 # A string, a number, or what stands between them in compact JSON text.
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-0-9"]++'
+# A string (group 1), or the ".0" that ends a whole number.
+_STRING_OR_POINT_ZERO = r'("(?:[^"\\]++|\\.)*+")|\.0(?![0-9])'
 # How a double is written: always with a fraction, and with an exponent when far from 1.
 _DOUBLE = r"^(-?)([0-9]+)\.([0-9]+?)0*(?:E(-?[0-9]+))?$"
 
@@ -80,8 +84,10 @@ def canonical_json(v: Column | str) -> Column:
     def tokens(text: Column) -> Column:
         return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_JSON_TOKEN), F.lit(0)), _plain_number), "")
 
-    return let(F.to_json(_col(v)), lambda text: F.when(
-        text.rlike(r"[0-9]E-?[0-9]|\.0(?![0-9])"), tokens(text)).otherwise(text))
+    # Doubles always have a point, so most texts need no search by pattern.
+    return let(F.to_json(_col(v)), lambda text: F.when(~text.contains("."), text)
+               .when(text.rlike("[0-9]E-?[0-9]") | text.contains("-0.0"), tokens(text))
+               .when(text.contains(".0"), F.regexp_replace(text, _STRING_OR_POINT_ZERO, "$1")).otherwise(text))
 
 
 def _plain_number(token: Column) -> Column:
@@ -93,8 +99,8 @@ def _plain_number(token: Column) -> Column:
     digits = F.concat(F.repeat(F.lit("0"), -exponent), whole, fraction, F.repeat(F.lit("0"), exponent - F.length(fraction)))
     point = F.length(whole) + F.greatest(exponent, F.lit(0))
     moved = F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))
-    plain = F.regexp_replace(F.regexp_replace(moved, r"\.?0*$", ""), r"^0+(?=[0-9])", "")
-    plain = F.when(moved.rlike(r"^[0.]*$"), "0").otherwise(F.concat(sign, plain))
+    plain = let(moved, lambda m: F.when(m.rlike(r"^[0.]*$"), "0").otherwise(
+        F.concat(sign, F.regexp_replace(F.regexp_replace(m, r"\.?0*$", ""), r"^0+(?=[0-9])", ""))))
     return F.when(token.rlike(_DOUBLE), plain).otherwise(token)
 
 
@@ -132,18 +138,11 @@ def repair_json(text: Column | str) -> Column:
     """
     t = _col(text)
 
-    def second(v1: Column) -> Column:
-        inner = F.try_variant_get(v1, "$", "string")
-        return let(strict_parse_json(inner), lambda v2: F.when(v2.isNull(), json_quote(t))
-                   .otherwise(canonical_json(v2)))
-
-    def first(v1: Column) -> Column:
-        return (F.when(v1.isNull(), json_quote(t))
-                .when(text_kind(t) == "string", second(v1))
-                .otherwise(canonical_json(v1)))
+    def last_value(v: Column) -> Column:
+        return F.when(text_kind(t) == "string", strict_parse_json(F.try_variant_get(v, "$", "string"))).otherwise(v)
 
     return (F.when(t.isNull() | (t == "NaN"), F.lit("null"))
-            .otherwise(let(strict_parse_json(t), first)))
+            .otherwise(F.coalesce(canonical_json(let(strict_parse_json(t), last_value)), json_quote(t))))
 
 
 def decode_layers(text: Column | str, max_parses: int | None = 8) -> Column:
@@ -226,16 +225,30 @@ def row_digest(columns: list[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
 
 
-def to_json_text(c: Column | str, data_type: str | None = None) -> Column:
-    """Encode any value as JSON text; NULL gives ``null`` (never missing).
+def text_digest(text: Column | str) -> Column:
+    """The SHA-256 of a text, to compare long texts by."""
+    return F.unhex(F.sha2(_col(text).cast("binary"), 256))
+
+
+def to_json_text(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Encode columns of any type as canonical JSON text, each by its own type.
 
-    Structs, maps and arrays are written with ``to_json``; scalars through a variant,
-    so text gains quotes.
+    Text gains quotes; structs, maps and arrays keep their NULL members; dates and times
+    become text. NULL and NaN give ``null``, so the result is never missing.
     """
-    col = _col(c)
-    if data_type and (data_type.startswith("struct") or data_type.startswith("map")
-                      or data_type.startswith("array")):
-        encoded = F.to_json(col, {"ignoreNullFields": "false"})
-    else:
-        encoded = F.to_json(col.cast("variant"))
-    return F.coalesce(encoded, F.lit("null"))
+    def encoded(name: str, kind: DataType) -> Column:
+        col = F.col(name)
+        if isinstance(kind, (StructType, MapType, ArrayType)):
+            return canonical_json(F.parse_json(F.to_json(col, {"ignoreNullFields": "false"})))
+        if isinstance(kind, (DoubleType, FloatType)):
+            col = F.when(~F.isnan(col), col)
+        return canonical_json(col if isinstance(kind, VariantType) else col.cast("variant"))
+
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    return df.withColumns({name: F.coalesce(encoded(name, kinds[name]), F.lit("null")) for name in columns})
+
+
+def json_object(members: dict[str, Column]) -> Column:
+    """The text of a JSON object, from the JSON text of each member; names come sorted."""
+    parts = [F.concat(F.lit(json.dumps(name, ensure_ascii=False) + ":"), members[name]) for name in sorted(members)]
+    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))

@@ -40,8 +40,8 @@ def conform_to_schema(df: DataFrame, schema: StructType, by: str = "name") -> Da
     Casts are ANSI casts, so a value that does not fit raises.
     """
     if by == "position":
-        if len(df.columns) < len(schema.fields):
-            raise ValueError("fewer columns than the target schema")
+        if len(df.columns) != len(schema.fields):
+            raise ValueError(f"{len(df.columns)} columns for the {len(schema.fields)} of the target schema")
         return df.select(*[F.col(src).cast(f.dataType).alias(f.name)
                            for src, f in zip(df.columns, schema.fields)])
     lookup = {c.lower(): c for c in df.columns}

@@ -21,9 +21,10 @@ from starloom.functions.convert import (
     EMPTY_OR_UNKNOWN, ISO_DATE_TEXT, NUMBER_TEXT, US_DATE_TEXT, flag_from_text, nullify_sentinels,
     text_to_date, truncate_double, truncate_number_text,
 )
+from starloom.operators.columns import conform_to_schema
 from starloom.operators.keys import first_row_per_key, resolve_foreign_keys
 from starloom.plans.property_model import (
-    DEC, FACT_COLUMNS, FACT_REFERENCES, QUARANTINE_KEY, STAGED_FACT_COLUMNS, WAREHOUSE_BUCKET_KEYS, WAREHOUSE_TABLES,
+    DEC, DIM_FEATURES_SCHEMA, DIM_LOCATION_SCHEMA, FACT_COLUMNS, FACT_REFERENCES, QUARANTINE_KEY, STAGED_FACT_COLUMNS, WAREHOUSE_BUCKET_KEYS, WAREHOUSE_TABLES,
 )
 from starloom.plans.star_schema import (
     Dimensions, build_dim_features, build_dim_location, build_dim_sale, build_fact, fill_records,
@@ -177,9 +178,8 @@ def load_dim_location(wh: Warehouse, dim: DataFrame, unique_keys: bool = False)
     the first row per key wins; ``unique_keys`` skips that step for a batch whose
     keys are unique by construction (a dimension build).
     """
-    names = ["location_id", "city", "state", "zip_code", "county"]
-    bound = dim.toDF(*names)
-    rows = bound.select("location_id", *[nullify_sentinels(F.col(c), ("",)).alias(c) for c in names[1:]])
+    bound = conform_to_schema(dim, DIM_LOCATION_SCHEMA, by="position")
+    rows = bound.select("location_id", *[nullify_sentinels(F.col(c), ("",)).alias(c) for c in bound.columns[1:]])
     wh.append_new("dim_location", rows, "location_id", None if unique_keys else "location_id")
 
 
@@ -215,7 +215,7 @@ def load_dim_sale(wh: Warehouse, dim: DataFrame, unique_keys: bool = False) -> N
 
 def load_dim_features(wh: Warehouse, dim: DataFrame, unique_keys: bool = False) -> None:
     """Bind by position; the cleaned JSON text is kept unchanged."""
-    rows = dim.toDF("features_id", "features")
+    rows = conform_to_schema(dim, DIM_FEATURES_SCHEMA, by="position")
     wh.append_new("dim_features", rows, "features_id", None if unique_keys else "features_id")
 
 

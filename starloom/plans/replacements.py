@@ -19,7 +19,7 @@ from starloom.plans.star_schema import build_fact, fill_records
 from starloom.session import new_work_dir
 from starloom.sources.files import read_csv_table, read_csv_text, read_json_records, write_csv, write_json_records
 from starloom.sources.landing import land_records, usable_page, with_page_elements
-from starloom.sources.versions import current_version, finish_version, new_version
+from starloom.sources.versions import current_version, finish_version, new_version, publish_csv
 from starloom.sources.warehouse import Warehouse
 
 DIMENSION_FILES = {
@@ -66,19 +66,25 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
     return _landed(spark, current_version(spark, root))
 
 
-def replace_staged_files(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> None:
-    """Write CSV datasets, each under its name, as one new version of the set at ``root``."""
+def replace_staged_files(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                         schema_name: str | None = None) -> None:
+    """Write CSV datasets, each under its name, as one new version of the set at ``root``.
+
+    With ``schema_name``, views of that schema then show the new version under the same names.
+    """
     version = new_version(spark, root)
     run_together(*[lambda name=name, df=df: write_csv(df, f"{version}/{name}") for name, df in tables.items()])
     finish_version(spark, version)
+    for name, df in tables.items() if schema_name else ():
+        publish_csv(spark, schema_name, name, f"{version}/{name}", df.schema)
 
 
-def stage_star_schema(spark: SparkSession, records: DataFrame, root: str) -> None:
+def stage_star_schema(spark: SparkSession, records: DataFrame, root: str, schema_name: str | None = None) -> None:
     """Replace the staged CSV files at ``root`` with the star schema of the records."""
     filled = fill_records(records)
     dims = stage_dimensions(spark, filled, new_work_dir(spark, "star"))
     replace_staged_files(spark, {"dim_location": dims.location, "dim_sale": dims.sale, "dim_features": dims.features,
-                                 "fact_property": build_fact(filled, dims).drop("src_ord")}, root)
+                                 "fact_property": build_fact(filled, dims).drop("src_ord")}, root, schema_name)
 
 
 def read_staged_properties(spark: SparkSession, root: str) -> DataFrame:

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.json import unwrap_json
-from starloom.operators.columns import fill_defaults
+from starloom.functions.json import text_digest, unwrap_json
+from starloom.operators.columns import fill_defaults, select_columns
 from starloom.operators.keys import attach_dimension_key, build_dimension
 from starloom.plans.property_model import (
     FACT_MEASURES, FACT_TEXT, FILL_DEFAULTS, LOCATION_KEY, SALE_KEY,
@@ -36,12 +36,12 @@ def with_clean_features(records: DataFrame, max_parses: int = FEATURES_MAX_PARSE
 
 def build_dim_location(filled: DataFrame) -> DataFrame:
     """location_id, city, state, zipCode, county; numbered in order of first appearance."""
-    return build_dimension(filled.select("src_ord", *LOCATION_KEY), LOCATION_KEY, "location_id")
+    return build_dimension(select_columns(filled, ["src_ord", *LOCATION_KEY]), LOCATION_KEY, "location_id")
 
 
 def build_dim_sale(filled: DataFrame) -> DataFrame:
     """sales_id, lastSaleDate (text), lastSalePrice; numbered in order of first appearance."""
-    return build_dimension(filled.select("src_ord", *SALE_KEY), SALE_KEY, "sales_id")
+    return build_dimension(select_columns(filled, ["src_ord", *SALE_KEY]), SALE_KEY, "sales_id")
 
 
 def build_dim_features(records: DataFrame, max_parses: int = FEATURES_MAX_PARSES) -> DataFrame:
@@ -71,12 +71,15 @@ def build_fact(filled: DataFrame, dims: Dimensions, carry: list[str] | None = No
     further record columns at the end (the staging export carries ``hoa``).
     """
     carry = carry or []
-    base = with_clean_features(
+    # The features text can be long. Only its digest takes part in the joins.
+    cleaned = with_clean_features(
         filled.select("src_ord", "id", *LOCATION_KEY, *SALE_KEY, *FACT_MEASURES, *FACT_TEXT,
                       "ownerOccupied", "features", *carry))
+    base = cleaned.withColumn("features_digest", text_digest("features_clean")).drop("features", "features_clean")
+    features = dims.features.select("features_id", text_digest("features").alias("features_digest"))
     keyed = attach_dimension_key(base, dims.location, LOCATION_KEY, "location_id")
     keyed = attach_dimension_key(keyed, dims.sale, SALE_KEY, "sales_id")
-    keyed = attach_dimension_key(keyed, dims.features, {"features_clean": "features"}, "features_id")
+    keyed = attach_dimension_key(keyed, features, ["features_digest"], "features_id")
     return keyed.select(
         "src_ord", "id", "location_id", "sales_id", "features_id", *FACT_MEASURES, *FACT_TEXT,
         "lastSaleDate", "lastSalePrice",

@@ -9,11 +9,11 @@ file unsplittable; it is on for staging reads, where values may hold line breaks
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
+
+from starloom.operators.columns import drop_if_exists
 
 _CSV_WRITE = {
     "header": "true",
@@ -24,7 +24,7 @@ _CSV_WRITE = {
 }
 # Unquoted empty fields read as this marker, which Spark then turns into NULL;
 # quoted empty fields stay empty text.
-_CSV_NULL_MARKER = "\u0000"
+_CSV_NULL_MARKER = "\u0000an empty field\u0000"
 
 
 def _csv_read_options(multi_line: bool) -> dict:
@@ -104,17 +104,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**_CSV_WRITE).csv(path)
 
 
-def replace_csv(df: DataFrame, path: str) -> str:
-    """Write a new version of a CSV dataset; returns where the current version is.
-
-    The first version goes to ``path``; a later one goes to a new sibling path, so the
-    previous version is never deleted and readers switch to the returned path.
-    """
-    target = path if not path_exists(df.sparkSession, path) else f"{path}-v{uuid.uuid4().hex[:12]}"
-    write_csv(df, target)
-    return target
-
-
 def write_csv_if_absent(df: DataFrame, path: str) -> bool:
     """Write a CSV dataset only if ``path`` holds no finished one; True when written.
 
@@ -142,18 +131,42 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None,
                    na_values: tuple[str, ...] = (), multi_line: bool = True) -> DataFrame:
     """Typed CSV read. Text is read as text and then cast, so a value that does not
-    fit its type becomes NULL instead of failing the read; ``na_values`` lists extra
-    text that counts as missing (off by default)."""
+    fit its type becomes NULL instead of failing the read; ``read_csv_refusals`` lists these
+    values. ``3.0`` is a whole number. ``na_values`` lists extra text that counts as missing
+    (off by default)."""
     if schema is None:
         return spark.read.options(**_csv_read_options(multi_line)).option("inferSchema", "true").csv(path)
     text = read_csv_text(spark, path, [f.name for f in schema.fields], multi_line)
-    out = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if na_values:
-            c = F.when(~c.isin(list(na_values)), c)
-        out.append(c.try_cast(f.dataType).alias(f.name) if f.dataType != StringType() else c.alias(f.name))
-    return text.select(*out)
+    return text.select(*[_typed(_present(f.name, na_values), f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_csv_refusals(spark: SparkSession, path: str, schema: StructType, na_values: tuple[str, ...] = (),
+                      multi_line: bool = True) -> DataFrame:
+    """The values that ``read_csv_table`` turns into NULL because they do not fit their type.
+
+    One row per value: source_file, source_row (the whole row as JSON text), column_name,
+    value and data_type. Missing values are not listed.
+    """
+    text = read_csv_text(spark, path, [f.name for f in schema.fields], multi_line)
+    refused = F.array(*[F.when(_typed(_present(f.name, na_values), f.dataType).isNull() & _present(f.name, na_values).isNotNull(),
+                               F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("value"),
+                                        F.lit(f.dataType.simpleString()).alias("data_type"))) for f in schema.fields])
+    return (text.select(F.col("_metadata.file_path").alias("source_file"),
+                        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("source_row"), refused.alias("refused"))
+            .select("source_file", "source_row", F.inline(F.array_compact("refused"))))
+
+
+def _present(name: str, na_values: tuple[str, ...]) -> Column:
+    return F.when(~F.col(name).isin(list(na_values)), F.col(name)) if na_values else F.col(name)
+
+
+def _typed(text: Column, kind: DataType) -> Column:
+    """Text as a value of the type, or NULL. Whole numbers may be written with a fraction of zeros."""
+    if isinstance(kind, StringType):
+        return text
+    if isinstance(kind, IntegralType):
+        text = F.regexp_replace(text, r"^(\s*[+-]?[0-9]+)\.0*(\s*)$", "$1$2")
+    return text.try_cast(kind)
 
 
 def read_or_fallback(spark: SparkSession, path: str, fallback: DataFrame,
@@ -165,14 +178,20 @@ def read_or_fallback(spark: SparkSession, path: str, fallback: DataFrame,
 
 
 def drop_stored_columns(spark: SparkSession, path: str, columns: list[str], new_path: str,
-                        schema_columns: list[str] | None = None) -> DataFrame:
+                        fallback: DataFrame | None = None) -> DataFrame:
     """Drop columns from a stored CSV dataset, writing the result to ``new_path``.
 
     The dataset being read is never overwritten (an overwrite of the input path
     would delete it before it is read); the caller switches to the new dataset once
-    the write has succeeded.
+    the write has succeeded. Values are copied as text, unchanged. ``fallback`` is taken
+    where nothing is stored at ``path``.
     """
-    stored = read_csv_text(spark, path, schema_columns)
-    kept = stored.drop(*[c for c in columns if c in stored.columns])
-    written = replace_csv(kept, new_path)
-    return read_csv_text(spark, written, kept.columns)
+    stored = read_csv_text(spark, path) if fallback is None or is_finished(spark, path) else fallback
+    kept = drop_if_exists(stored, columns)
+    write_csv(kept, new_path)
+    return read_csv_text(spark, new_path, kept.columns)
+
+
+def register_csv(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Register a CSV dataset as an external table of the catalog, in the dialect of this module."""
+    spark.catalog.createTable(name, path=path, source="csv", schema=schema, **_csv_read_options(True))

@@ -40,8 +40,6 @@ class Warehouse:
         self.spark = spark
         self.schema_name = _check_name(schema_name)
         self.location = location.rstrip("/")
-        # table -> (bucket column, number of buckets) for tables created bucketed
-        self.bucketing: dict[str, tuple[str, int]] = {}
 
     def qualified(self, table: str) -> str:
         """The quoted, schema-qualified name of a table."""
@@ -71,10 +69,6 @@ class Warehouse:
             path = f"{self.location}/{name}/v-{uuid.uuid4().hex[:12]}"
             column = (bucket_by or {}).get(name)
             clustered = f" CLUSTERED BY (`{column}`) INTO {n} BUCKETS" if column else ""
-            if column:
-                self.bucketing[name] = (column, n)
-            else:
-                self.bucketing.pop(name, None)
             self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({ddl(schema)}) USING parquet"
                            f"{clustered} LOCATION '{path}'")
 
@@ -90,6 +84,13 @@ class Warehouse:
         """The columns of a warehouse table."""
         return self.table(name).schema
 
+    def bucketing(self, name: str) -> tuple[str | None, int]:
+        """The column by which the catalog says a table is bucketed, and its number of buckets."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        found = {row.col_name: row.data_type for row in described}
+        columns = re.findall(r"`([^`]+)`", found.get("Bucket Columns", ""))
+        return (columns[0], int(found["Num Buckets"])) if columns else (None, 0)
+
     def insert(self, name: str, rows: DataFrame) -> None:
         """Append rows, bound to the table's columns by name and cast.
 
@@ -102,8 +103,8 @@ class Warehouse:
         """
         target = self.schema_of(name)
         aligned = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-        if name in self.bucketing:
-            column, n = self.bucketing[name]
+        column, n = self.bucketing(name)
+        if column:
             shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
             aligned = aligned.repartition(column) if n == shuffle else aligned.repartition(n, column)
         aligned.write.insertInto(self.qualified(name))

@@ -118,7 +118,8 @@ class StreamingStarLoad:
             keyed = valid.drop("location_id", "sales_id", "features_id")
             for dim in self.dims:
                 natural = {f"_nk_{c}": c for c in dim.natural}
-                values = valid.groupBy(*natural).agg(F.min("_pos").alias("_first")).select(
+                # A record whose values are refused still brings its dimension rows, as in a batch load.
+                values = converted.groupBy(*natural).agg(F.min("_pos").alias("_first")).select(
                     *[F.col(k).alias(v) for k, v in natural.items()], "_first")
                 self._assign_keys(dim, values)
                 keyed = attach_dimension_key(keyed, self.key_tables[dim.name].read(), natural, dim.key)
