@@ -1,4 +1,4 @@
-"""Append newly landed records to a loaded warehouse.
+"""Append newly landed records to a loaded warehouse, or bring it up to date with them.
 
 Dimension rows are reused by natural key; each new natural key gets one new row
 whose key is above the dimension's current maximum, numbered in order of first
@@ -45,7 +45,11 @@ FEATURES = DimensionSpec("dim_features", "features_id", {"_features": "features"
                          stored={"features": lambda: unwrap_json(F.col("features"))})
 
 
-def _record_rows(records: DataFrame) -> DataFrame:
+#: Columns of a record's natural keys beside those of the fact row.
+NATURAL_KEYS = ["_loc_city", "_loc_state", "_loc_zip", "_loc_county", "_sale_price", "_features"]
+
+
+def _record_rows(records: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """Records shaped as fact source rows plus their natural keys as loaded."""
     filled = fill_records(records)
     empty_null = [nullify_sentinels(F.col(c), ("",)) for c in ("city", "state", "zipCode", "county")]
@@ -57,7 +61,7 @@ def _record_rows(records: DataFrame) -> DataFrame:
         empty_null[0].alias("_loc_city"), empty_null[1].alias("_loc_state"),
         empty_null[2].alias("_loc_zip"), empty_null[3].alias("_loc_county"),
         F.col("lastSalePrice").try_cast(DEC).alias("_sale_price"),
-        unwrap_json(F.col("features")).alias("_features"))
+        unwrap_json(F.col("features")).alias("_features"), *keep)
 
 
 def _resolve_dimension(spark: SparkSession, wh: Warehouse, candidates: DataFrame,
@@ -88,19 +92,42 @@ def _resolve_dimension(spark: SparkSession, wh: Warehouse, candidates: DataFrame
 def append_records(spark: SparkSession, wh: Warehouse, records: DataFrame) -> DataFrame:
     """Append records whose id the warehouse lacks; returns the appended fact rows."""
     shaped = _record_rows(records)
-    keep = ["_loc_city", "_loc_state", "_loc_zip", "_loc_county", "_sale_price", "_features"]
-    converted = convert_fact_rows(shaped, shaped.columns[1:17], "src_ord", keep)
-    wh.append_new("quarantine", quarantine_rows(converted, "property_records"),
-                  QUARANTINE_KEY)
-    firsts = first_row_per_key(valid_rows(converted), "id", "_pos")
+    firsts = first_row_per_key(_valid_records(wh, shaped, NATURAL_KEYS), "id", "_pos")
     stored_ids = wh.table("fact_property").select(F.col("id").alias("_stored"))
     candidates = firsts.join(stored_ids, F.col("id") == F.col("_stored"), "left_anti")
+    appended = _keyed_facts(spark, wh, candidates)
+    wh.insert("fact_property", appended)
+    return appended
+
+
+def refresh_records(spark: SparkSession, wh: Warehouse, records: DataFrame) -> None:
+    """Let the last fetched valid record of each id replace the id's stored fact row, or add one.
+
+    Of records fetched at the same time the one landed last counts. Other stored rows stay,
+    and dimension rows are only added. Running again changes nothing.
+    """
+    shaped = _record_rows(records, ["fetched_at"])
+    valid = _valid_records(wh, shaped, [*NATURAL_KEYS, "fetched_at"])
+    last = valid.groupBy("id").agg(F.max(F.struct("fetched_at", "_pos")).alias("_last"))
+    current = valid.join(last.select(F.col("_last._pos").alias("_pos")), "_pos", "left_semi")
+    fresh = _keyed_facts(spark, wh, current.drop("fetched_at"))
+    others = wh.table("fact_property").join(fresh.select("id"), "id", "left_anti")
+    wh.replace_rows("fact_property", others.unionByName(fresh))
+
+
+def _valid_records(wh: Warehouse, shaped: DataFrame, keep: list[str]) -> DataFrame:
+    """The converted rows that are valid; the others go to the quarantine."""
+    converted = stage(wh.spark, convert_fact_rows(shaped, shaped.columns[1:17], "src_ord", keep), wh.location, "records_converted")
+    wh.append_new("quarantine", quarantine_rows(converted, "property_records"), QUARANTINE_KEY)
+    return valid_rows(converted)
+
+
+def _keyed_facts(spark: SparkSession, wh: Warehouse, candidates: DataFrame) -> DataFrame:
+    """Fact rows of the candidates; dimension rows that they need and the warehouse lacks are added first."""
     candidates = candidates.withColumn("_sale_date", F.col("lastSaleDate"))
     candidates = stage(spark, candidates, wh.location, "append_candidates")
     keyed = candidates.drop("location_id", "sales_id", "features_id")
     for spec in (LOCATION, SALE, FEATURES):
         mapping = _resolve_dimension(spark, wh, candidates, spec)
         keyed = attach_dimension_key(keyed, mapping, list(spec.columns), spec.key)
-    appended = stage(spark, keyed.select(*FACT_COLUMNS), wh.location, "appended_facts")
-    wh.insert("fact_property", appended)
-    return appended
+    return stage(spark, keyed.select(*FACT_COLUMNS), wh.location, "keyed_facts")

@@ -192,11 +192,13 @@ def location_key_attach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def property_wide_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One denormalised row per loaded property with its location, sale and features."""
-    fact = read_named(spark, tables_dir, "warehouse_properties")
-    loc = read_named(spark, tables_dir, "warehouse_locations")
-    sale = read_named(spark, tables_dir, "warehouse_sales").select(
-        "sales_id", F.col("lastSaleDate").alias("sale_date"), F.col("lastSalePrice").alias("sale_price"))
-    feat = read_named(spark, tables_dir, "warehouse_features")
+    return wide_view(*[read_named(spark, tables_dir, f"warehouse_{name}")
+                       for name in ("properties", "locations", "sales", "features")])
+
+
+def wide_view(fact: DataFrame, loc: DataFrame, sale: DataFrame, feat: DataFrame) -> DataFrame:
+    """Fact rows with the columns of the dimension rows that they reference, NULL where there is none."""
+    sale = sale.select("sales_id", F.col("lastSaleDate").alias("sale_date"), F.col("lastSalePrice").alias("sale_price"))
     wide = (fact.select("id", "location_id", "sales_id", "features_id", "bedrooms", "bathrooms",
                         "square_footage", "lot_size", "year_built", "ownerOccupied")
             .join(loc, "location_id", "left").join(sale, "sales_id", "left")

@@ -112,14 +112,18 @@ class Warehouse:
     def replace_rows(self, name: str, rows: DataFrame) -> None:
         """Give a table new contents, which may be made from its present ones.
 
-        They are written to a new location, to which the table then moves; readers that have
-        started keep the old files. Bucketed tables cannot be moved so.
+        They are written to a new location, bucketed as before, to which the table then moves.
+        Readers see the old rows until then, and those that have started keep the old files.
         """
-        path = f"{self.location}/{name}/v-{uuid.uuid4().hex[:12]}"
-        target = self.schema_of(name)
-        rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]).write.parquet(path)
+        version = uuid.uuid4().hex[:12]
+        path, new = f"{self.location}/{name}/v-{version}", f"{name}_{version}"
+        column, n = self.bucketing(name)
+        clustered = f" CLUSTERED BY (`{column}`) INTO {n} BUCKETS" if column else ""
+        self.spark.sql(f"CREATE TABLE {self.qualified(new)} ({ddl(self.schema_of(name))}) USING parquet{clustered} LOCATION '{path}'")
+        self.insert(new, rows)
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.qualified(name))
+        self.spark.sql(f"DROP TABLE {self.qualified(new)}")  # an external table: its files stay
 
     def append_new(self, name: str, rows: DataFrame, key: str | list[str],
                    order_col: str | None = None) -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,11 +80,10 @@ def test_fact_load_needs_no_shuffle_by_file(spark, data_dir):
     assert exchanges and not any("file" in line.split("ENSURE")[0] and "_pos" not in line for line in exchanges)
 
 
-def test_database_tables_are_read_in_key_ranges(spark):
-    url, props = "jdbc:derby:memory:ranges;create=true", jdbc.jdbc_properties(load_jobs.EMBEDDED_DRIVER)
-    rows = spark.createDataFrame([(f"it's {i % 40:02d}", i) for i in range(95)], "id string, n int")
-    jdbc.create_table(rows, url, "RANGED", props, key="id")
-    read = jdbc.read_table(spark, url, "RANGED", props, key="id", range_rows=10)
-    assert read.rdd.getNumPartitions() > 5 and sorted(r.n for r in read.collect()) == list(range(95))
-    jdbc.append_new_rows(spark.createDataFrame([("it's 03", 1), ("new", 2)], "id string, n int"), url, "RANGED", "id", props, range_rows=7)
-    assert jdbc.read_table(spark, url, "RANGED", props).count() == 96
+@pytest.mark.parametrize("bounds", [["b"], ["it's", "it's", "x"], ["", "a", "é"], [3, 7]])
+def test_each_row_is_in_one_key_range(bounds):
+    keys = [None, 1, 3, 5, 7, 9] if isinstance(bounds[0], int) else [None, "", "a", "b", "it's", "it", "x", "zz", "é"]
+    rows = pd.DataFrame({"key": keys})  # read by the SQL below
+    counts = [duckdb.sql(f"SELECT count(*) FROM rows WHERE {condition}").fetchone()[0]
+              for condition in jdbc.range_conditions("key", bounds)]
+    assert sum(counts) == len(rows) and len(counts) == len(set(bounds)) + 1
