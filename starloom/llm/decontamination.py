@@ -6,6 +6,10 @@ its q-grams occur unchanged, on diagonals (place in the text minus place in the
 most e apart. So the shared q-grams are counted in overlapping bands of diagonals, bands
 with too few are left, and the rest are verified by an alignment within the band.
 
+One edit in ten characters is allowed, but never so many that no q-gram is sure to be
+shared. So an item of up to 22 characters must occur unchanged, one of up to 30 with one edit
+at most, and only from about 70 characters on does the full share hold.
+
 Items are searched in blocks of bounded size, each sent to all tasks; documents are never
 shuffled.
 """

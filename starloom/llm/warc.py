@@ -208,14 +208,12 @@ class WarcReader(DataSourceReader):
 
 
 def read_records(source, wanted=lambda record: True, with_payload: bool = True) -> Iterator[dict]:
-    """The records of one open archive, plain or compressed record by record."""
+    """The records of one open archive: plain, compressed record by record, or in longer gzip streams."""
     at, end = 0, source.size()
-    while at < end:
-        head = source.read_at(min(24, end - at), at)
-        if head[:2] == b"\x1f\x8b":
-            stream = _Member(source, at, end, head)
-        else:
-            stream = _Plain(source, at)
+    while at is None or at < end:
+        if at is not None:  # otherwise the record before did not end its stream
+            head = source.read_at(min(24, end - at), at)
+            stream = _Member(source, at, end, head) if head[:2] == b"\x1f\x8b" else _Plain(source, at)
         lines = stream.until_blank_line()
         if not lines.strip():
             break
@@ -268,12 +266,12 @@ class _Plain:
 
 
 class _Member:
-    """A record in a gzip member of its own, decoded as far as asked for."""
+    """A gzip member of one or more records, decoded as far as asked for."""
 
     def __init__(self, source, at: int, end: int, head: bytes):
         self.source, self.end, self.at = source, end, at
         self.next = at + struct.unpack("<I", head[16:20])[0] if len(head) == 24 and head[3] & 4 and head[12:14] == b"sl" else None
-        self.unpack, self.ready = zlib.decompressobj(31), b""
+        self.unpack, self.ready, self.taken = zlib.decompressobj(31), b"", 0
 
     def _more(self, n: int) -> bool:
         """Decode up to n more bytes."""
@@ -296,6 +294,7 @@ class _Member:
             self.ready = b""
         data = b"".join(parts)
         self.ready = data[n:]
+        self.taken += len(data[:n])
         return data[:n]
 
     def until_blank_line(self) -> bytes:
@@ -303,10 +302,13 @@ class _Member:
             pass
         return self.take(cut + 4 if cut >= 0 else len(self.ready))
 
-    def after(self, length: int) -> int:
+    def after(self, length: int) -> int | None:
+        """Where the next member starts; None if this one holds another record, which is then read next."""
         if self.next is not None:
             return self.next
-        while True:  # a member of unknown length is decoded to its end and thrown away
-            self.ready = b""
-            if not self._more(1 << 16):
-                return self.at - len(self.unpack.unused_data)
+        while self.taken < length and self.take(min(length - self.taken, 1 << 16)):
+            pass
+        self.taken = 0
+        while not self.ready and self._more(1 << 16):
+            pass
+        return None if self.ready else self.at - len(self.unpack.unused_data)
