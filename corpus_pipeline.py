@@ -8,6 +8,7 @@ and is written as Parquet before the next one reads it. ``sf_dir`` holds the tab
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.llm import decontamination, mixture, near_dedup, sharding, toxicity
 from starloom.llm.jobs import TOXICITY_TRAINING
@@ -36,9 +37,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in random order in equal shards, with their shard and slot."""
+    """Documents in random order in equal shards, with their shard and slot.
+
+    If the documents have columns of these names, the new ones are ``shuffled_shard`` and ``shuffled_slot``.
+    """
     written = sharding.read_shards(spark, sharding.write_shards(spark, docs), docs)
-    return written.select(*[f"row.`{c}`" for c in docs.columns if c not in ("shard", "slot")], "shard", "slot")
+    taken = [c.lower() for c in docs.columns]
+    names = {c: f"shuffled_{c}" if c in taken else c for c in ("shard", "slot")}
+    return written.select(*[f"row.`{c}`" for c in docs.columns], *[F.col(c).alias(name) for c, name in names.items()])
 
 
 STAGES = [

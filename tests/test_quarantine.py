@@ -84,6 +84,6 @@ def test_fact_load_needs_no_shuffle_by_file(spark, data_dir):
 def test_each_row_is_in_one_key_range(bounds):
     keys = [None, 1, 3, 5, 7, 9] if isinstance(bounds[0], int) else [None, "", "a", "b", "it's", "it", "x", "zz", "é"]
     rows = pd.DataFrame({"key": keys})  # read by the SQL below
-    counts = [duckdb.sql(f"SELECT count(*) FROM rows WHERE {condition}").fetchone()[0]
+    counts = [duckdb.sql(f"SELECT count(*) FROM rows WHERE {condition}").fetchall()[0][0]
               for condition in jdbc.range_conditions("key", bounds)]
     assert sum(counts) == len(rows) and len(counts) == len(set(bounds)) + 1
