@@ -30,8 +30,6 @@ _END_JSON = '"\\u0000end"'
 
 # A string, a number, or what stands between them in compact JSON text.
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-0-9"]++'
-# A string (group 1), or the ".0" that ends a whole number.
-_STRING_OR_POINT_ZERO = r'("(?:[^"\\]++|\\.)*+")|\.0(?![0-9])'
 # How a double is written: always with a fraction, and with an exponent when far from 1.
 _DOUBLE = r"^(-?)([0-9]+)\.([0-9]+?)0*(?:E(-?[0-9]+))?$"
 
@@ -86,8 +84,7 @@ def canonical_json(v: Column | str) -> Column:
 
     # Doubles always have a point, so most texts need no search by pattern.
     return let(F.to_json(_col(v)), lambda text: F.when(~text.contains("."), text)
-               .when(text.rlike("[0-9]E-?[0-9]") | text.contains("-0.0"), tokens(text))
-               .when(text.contains(".0"), F.regexp_replace(text, _STRING_OR_POINT_ZERO, "$1")).otherwise(text))
+               .when(text.rlike(r"[0-9]E-?[0-9]|\.0(?![0-9])"), tokens(text)).otherwise(text))
 
 
 def _plain_number(token: Column) -> Column:
