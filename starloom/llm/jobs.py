@@ -22,7 +22,7 @@ def _held_out(parts: int, part: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
 
 
-def TOXICITY_TRAINING() -> Column:  # noqa: N802
+def TOXICITY_TRAINING() -> Column:
     return ~_held_out(4, 2)
 
 
@@ -91,7 +91,7 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     """
     tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     files = token_store.write_token_store(spark, _table(spark, tables_dir, "documents"), tokenizer)
-    checksum = lambda ids: {"ids_crc32": zlib.crc32(ids.astype("<u4"))}
+    checksum = lambda ids: {"ids_crc32": zlib.crc32(ids.astype("<u4"))}
     return token_store.read_documents(files, checksum, "ids_crc32 long").withColumnRenamed("id", "doc_id")
 
 

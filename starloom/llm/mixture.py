@@ -125,7 +125,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", te
     all of them. The same rows and seed always give the same copies.
     """
     work = new_work_dir(spark, "mixture")
-    read = lambda name: spark.read.parquet(f"{work}/{name}")
+    read = lambda name: spark.read.parquet(f"{work}/{name}")
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                         F.xxhash64(text_col).alias("text_key"), word_count(F.col(text_col)).alias("size"))
     (sized.groupBy("id", "source", "text_key", "size").agg(F.count(F.lit(1)).alias("rows"))

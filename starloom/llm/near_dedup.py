@@ -222,7 +222,7 @@ def _rest_links(spark: SparkSession, bands: DataFrame, groups: DataFrame, rows:
     members = (members.join(guests_n, "circle").join(texts.select(F.col("text_key").alias("node"), "samples"), "node")
                .join(_texts_of(rows, texts, wanted).withColumnRenamed("text_key", "node"), "node"))
     host_parts, guest_parts = F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("guests") / BLOCK_TEXTS)
-    own_part = lambda parts: F.pmod(F.xxhash64("node"), parts)
+    own_part = lambda parts: F.pmod(F.xxhash64("node"), parts)
     columns = ["circle", "node", "owner", "samples", "text"]
     hosts = members.select(*columns, F.lit(False).alias("guest"), own_part(host_parts).alias("i"),
                            F.explode(F.sequence(F.lit(0), guest_parts - 1)).alias("j"))
@@ -270,7 +270,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_col: str = "
     ids are all NULL has a NULL ``class_id``. Texts are told apart by 64-bit hashes.
     """
     work = new_work_dir(spark, "near-dedup")
-    read = lambda name: spark.read.parquet(f"{work}/{name}")
+    read = lambda name: spark.read.parquet(f"{work}/{name}")
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_key"),
                        F.coalesce(text_col, F.lit("")).alias("text"))
     weights = spark.sparkContext.broadcast(shingle_weights(rows.select("text")))

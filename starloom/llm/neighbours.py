@@ -131,7 +131,7 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
     work = new_work_dir(spark, "neighbours")
 
     def valid(rows: DataFrame) -> DataFrame:
-        bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+        bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
         return (rows.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
                 .filter(F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0) & ~F.exists("vector", bad)))
 
@@ -163,8 +163,8 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
     placed, asked = spark.read.parquet(f"{work}/base"), spark.read.parquet(f"{work}/asked")
     blocks = (placed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).alias("v"))
               .join(asked.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("q")), "part"))
-    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     here = placed.join(blocks, "part").select("part", own("v").alias("i"), every("q").alias("j"), F.lit(False).alias("asks"), "id", "vector")
     there = asked.join(blocks, "part").select("part", every("v").alias("i"), own("q").alias("j"), F.lit(True).alias("asks"), "id", "vector")
 

@@ -27,7 +27,7 @@ def archive_pages(spark: SparkSession, pages: DataFrame, path: str, id_col: str
               .groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
               .select("digest", "first"))
     revisit = F.col("first").isNotNull() & F.col("id").isNotNull() & (F.col("id") != F.col("first"))
-    urn = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
+    urn = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
     (rows.join(shared, "digest", "left")
      .select(urn("id").alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"), "target_uri",
              F.when(revisit, urn("first")).alias("refers_to"), F.concat(F.lit("sha256:"), "digest").alias("payload_digest"),
@@ -41,7 +41,7 @@ def read_page_records(spark: SparkSession, path: str, id_type: str = "long") ->
     The digest of a response is computed from the payload that was read.
     """
     register_warc(spark)
-    page = lambda c: F.regexp_replace(c, "^urn:page:", "").try_cast(id_type)
+    page = lambda c: F.regexp_replace(c, "^urn:page:", "").try_cast(id_type)
     return spark.read.format("warc").load(path).select(
         page("record_id").alias("page_id"), "payload_bytes",
         F.when(F.col("record_type") == "response", F.sha2("payload", 256))

@@ -104,7 +104,7 @@ def encode_turns(spark: SparkSession, turns: DataFrame, conversations: DataFrame
     turns (conv_id, turn, role, text) are numbered by a dictionary of all different (role, text);
     the size is that of the text in UTF-8 bytes. Texts are told apart by SHA-256.
     """
-    text = lambda c: F.coalesce(F.col(c), F.lit(""))
+    text = lambda c: F.coalesce(F.col(c), F.lit(""))
     digest = F.unhex(F.sha2(F.concat(F.sha2(text("role"), 256), text("text")).cast("binary"), 256))
     hashed = turns.select("conv_id", "turn", digest.alias("digest"), F.octet_length(text("text")).alias("size"))
     (hashed.groupBy("digest").agg(F.max("size").alias("size"))

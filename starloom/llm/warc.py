@@ -155,7 +155,7 @@ class WarcReader(DataSourceReader):
         self.partition_bytes = int(options.get("partition_bytes", PARTITION_BYTES))
         self.tests: list[tuple[str, str, object]] = []
 
-    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:  # noqa: N802
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         for f in filters:
             column = f.attribute[0] if len(getattr(f, "attribute", ())) == 1 else None
             kind = {EqualTo: "in", In: "in", StringStartsWith: "starts"}.get(type(f))

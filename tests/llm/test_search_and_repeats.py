@@ -40,7 +40,7 @@ def test_repeated_passages_are_removed_from_all_but_the_first(spark, monkeypatch
     """Invented texts: shared, overlapping and touching passages, copies, one long run of a letter and odd rows."""
     monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 4000)
     rng = random.Random(5)
-    word = lambda n: "".join(rng.choices("abcdeé \n", k=n))
+    word = lambda n: "".join(rng.choices("abcdeé \n", k=n))
     passages = [word(n) for n in (49, 50, 51, 120, 400)] + ["x" * 300, "ab" * 90]
     rows = [(i, "".join(rng.choice([word(rng.randint(0, 60)), rng.choice(passages)]) for _ in range(6))) for i in range(80)]
     rows += [(100, rows[3][1]), (101, rows[3][1]), (3, rows[3][1]), (3, "other" + passages[4]), (None, passages[4] + "!"), (102, None),
@@ -112,7 +112,7 @@ def test_trie_of_small_conversations(spark):
              (4, 0, "u", "é"), (None, 1, "u", "lost")]
     turns = spark.createDataFrame([(*t, 0) for t in turns], "conv_id long, turn int, role string, text string, n_convs int")
     ids = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 9, None)], "conv_id long")
-    digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
+    digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
     found = sorted(map(tuple, prefix_trie.prefix_trie(spark, turns, ids, range_turns=1).collect()))
     assert found == [(1, 0, None, 5, 2, 2, 12, digest("9")), (1, 1, 1, 3, 1, 1, 12, digest("3")), (1, 2, 1, 2, 0, 1, 2, digest("1,2")),
                      (4, 1, 1, 1, 1, 1, 0, digest("")), (4, 2, 4, 1, 0, 1, 0, digest("4"))]
