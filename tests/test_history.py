@@ -46,7 +46,7 @@ def _day(text):
 
 def _versions(records):
     content = [c for c in RECORD_FIELD_NAMES if c != "id"]
-    plain = lambda r: tuple("NaN" if isinstance(r[c], float) and math.isnan(r[c]) else r[c] for c in content)
+    plain = lambda r: tuple("NaN" if isinstance(r[c], float) and math.isnan(r[c]) else r[c] for c in content)
     histories: dict[str, list] = {}
     for r in sorted(records, key=lambda r: (r["fetched_at"], r["src_ord"])):
         own = histories.setdefault(r["id"], [])
@@ -99,6 +99,6 @@ def test_taxes(spark, folder, records):
                 own = assessed.get(year)
                 expected.append((r["src_ord"], r["id"], int(year), _number(own, "value"), _number(own, "land"),
                                  _number(own, "improvements"), _number(taxes.get(year), "total")))
-    key = lambda r: (r[0], r[2])
+    key = lambda r: (r[0], r[2])
     assert sorted(map(tuple, history_jobs.property_tax_history(spark, folder).collect()), key=key) == sorted(expected, key=key)
     assert expected
