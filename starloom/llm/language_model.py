@@ -7,31 +7,41 @@ vocabulary, so that there each word has exactly one table. Seatings are drawn by
 sampling, and a word's probability is the average of its predictive probabilities over
 several seatings.
 
-The corpus is reduced to its different (context, word) pairs with their counts. What pairs
-share, the customers and tables of each context and of each word, is joined to them, so that
-every context keeps a restaurant of its own, whatever the size of the corpus. Texts then look
-up the probabilities of their pairs.
+The different (context, word) pairs lie in a grid of cells: a pair's row is given by its context
+and its column by its word. So a frequent context or word is spread over all cells of its row or
+column. Each cell is one file of packed arrays. A sweep seats the customers of every cell anew and
+then adds up the tables of each context along its row, and those of each word along its column.
+Nothing else moves between sweeps. Texts are cut into the same cells to be scored.
+
+Texts are read in blocks, and one very long text forms a block of its own.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import cache
+import math
+from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from starloom.llm.shared_files import shared_path
 from starloom.llm.text import LOWER, mix, span_hashes, split_words, text_blocks
 from starloom.session import new_work_dir
 
-#: Tokens that one task holds at a time, on average.
-BUCKET_TOKENS = 2 << 20
+#: Bytes of text whose tokens a cell holds, on average; some four million tokens.
+CELL_BYTES = 24 << 20
+#: Cells that may be scored by several tasks each: those with more than this part of all tokens.
+_MOST_SPLIT = 1 << 16
 DISCOUNT, CONCENTRATION = 0.8, 1.0
 #: Sweeps over all pairs before the first seating that counts; each later sweep gives one.
 FIRST_SWEEPS, SEATINGS = 4, 3
-TABLES = [f"tables_{s}" for s in range(SEATINGS)]
 #: Up to so many customers, a group's number of tables is drawn from a table of its distribution.
 _FEW = 64
 _END = np.uint64(0x1234567)
@@ -46,66 +56,86 @@ def _tokens(column: pa.Array):
         yield block.first, np.insert(hashes, words.bounds[1:], _END), words.bounds + np.arange(len(words.bounds))
 
 
-def _pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The context of each token, and a hash of both; every text begins after an end token."""
-    contexts = np.concatenate([tokens[-1:], tokens[:-1]])
-    return contexts, mix(tokens + mix(contexts))
+def _narrow(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
 
 
-def _pair_counts(rows: DataFrame) -> DataFrame:
-    """(context, word, n, uses) of rows (id, held_out, text): a pair's number in training and in all texts."""
-    def count(batches):
-        for batch in batches:
-            kinds = batch.column(0).to_numpy(zero_copy_only=False)
-            for held_out in (False, True):
-                found = [tokens for _, tokens, _ in _tokens(batch.column(1).filter(pa.array(kinds == held_out)))]
-                if found:
-                    words = np.concatenate(found)
-                    contexts, keys = _pairs(words)
-                    _, at, uses = np.unique(keys, return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x) for x in (contexts[at].view(np.int64), words[at].view(np.int64), uses * (not held_out), uses)],
-                        ["context", "word", "n", "uses"])
-
-    return (rows.select("held_out", "text").mapInArrow(count, "context long, word long, n long, uses long")
-            .groupBy("context", "word").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
-
-
-def _packed_tokens(docs: DataFrame, buckets: int) -> DataFrame:
-    """docs (id, held_out, text) as packed tokens, a row for each batch of texts and bucket of pairs.
-
-    ``pairs`` are the different pairs, ``runs`` their numbers of tokens, and ``places`` the text
-    of each token. Rows of bucket -1 hold the texts' ids and lengths.
+def _wide(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // count}").astype(np.int64) if count else np.zeros(0, np.int64)
+
+
+class Pairs(NamedTuple):
+    """Different pairs in order of their contexts, which are listed once with their numbers of pairs."""
+
+    contexts: np.ndarray
+    followers: np.ndarray
+    words: np.ndarray
+    n: np.ndarray
+
+    @classmethod
+    def count(cls, contexts: np.ndarray, words: np.ndarray, n: np.ndarray | None = None) -> Pairs:
+        """Of pairs in order, in which equal ones may follow each other; each stands for n tokens."""
+        starts = np.flatnonzero(np.append(True, (contexts[1:] != contexts[:-1]) | (words[1:] != words[:-1])))
+        n = np.diff(np.append(starts, len(words))) if n is None else np.add.reduceat(n, starts)
+        contexts, words = contexts[starts], words[starts]
+        firsts = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1]))
+        return cls(contexts[firsts], np.diff(np.append(firsts, len(contexts))), words, n)
+
+    @classmethod
+    def unpack(cls, row: dict) -> Pairs:
+        contexts, words = (np.frombuffer(row[c], np.uint64) for c in ("contexts", "words"))
+        return cls(contexts, _wide(row["followers"], len(contexts)), words, _wide(row["n"], len(words)))
+
+    def pack(self) -> dict:
+        return {"contexts": self.contexts.tobytes(), "followers": _narrow(self.followers), "words": self.words.tobytes(), "n": _narrow(self.n)}
+
+
+_PAIRS = "contexts binary, followers binary, words binary, n binary"
+
+
+def _line(hashes: np.ndarray, side: int) -> np.ndarray:
+    """The row of each context, or the column of each word, in a grid of side x side cells."""
+    return ((hashes >> np.uint64(20)) % np.uint64(side)).astype(np.int64)
+
+
+def _cells(tokens: np.ndarray, side: int):
+    """(cell, contexts, words, places) of each cell that has some of the tokens, with equal pairs together.
+
+    A token's context is the one before it, and the first token's the last, since every text ends
+    with an end token.
     """
-    kind = docs.schema["id"].dataType.simpleString()
+    contexts = np.roll(tokens, 1)
+    half = np.uint64(32)
+    order = np.argsort((contexts >> half << half) | (tokens >> half), kind="stable")
+    cells = (_line(contexts, side) * side + _line(tokens, side))[order]
+    by_cell = np.argsort(cells.astype(np.min_scalar_type(side * side)), kind="stable")
+    order, cells = order[by_cell], cells[by_cell]
+    cuts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    for a, b in zip(cuts, np.append(cuts[1:], len(cells))):
+        yield int(cells[a]), contexts[order[a:b]], tokens[order[a:b]], order[a:b]
 
-    def pack(batches):
-        for batch in batches:
-            for at in range(0, len(batch), _MOST_TEXTS):
-                own = batch.slice(at, _MOST_TEXTS)
-                name, parts, lengths = uuid.uuid4().hex[:16], [], []
-                for first, tokens, bounds in _tokens(own.column(2)):
-                    lengths.append(np.diff(bounds))
-                    parts.append((_pairs(tokens)[1], np.repeat(np.arange(len(bounds) - 1) + first, lengths[-1]).astype(np.uint16)))
-                keys, places = (np.concatenate(x) for x in zip(*parts))
-                bucket = _bucket(keys, buckets)
-                order = np.lexsort((keys, bucket))
-                bucket, keys, places = bucket[order], keys[order], places[order]
-                cuts = np.append(np.unique(bucket, return_index=True)[1], len(bucket))
-                rows = [(-1, name, len(keys), own.column(0).to_pylist(), own.column(1).to_pylist(), None, np.concatenate(lengths).astype(np.uint32).tobytes(), None)]
-                for a, b in zip(cuts[:-1], cuts[1:]):
-                    pairs, runs = np.unique(keys[a:b], return_counts=True)
-                    rows.append((int(bucket[a]), name, int(b - a), None, None, pairs.tobytes(), runs.astype(np.uint32).tobytes(), places[a:b].tobytes()))
-                types = [pa.int32(), pa.string(), pa.int64(), pa.list_(own.schema.field(0).type), pa.list_(pa.bool_()), *[pa.binary()] * 3]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 ["bucket", "batch", "size", "ids", "held_out", "pairs", "runs", "places"])
 
-    return docs.mapInArrow(pack, f"bucket int, batch string, size long, ids array<{kind}>, held_out array<boolean>, "
-                                 "pairs binary, runs binary, places binary")
+def _training_pairs(rows: DataFrame, side: int) -> DataFrame:
+    """(cell, tokens, packed pairs) of rows (id, held_out, text) that are not held out, a row for each cell."""
+    types = pa.schema([("cell", pa.int64()), ("tokens", pa.int64()), *[(c, pa.binary()) for c in Pairs._fields]])
+
+    def count(batches):
+        for batch in batches:
+            found = [tokens for _, tokens, _ in _tokens(batch.column(0))]
+            if found:
+                yield from pa.Table.from_pylist([{"cell": cell, "tokens": len(words)} | Pairs.count(contexts, words).pack()
+                                  for cell, contexts, words, _ in _cells(np.concatenate(found), side)], types).to_batches()
 
+    def merge(key, rows):
+        parts = [Pairs.unpack(row) for row in rows.to_pylist()]
+        contexts = np.concatenate([np.repeat(p.contexts, p.followers) for p in parts])
+        words, n = (np.concatenate([getattr(p, c) for p in parts]) for c in ("words", "n"))
+        order = np.lexsort((words, contexts))
+        return pa.Table.from_pylist([{"cell": key[0].as_py(), "tokens": int(n.sum())} | Pairs.count(contexts[order], words[order], n[order]).pack()], types)
 
-def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
+    schema = f"cell long, tokens long, {_PAIRS}"
+    return rows.filter(~F.col("held_out")).select("text").mapInArrow(count, schema).groupBy("cell").applyInArrow(merge, schema)
 
 
 @cache
@@ -186,45 +216,156 @@ def _seat_many(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Gene
 _REST = np.append(0, np.cumsum(np.log1p(-DISCOUNT / np.arange(1, 4096))))
 
 
-def _sweep(pairs: DataFrame, alone: int, last: str, new: str) -> DataFrame:
-    """Seat the customers of all pairs anew, by the tables that contexts and words had in the ``last`` seating.
+def _each_row(batches):
+    """The rows of batches one by one, since each may hold megabytes."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
 
-    pairs (context, word, n, context_alone, word_alone, a column for each seating) have several
-    customers each. ``context_alone`` and ``word_alone`` count the tables of pairs with only one,
-    which are ``alone`` in all.
-    """
-    every = alone + int(pairs.agg(F.sum(last)).first()[0] or 0)
-    for by in ("context", "word"):
-        pairs = pairs.join(pairs.groupBy(by).agg(F.sum(last).alias(f"{by}_tables")), by)
-    weight = ((CONCENTRATION + DISCOUNT * (F.col("context_alone") + F.col("context_tables")))
-              * (F.col("word_alone") + F.col("word_tables") - DISCOUNT) / F.lit(CONCENTRATION + every))
-    kept = ["context", "word", "n", "context_alone", "word_alone", *[t for t in TABLES if t != new]]
 
-    def seat(batches):
-        for batch in batches:
-            if len(batch):
-                context, word, n = (batch.column(i).to_numpy() for i in range(3))
-                rng = np.random.default_rng([int(abs(context[0])), int(abs(word[0])), every])
-                tables = seat_customers(n, batch.column(len(kept)).to_numpy(), rng)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(tables)], [*kept, new])
+_TABLES_SQL = "axis string, line long, width long, keys binary, customers binary, tables binary, n long, all_tables long"
+_TABLES = pa.schema([("axis", pa.string()), ("line", pa.int64()), ("width", pa.int64()), *[(c, pa.binary()) for c in ("keys", "customers", "tables")],
+                     ("n", pa.int64()), ("all_tables", pa.int64())])
+
+
+def _axes(cell: int, side: int) -> tuple[tuple[str, int], tuple[str, int]]:
+    return ("context", cell // side), ("word", cell % side)
+
+
+def _first_tables(pairs: DataFrame, side: int) -> DataFrame:
+    """The contexts of each row and the words of each column, their customers, and a table for each of their pairs."""
+    def line(axis: str, number: int, keys: np.ndarray, customers: np.ndarray, tables: np.ndarray) -> pa.Table:
+        keys, own = np.unique(keys, return_inverse=True)
+        customers, tables = (np.bincount(own, x, len(keys)).astype(np.int64) for x in (customers, tables))
+        return pa.Table.from_pylist([{"axis": axis, "line": number, "width": len(keys), "keys": keys.tobytes(), "customers": _narrow(customers),
+                                      "tables": _narrow(tables), "n": int(customers.sum()), "all_tables": int(tables.sum())}], _TABLES)
 
-    return pairs.select(*kept, weight.alias("weight")).mapInArrow(seat, ", ".join(f"{c} long" for c in [*kept, new]))
+    def sums(batches):
+        for row in _each_row(batches):
+            own = Pairs.unpack(row)
+            for (axis, number), keys in zip(_axes(row["cell"], side), (np.repeat(own.contexts, own.followers), own.words)):
+                yield from line(axis, number, keys, own.n, np.ones(len(keys))).to_batches()
 
+    def merge(key, rows):
+        parts = [(np.frombuffer(r["keys"], np.uint64), _wide(r["customers"], r["width"]), _wide(r["tables"], r["width"])) for r in rows.to_pylist()]
+        return line(key[0].as_py(), key[1].as_py(), *(np.concatenate(x) for x in zip(*parts)))
 
-def _split_buckets(tokens: DataFrame, chances: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both with a ``part``, so that a bucket with far more tokens than most is scored in several tasks.
+    return pairs.mapInArrow(sums, _TABLES_SQL).groupBy("axis", "line").applyInArrow(merge, _TABLES_SQL)
 
-    A frequent pair puts all its tokens in one bucket. They are dealt by their batch of texts,
-    and each part gets all the chances of the bucket, one for each different pair.
+
+def _read_row(folder: str) -> dict | None:
+    """The one row in a folder of a partitioned table, or None if the table has no such partition."""
+    files, path = shared_path(folder)
+    if files.get_file_info(path).type == fs.FileType.NotFound:
+        return None
+    return pq.read_table(path, filesystem=files, partitioning=None).to_pylist()[0]
+
+
+def _tables(work: str, seating: int, axis: str, line: int) -> np.ndarray:
+    """A seating's tables of the contexts of a row, the words of a column or the pairs of a cell, and 0 for anything else."""
+    row = _read_row(f"{work}/tables-{seating}/axis={axis}/line={line}")
+    return np.append(_wide(row["tables"], row["width"]) if row else np.zeros(0, np.int64), 0)
+
+
+class _Line:
+    """The contexts of a row or the words of a column, with their customers; the place after the last is for unknown ones."""
+
+    def __init__(self, work: str, axis: str, line: int):
+        row = _read_row(f"{work}/tables-0/axis={axis}/line={line}")
+        self.keys = np.frombuffer(row["keys"] if row else b"", np.uint64)
+        self.customers = np.append(_wide(row["customers"], len(self.keys)) if row else np.zeros(0, np.int64), 0)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        return _find(self.keys, keys)
+
+
+def _find(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the known ones in order, or the place after the last."""
+    if not len(known):
+        return np.zeros(len(keys), np.int64)
+    at = np.searchsorted(known, keys)
+    return np.where(known[np.minimum(at, len(known) - 1)] == keys, at, len(known))
+
+
+def _sweep(pairs: DataFrame, work: str, side: int, sweep: int, every: int) -> DataFrame:
+    """Seat the customers of all pairs anew, by the tables that contexts and words had in the sweep before.
+
+    ``every`` is the number of all those tables. The result has the new tables of each cell's pairs,
+    each row's contexts and each column's words. A cell's draws depend only on its pairs and the
+    sweep, so a task that runs again gives the same.
+    """
+    def seat(batches):
+        for row in _each_row(batches):
+            own, axes = Pairs.unpack(row), _axes(row["cell"], side)
+            (contexts, words), (context_tables, word_tables) = ([f(*axis) for axis in axes] for f in (partial(_Line, work), partial(_tables, work, sweep - 1)))
+            context, word = np.repeat(contexts.find(own.contexts), own.followers), words.find(own.words)
+            weight = (CONCENTRATION + DISCOUNT * context_tables[context]) * (word_tables[word] - DISCOUNT) / (CONCENTRATION + every)
+            tables = seat_customers(own.n, weight, np.random.default_rng([row["cell"], sweep]))
+            found = [("pair", row["cell"], tables), *((*axis, np.bincount(at, tables, len(line.keys)))
+                                                      for axis, at, line in zip(axes, (context, word), (contexts, words)))]
+            yield from pa.Table.from_pylist([{"axis": axis, "line": line, "width": len(x), "tables": _narrow(x)} for axis, line, x in found], _TABLES).to_batches()
+
+    def add(key, rows):
+        width = rows["width"][0].as_py()
+        tables = sum(_wide(x.as_py(), width) for x in rows["tables"])
+        return pa.Table.from_pylist([{"axis": key[0].as_py(), "line": key[1].as_py(), "width": width, "tables": _narrow(tables),
+                                      "all_tables": int(tables.sum())}], _TABLES)
+
+    return pairs.mapInArrow(seat, _TABLES_SQL).groupBy("axis", "line").applyInArrow(add, _TABLES_SQL)
+
+
+class _Chances:
+    """What the pairs of one cell add to the scores of their texts."""
+
+    def __init__(self, work: str, side: int, cell: int, total: int, types: int, every: dict[int, int]):
+        self.axes, row = _axes(cell, side), _read_row(f"{work}/pairs/cell={cell}")
+        self.contexts, self.words = (_Line(work, *axis) for axis in self.axes)
+        own = Pairs.unpack(row) if row else Pairs(*[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 2)
+        keys = mix(own.words + mix(np.repeat(own.contexts, own.followers.astype(np.int64)))) if row else own.words
+        order = np.argsort(keys)
+        self.keys, self.n = keys[order], np.append(own.n[order], 0)
+        self.seatings = [(every[s], np.append(_tables(work, s, "pair", cell)[:-1][order], 0), *(_tables(work, s, *axis) for axis in self.axes)) for s in every]
+        self.total, self.types = total, types
+
+    def of(self, pairs: Pairs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each pair's word is known, and its log chances by word frequency and by the model."""
+        pair = _find(self.keys, mix(pairs.words + mix(np.repeat(pairs.contexts, pairs.followers))))
+        context, word = np.repeat(self.contexts.find(pairs.contexts), pairs.followers), self.words.find(pairs.words)
+        count, chance = self.words.customers[word], np.zeros(len(word))
+        for every, tables, of_contexts, of_words in self.seatings:
+            parent = np.where(count > 0, of_words[word] - DISCOUNT, CONCENTRATION + DISCOUNT * self.types) / (CONCENTRATION + every)
+            chance += (self.n[pair] - DISCOUNT * tables[pair] + (CONCENTRATION + DISCOUNT * of_contexts[context]) * parent) / (CONCENTRATION + self.contexts.customers[context])
+        return (count > 0).astype(float), np.log10((count + 1) / (self.total + self.types + 1)), np.log10(chance / len(self.seatings))
+
+
+def _cut_texts(rows: DataFrame, side: int, parts: dict[int, int]) -> DataFrame:
+    """Rows (id, held_out, text) as packed pairs with the texts of their tokens, a row for each batch of texts and cell.
+
+    Rows of cell -1 hold the texts' ids and lengths. ``parts`` are the tasks among which the batches
+    of a cell are dealt, if more than one. Batches are named by their place in the input, so a task
+    that runs again gives them the same names.
     """
-    parts = tokens.groupBy("bucket").agg(F.ceil(F.sum("size") / (2 * BUCKET_TOKENS)).alias("parts"))
-    return (tokens.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("batch"), "parts")).drop("parts"),
-            chances.join(parts, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts"))
+    kind = rows.schema["id"].dataType.simpleString()
 
+    def cut(batches):
+        task, number = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for at in range(0, len(batch), _MOST_TEXTS):
+                own, name, found, places, lengths = batch.slice(at, _MOST_TEXTS), task << 32 | number, [], [], []
+                number += 1
+                for first, tokens, bounds in _tokens(own.column(2)):
+                    found.append(tokens)
+                    lengths.append(np.diff(bounds))
+                    places.append(np.repeat(np.arange(len(bounds) - 1) + first, lengths[-1]).astype(np.uint16))
+                places, lengths = np.concatenate(places), np.concatenate(lengths)
+                out = [{"cell": -1, "part": name, "batch": name, "ids": own.column(0).to_pylist(), "held_out": own.column(1).to_pylist(), "texts": lengths.astype(np.int64).tobytes()}]
+                for cell, contexts, words, order in _cells(np.concatenate(found), side):
+                    out.append({"cell": cell, "part": (task + number) % parts.get(cell, 1), "batch": name, "texts": places[order].tobytes()} | Pairs.count(contexts, words).pack())
+                yield from pa.Table.from_pylist(out, types).to_batches()
 
-def _sums(pairs: DataFrame, by: str, name: str) -> DataFrame:
-    """The customers (as ``name``) and tables of each context or word."""
-    return pairs.groupBy(by).agg(F.sum("n").alias(name), *[F.sum(t).alias(f"{by}_{t}") for t in TABLES])
+    types = pa.schema([("cell", pa.int64()), ("part", pa.int64()), ("batch", pa.int64()), ("ids", pa.list_(to_arrow_type(rows.schema["id"].dataType))),
+                       ("held_out", pa.list_(pa.bool_())), ("texts", pa.binary()), *[(c, pa.binary()) for c in Pairs._fields]])
+    return rows.mapInArrow(cut, f"cell long, part long, batch long, ids array<{kind}>, held_out array<boolean>, texts binary, {_PAIRS}")
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, id_col: str = "doc_id",
@@ -237,80 +378,56 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, id_col:
     ``n_known`` counts the tokens seen in training, ``base_score`` is the base-10 log
     probability of the text by add-one word frequencies, and ``score`` that by the model; over
     all known words and one for anything unknown, the probabilities of both add up to 1.
+    Repeated rows are scored each, and a table without rows gives none.
     """
     work = new_work_dir(spark, "language-model")
-
-    def kept(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
-
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
-    pairs = kept(_pair_counts(rows), "pairs")
-    total, uses = (int(x or 0) for x in pairs.agg(F.sum("n"), F.sum("uses")).first())
-    alone = pairs.filter("n < 2").select("context", "word", "n", *[F.col("n").alias(t) for t in TABLES])
-    several = pairs.filter("n > 1").select("context", "word", "n", *[F.lit(1).cast("long").alias(t) for t in TABLES])
-    for by in ("context", "word"):
-        several = several.join(alone.groupBy(by).agg(F.sum("n").alias(f"{by}_alone")), by, "left").fillna(0, [f"{by}_alone"])
-    several, singles = kept(several, "sweep-0"), int(alone.agg(F.sum("n")).first()[0] or 0)
+    side = max(math.isqrt(int(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CELL_BYTES), 1)
+    _training_pairs(rows, side).write.partitionBy("cell").parquet(f"{work}/pairs")
+    pairs = spark.read.schema(f"{_PAIRS}, tokens long, cell long").parquet(f"{work}/pairs")
+
+    def keep(tables: DataFrame, seating: int) -> tuple[int, int, int]:
+        """Write a seating; the customers, different words and tables of all contexts."""
+        tables.write.partitionBy("axis", "line").parquet(f"{work}/tables-{seating}")
+        written = spark.read.schema(_TABLES_SQL).parquet(f"{work}/tables-{seating}").filter("axis = 'word'")
+        return tuple(int(x or 0) for x in written.agg(F.sum("n"), F.sum("width"), F.sum("all_tables")).first())
+
+    total, types, last = keep(_first_tables(pairs, side), 0)
+    every = {}
     for sweep in range(1, FIRST_SWEEPS + SEATINGS):
-        several = kept(_sweep(several, singles, TABLES[(sweep - 1) % SEATINGS], TABLES[sweep % SEATINGS]), f"sweep-{sweep}")
-    several = several.select("context", "word", "n", *TABLES)
-    seated = alone.unionByName(several)
-    words = kept(_sums(seated, "word", "count"), "words")
-    types, *tables = (int(x or 0) for x in words.agg(F.sum((F.col("count") > 0).cast("long")), *[F.sum(f"word_{t}") for t in TABLES]).first())
-
-    chance = F.lit(0.0)
-    for t, every in zip(TABLES, tables):
-        parent = F.when(F.col("count") > 0, F.col(f"word_{t}") - DISCOUNT).otherwise(CONCENTRATION + DISCOUNT * types) / (CONCENTRATION + every)
-        chance += ((F.col("n") - DISCOUNT * F.col(t) + (CONCENTRATION + DISCOUNT * F.col(f"context_{t}")) * parent)
-                   / (CONCENTRATION + F.col("customers")))
-    chances = seated.join(_sums(seated, "context", "customers"), "context").join(words, "word").select(
-        "context", "word", (F.col("count") > 0).alias("known"), F.log10((F.col("count") + 1) / F.lit(float(total + types + 1))).alias("base"),
-        F.log10(chance / SEATINGS).alias("score"))
-    buckets = max(uses // BUCKET_TOKENS, 1)
-
-    def deal(batches):
-        for batch in batches:
-            context, word = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
-            keys = mix(word + mix(context))
-            yield pa.RecordBatch.from_arrays([pa.array(_bucket(keys, buckets)), pa.array(keys.view(np.int64)), *batch.columns[2:]],
-                                             ["bucket", "pair", "known", "base", "score"])
-
-    chances = chances.mapInArrow(deal, "bucket int, pair long, known boolean, base double, score double")
-    tokens = kept(_packed_tokens(rows, buckets), "tokens")
-
-    def score(tokens: pa.Table, chances: pa.Table) -> pa.Table:
-        """Sums over the tokens of a bucket for each text that has some."""
-        keys = chances["pair"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys, out = keys[order], []
-        values = [chances[c].to_numpy()[order].astype(float) for c in ("known", "base", "score")]
-        for row in tokens.select(["batch", "pairs", "runs", "places"]).to_pylist():
-            at = np.repeat(np.searchsorted(keys, np.frombuffer(row["pairs"], np.uint64)), np.frombuffer(row["runs"], np.uint32))
-            texts, own = np.unique(np.frombuffer(row["places"], np.uint16), return_inverse=True)
-            out.append((row["batch"], texts.tobytes(), np.stack([np.bincount(own, v[at]) for v in values]).tobytes()))
-        return pa.table({name: pa.array([r[i] for r in out], t) for i, (name, t) in
-                         enumerate((("batch", pa.string()), ("texts", pa.binary()), ("sums", pa.binary())))})
-
-    dealt, chances = _split_buckets(tokens.filter("bucket >= 0").select("bucket", "batch", "size", "pairs", "runs", "places"), chances)
-    parts = (dealt.groupBy("bucket", "part").cogroup(chances.groupBy("bucket", "part"))
-             .applyInArrow(score, "batch string, texts binary, sums binary"))
-    heads = tokens.filter("bucket < 0").select("batch", "held_out", "ids", "runs")
-    kind = rows.schema["id"].dataType.simpleString()
-
-    def add(key, heads: pa.Table, parts: pa.Table) -> pa.Table:
-        """Add up what the buckets found for the texts of one batch."""
-        head = heads.to_pylist()[0]
-        lengths = np.frombuffer(head["runs"], np.uint32)
+        last = every[sweep] = keep(_sweep(pairs, work, side, sweep, last), sweep)[2]
+    every = {sweep: every[sweep] for sweep in sorted(every)[-SEATINGS:]}
+
+    # A frequent pair puts all its tokens in one cell. No more than _MOST_SPLIT cells can hold such a share of all tokens.
+    large = pairs.filter(F.col("tokens") > max(2 * total // side ** 2, total // _MOST_SPLIT)).select("cell", "tokens").collect()
+    parts = {r.cell: -(-r.tokens * side ** 2 // total) for r in large}
+    schema = "cell long, batch long, ids array<{0}>, held_out array<boolean>, texts binary, sums binary".format(kind := rows.schema["id"].dataType.simpleString())
+
+    def score(key, rows):
+        """The sums over a cell's tokens for each text that has some; the rows of ids and lengths stay as they are."""
+        heads = rows.select(["cell", "batch", "ids", "held_out", "texts"])
+        if key[0].as_py() < 0:
+            return heads.append_column("sums", pa.nulls(len(rows), pa.binary()))
+        chances, texts, sums = _Chances(work, side, key[0].as_py(), total, types, every), [], []
+        for row in rows.select(["texts", *Pairs._fields]).to_pylist():
+            own, places = Pairs.unpack(row), np.frombuffer(row["texts"], np.uint16)
+            found = np.flatnonzero(np.bincount(places))
+            texts.append(found.astype(np.uint16).tobytes())
+            sums.append(np.stack([np.bincount(places, np.repeat(x, own.n))[found] for x in chances.of(own)]).tobytes())
+        return heads.set_column(4, "texts", pa.array(texts, pa.binary())).append_column("sums", pa.array(sums, pa.binary()))
+
+    def add(key, rows):
+        """Add up what the cells found for the texts of one batch."""
+        order = np.argsort(rows["cell"].to_numpy())
+        head, *found = rows.select(["texts", "sums"]).take(order).to_pylist()
+        lengths = np.frombuffer(head["texts"], np.int64)
         sums = np.zeros((3, len(lengths)))
-        for texts, found in zip(parts["texts"], parts["sums"]):
-            texts = np.frombuffer(texts.as_py(), np.uint16)
-            sums[:, texts] += np.frombuffer(found.as_py()).reshape(3, -1)
-        n = len(lengths)
-        return pa.table({"id": heads["ids"].combine_chunks().flatten(), "held_out": head["held_out"], "n_tokens": lengths.astype(np.int64),
-                         "n_known": np.rint(sums[0]).astype(np.int64), "train_tokens": np.full(n, total),
-                         "base_score": sums[1], "score": sums[2]})
-
-    return (heads.groupBy("batch").cogroup(parts.groupBy("batch")).applyInArrow(
+        for row in found:
+            sums[:, np.frombuffer(row["texts"], np.uint16)] += np.frombuffer(row["sums"]).reshape(3, -1)
+        ids, held_out = (rows[c].take(order[:1]).combine_chunks().flatten() for c in ("ids", "held_out"))
+        return pa.table({"id": ids, "held_out": held_out, "n_tokens": lengths, "n_known": np.rint(sums[0]).astype(np.int64),
+                         "train_tokens": np.full(len(lengths), total), "base_score": sums[1], "score": sums[2]})
+
+    return (_cut_texts(rows, side, parts).groupBy("cell", "part").applyInArrow(score, schema).groupBy("batch").applyInArrow(
         add, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
         .withColumnRenamed("id", id_col))
