@@ -35,8 +35,10 @@ from starloom.llm.shared_files import shared_path
 from starloom.llm.text import LOWER, mix, span_hashes, split_words, text_blocks
 from starloom.session import new_work_dir
 
-#: Bytes of text whose tokens a cell holds, on average; some four million tokens.
-CELL_BYTES = 24 << 20
+#: Bytes of text whose tokens a cell holds, on average; some two million tokens.
+CELL_BYTES = 12 << 20
+#: Tokens whose pairs are counted together before they are dealt to the cells.
+PARCEL_TOKENS = 3 << 19
 #: Cells that may be scored by several tasks each: those with more than this part of all tokens.
 _MOST_SPLIT = 1 << 16
 DISCOUNT, CONCENTRATION = 0.8, 1.0
@@ -45,7 +47,7 @@ FIRST_SWEEPS, SEATINGS = 4, 3
 #: Up to so many customers, a group's number of tables is drawn from a table of its distribution.
 _FEW = 64
 _END = np.uint64(0x1234567)
-_MOST_TEXTS = 1 << 16  # in a batch, so that a text's place takes two bytes
+_MOST_TEXTS = 1 << 16  # in a parcel, so that a text's place takes two bytes
 
 
 def _tokens(column: pa.Array):
@@ -56,6 +58,20 @@ def _tokens(column: pa.Array):
         yield block.first, np.insert(hashes, words.bounds[1:], _END), words.bounds + np.arange(len(words.bounds))
 
 
+def _parcels(column: pa.Array):
+    """(first row, token hashes, numbers of tokens) of runs of texts with at least PARCEL_TOKENS, if there are so many."""
+    for at in range(0, len(column), _MOST_TEXTS):
+        found, lengths = [], []
+        for _, tokens, bounds in _tokens(column.slice(at, _MOST_TEXTS)):
+            found.append(tokens)
+            lengths.append(np.diff(bounds))
+            if sum(map(len, found)) >= PARCEL_TOKENS:
+                yield at, np.concatenate(found), np.concatenate(lengths)
+                at, found, lengths = at + sum(map(len, lengths)), [], []
+        if found:
+            yield at, np.concatenate(found), np.concatenate(lengths)
+
+
 def _narrow(values: np.ndarray) -> bytes:
     """Whole numbers in as few bytes each as the largest needs."""
     return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
@@ -122,10 +138,9 @@ def _training_pairs(rows: DataFrame, side: int) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            found = [tokens for _, tokens, _ in _tokens(batch.column(0))]
-            if found:
+            for _, tokens, _ in _parcels(batch.column(0)):
                 yield from pa.Table.from_pylist([{"cell": cell, "tokens": len(words)} | Pairs.count(contexts, words).pack()
-                                  for cell, contexts, words, _ in _cells(np.concatenate(found), side)], types).to_batches()
+                                                 for cell, contexts, words, _ in _cells(tokens, side)], types).to_batches()
 
     def merge(key, rows):
         parts = [Pairs.unpack(row) for row in rows.to_pylist()]
@@ -339,7 +354,7 @@ class _Chances:
 
 
 def _cut_texts(rows: DataFrame, side: int, parts: dict[int, int]) -> DataFrame:
-    """Rows (id, held_out, text) as packed pairs with the texts of their tokens, a row for each batch of texts and cell.
+    """Rows (id, held_out, text) as packed pairs with the texts of their tokens, a row for each parcel of texts and cell.
 
     Rows of cell -1 hold the texts' ids and lengths. ``parts`` are the tasks among which the batches
     of a cell are dealt, if more than one. Batches are named by their place in the input, so a task
@@ -350,17 +365,14 @@ def _cut_texts(rows: DataFrame, side: int, parts: dict[int, int]) -> DataFrame:
     def cut(batches):
         task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, len(batch), _MOST_TEXTS):
-                own, name, found, places, lengths = batch.slice(at, _MOST_TEXTS), task << 32 | number, [], [], []
-                number += 1
-                for first, tokens, bounds in _tokens(own.column(2)):
-                    found.append(tokens)
-                    lengths.append(np.diff(bounds))
-                    places.append(np.repeat(np.arange(len(bounds) - 1) + first, lengths[-1]).astype(np.uint16))
-                places, lengths = np.concatenate(places), np.concatenate(lengths)
-                out = [{"cell": -1, "part": name, "batch": name, "ids": own.column(0).to_pylist(), "held_out": own.column(1).to_pylist(), "texts": lengths.astype(np.int64).tobytes()}]
-                for cell, contexts, words, order in _cells(np.concatenate(found), side):
-                    out.append({"cell": cell, "part": (task + number) % parts.get(cell, 1), "batch": name, "texts": places[order].tobytes()} | Pairs.count(contexts, words).pack())
+            for first, tokens, lengths in _parcels(batch.column(2)):
+                name, number, own = task << 32 | number, number + 1, batch.slice(first, len(lengths))
+                places = np.repeat(np.arange(len(lengths), dtype=np.uint16), lengths)
+                out = [{"cell": -1, "part": name, "batch": name, "ids": own.column(0).to_pylist(), "held_out": own.column(1).to_pylist(),
+                        "texts": lengths.astype(np.int64).tobytes()}]
+                for cell, contexts, words, order in _cells(tokens, side):
+                    out.append({"cell": cell, "part": (task + number) % parts.get(cell, 1), "batch": name, "texts": places[order].tobytes()}
+                               | Pairs.count(contexts, words).pack())
                 yield from pa.Table.from_pylist(out, types).to_batches()
 
     types = pa.schema([("cell", pa.int64()), ("part", pa.int64()), ("batch", pa.int64()), ("ids", pa.list_(to_arrow_type(rows.schema["id"].dataType))),
