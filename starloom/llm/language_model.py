@@ -101,13 +101,18 @@ class Pairs(NamedTuple):
     @classmethod
     def unpack(cls, row: dict) -> Pairs:
         contexts, words = (np.frombuffer(row[c], np.uint64) for c in ("contexts", "words"))
-        return cls(contexts, _wide(row["followers"], len(contexts)), words, _wide(row["n"], len(words)))
+        followers = _wide(row["followers"], len(contexts))
+        which, n = (_wide(row[c], int(followers.sum())) for c in ("which", "n"))
+        return cls(contexts, followers, words[which], n)
 
     def pack(self) -> dict:
-        return {"contexts": self.contexts.tobytes(), "followers": _narrow(self.followers), "words": self.words.tobytes(), "n": _narrow(self.n)}
+        """As bytes, with each different word once, and ``which`` of them each pair has."""
+        words, which = np.unique(self.words, return_inverse=True)
+        return {"contexts": self.contexts.tobytes(), "followers": _narrow(self.followers), "words": words.tobytes(), "which": _narrow(which), "n": _narrow(self.n)}
 
 
-_PAIRS = "contexts binary, followers binary, words binary, n binary"
+_PACKED = ("contexts", "followers", "words", "which", "n")
+_PAIRS = ", ".join(f"{c} binary" for c in _PACKED)
 
 
 def _line(hashes: np.ndarray, side: int) -> np.ndarray:
@@ -134,7 +139,7 @@ def _cells(tokens: np.ndarray, side: int):
 
 def _training_pairs(rows: DataFrame, side: int) -> DataFrame:
     """(cell, tokens, packed pairs) of rows (id, held_out, text) that are not held out, a row for each cell."""
-    types = pa.schema([("cell", pa.int64()), ("tokens", pa.int64()), *[(c, pa.binary()) for c in Pairs._fields]])
+    types = pa.schema([("cell", pa.int64()), ("tokens", pa.int64()), *[(c, pa.binary()) for c in _PACKED]])
 
     def count(batches):
         for batch in batches:
@@ -376,7 +381,7 @@ def _cut_texts(rows: DataFrame, side: int, parts: dict[int, int]) -> DataFrame:
                 yield from pa.Table.from_pylist(out, types).to_batches()
 
     types = pa.schema([("cell", pa.int64()), ("part", pa.int64()), ("batch", pa.int64()), ("ids", pa.list_(to_arrow_type(rows.schema["id"].dataType))),
-                       ("held_out", pa.list_(pa.bool_())), ("texts", pa.binary()), *[(c, pa.binary()) for c in Pairs._fields]])
+                       ("held_out", pa.list_(pa.bool_())), ("texts", pa.binary()), *[(c, pa.binary()) for c in _PACKED]])
     return rows.mapInArrow(cut, f"cell long, part long, batch long, ids array<{kind}>, held_out array<boolean>, texts binary, {_PAIRS}")
 
 
@@ -421,7 +426,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, id_col:
         if key[0].as_py() < 0:
             return heads.append_column("sums", pa.nulls(len(rows), pa.binary()))
         chances, texts, sums = _Chances(work, side, key[0].as_py(), total, types, every), [], []
-        for row in rows.select(["texts", *Pairs._fields]).to_pylist():
+        for row in rows.select(["texts", *_PACKED]).to_pylist():
             own, places = Pairs.unpack(row), np.frombuffer(row["texts"], np.uint16)
             found = np.flatnonzero(np.bincount(places))
             texts.append(found.astype(np.uint16).tobytes())
