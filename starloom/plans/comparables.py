@@ -3,9 +3,10 @@
 The search runs over places, not records: the flats of a building share one search, and of
 the sales at one place only the few with the smallest ids can ever be among the nearest.
 Places lie in a grid of cubes around the unit sphere, so that neither the poles nor the 180th
-meridian need care. A search looks at the cubes within a radius of its place. If that holds
-enough sales, none outside can be nearer; otherwise it goes on with a wider radius. Dense areas
-are done in the first rounds, and few places are left for the wide ones.
+meridian need care. Each sale is known in all cubes within a radius of it, so a place finds the
+sales within that radius in its own cube. If they are enough, none outside can be nearer;
+otherwise the search goes on with a wider radius. The first radius fits the dense areas, which
+are then done, and few places are left for the wide ones.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ EARTH_KM = 6371.0
 NEAREST = 5
 #: Each round looks this many times as far as the one before.
 WIDER = 3.0
+#: The first radius is never below this; 6 cm on the ground.
+SMALLEST = 1e-8
 _PLACE = ["propertyType", "latitude", "longitude"]
 
 
@@ -39,27 +42,52 @@ def _on_sphere(places: DataFrame) -> DataFrame:
     return places.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
 
 
+def _cube(axis: str, radius: float, shift: float = 0.0) -> Column:
+    """The number along one axis of the cube that holds a place; a cube is twice the radius wide."""
+    return F.floor((F.col(axis) + shift) / (2 * radius))
+
+
+def _first_radius(sales: DataFrame, wanted: int) -> float:
+    """A radius at which sales share their cube with a few others on average.
+
+    The average is over sales, so dense areas count as much as they would cost.
+    """
+    radius = min(2 * math.sqrt(wanted / max(sales.count(), 1)), 2.0)  # right if they lay all over the sphere
+    while radius > SMALLEST:
+        cubes = sales.groupBy("propertyType", *[_cube(c, radius).alias(c) for c in "xyz"]).agg(F.count(F.lit(1)).cast("double").alias("n"))
+        shared = cubes.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 0.0
+        if shared <= 3 * wanted:
+            break
+        radius = max(radius * math.sqrt(2 * wanted / shared), SMALLEST)
+    return radius
+
+
 def _search(open_places: DataFrame, sales: DataFrame, radius: float, wanted: int) -> DataFrame:
-    """The ``wanted`` nearest sales of each place among those in the cubes that the radius touches.
+    """The ``wanted`` nearest sales of each place among those within the radius, a straight line through the sphere.
 
-    ``done`` tells whether all of them are within the radius.
+    ``done`` tells whether there are so many.
     """
-    width = 2 * radius
-    cube = lambda c, shift: F.floor((F.col(c) + shift) / width)
-    asked = open_places
+    cubes = [f"cube_{c}" for c in "xyz"]
+    asked = open_places.withColumns({f"cube_{c}": _cube(c, radius) for c in "xyz"})
+    held = sales.select("propertyType", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+                        *[F.col(c).alias(f"sale_{c}") for c in "xyz"], "sold")
     for c in "xyz":
-        asked = asked.withColumn(f"cube_{c}", F.explode(F.array_distinct(F.array(cube(c, -radius), cube(c, radius)))))
-    held = sales.select(F.col("propertyType"), *[cube(c, 0.0).alias(f"cube_{c}") for c in "xyz"],
-                        F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "sold")
-    near = asked.join(held, ["propertyType", "cube_x", "cube_y", "cube_z"]).select(
-        *_PLACE, great_circle_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")).alias("distance_km"), F.explode("sold").alias("sale"))
-    place = F.row_number().over(Window.partitionBy(*_PLACE).orderBy("distance_km", "sale.id"))
+        touched = F.array_distinct(F.array(_cube(f"sale_{c}", radius, -radius), _cube(f"sale_{c}", radius, radius)))
+        held = held.withColumn(f"cube_{c}", F.explode(touched))
+    apart = sum(((F.col(c) - F.col(f"sale_{c}")) * (F.col(c) - F.col(f"sale_{c}")) for c in "xyz"), F.lit(0.0))
+    near = asked.join(held, ["propertyType", *cubes])
+    if radius < 2:
+        near = near.filter(apart <= radius * radius)
+    near = near.select(*_PLACE, *cubes, great_circle_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")).alias("distance_km"),
+                       F.explode("sold").alias("sale"))
+    # A place has one cube; with it among the keys, its sales are ranked where they met.
+    place = F.row_number().over(Window.partitionBy("propertyType", *cubes, "latitude", "longitude").orderBy("distance_km", "sale.id"))
     best = near.withColumn("place", place).filter(F.col("place") <= wanted)
-    # A straight line of this radius through the sphere spans this distance on it.
-    reach = 2 * EARTH_KM * math.asin(min(radius / 2, 1.0)) * (1 - 1e-9)
-    return best.groupBy(*_PLACE).agg(
+    # The distance on the sphere that the radius spans, less what rounding may cost.
+    reach = 2 * EARTH_KM * math.asin(min(radius / 2, 1.0)) * (1 - 1e-6)
+    return best.groupBy("propertyType", *cubes, "latitude", "longitude").agg(
         F.array_sort(F.collect_list(F.struct("distance_km", "sale.id", "sale.price"))).alias("nearest"),
-        ((F.count(F.lit(1)) == wanted) & (F.max("distance_km") <= reach)).alias("done"))
+        ((F.count(F.lit(1)) == wanted) & (F.max("distance_km") <= reach)).alias("done")).drop(*cubes)
 
 
 def comparable_sales(spark: SparkSession, records: DataFrame, nearest: int = NEAREST) -> DataFrame:
@@ -84,7 +112,7 @@ def comparable_sales(spark: SparkSession, records: DataFrame, nearest: int = NEA
     sales = kept(_on_sphere(current.filter("price > 0").withColumn("n", rank).filter(F.col("n") <= wanted)
                             .groupBy(*_PLACE).agg(F.collect_list(F.struct("id", "price")).alias("sold"))), "sales")
     open_places = _on_sphere(current.select(*_PLACE).distinct())
-    radius, found, number = min(2 * math.sqrt(wanted / max(sales.count(), 1)), 2.0), [], 0
+    radius, found, number = _first_radius(sales, wanted), [], 0
     while True:
         result = kept(_search(open_places, sales, radius, wanted), f"round-{number}")
         last = radius >= 2  # the whole sphere

@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from starloom.plans.comparables import comparable_sales, nearest_comparable_sales
+from starloom.plans.comparables import _first_radius, _on_sphere, comparable_sales, nearest_comparable_sales
 
 
 def plain_search(records) -> dict:
@@ -71,3 +71,15 @@ def test_poles_meridian_towers_and_missing_places(spark):
                                   "id string, propertyType string, latitude double, longitude double, lastSalePrice double, fetched_at timestamp, src_ord long")
     check(comparable_sales(spark, table).collect(), plain_search(table.collect()))
     assert comparable_sales(spark, table.limit(0)).count() == 0
+
+
+def test_first_radius_fits_where_sales_lie(spark):
+    """Sales of one town are searched a street at a time, though the rest of the earth is empty."""
+    rng = np.random.default_rng(3)
+    town = [("a", float(lat), float(lon)) for lat, lon in rng.uniform([40.0, -80.0], [40.1, -79.9], (4000, 2))]
+    schema = "propertyType string, latitude double, longitude double"
+    radius = _first_radius(_on_sphere(spark.createDataFrame(town, schema)), 6)
+    met = np.median([sum(math.hypot(lat - a, (lon - b) * math.cos(math.radians(40))) < math.degrees(radius) for _, a, b in town) for _, lat, lon in town[:50]])
+    assert 2 <= met <= 40
+    pole = [("a", 90.0, float(lon)) for lon in range(100)]  # places that differ, and yet are one point
+    assert _first_radius(_on_sphere(spark.createDataFrame(pole, schema)), 6) > 0
