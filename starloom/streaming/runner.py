@@ -19,10 +19,16 @@ from starloom.operators.keys import insert_ignore
 from starloom.sources.files import path_exists
 
 
+#: Size of the files that one micro-batch takes; it takes at least one file.
+BATCH_BYTES = 256 << 20
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
-                 files_per_batch: int = 1) -> DataFrame:
+                 bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """A stream over the Parquet files of one table in a folder of tables.
 
+    The number of micro-batches follows from the size of the table, not from its number of
+    files: each batch looks up keys in all tables written so far, however few rows it has.
     The table is one file named for it, or a folder of files; FileNotFoundError if neither exists.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -30,7 +36,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: Struct
         raise FileNotFoundError(path)
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if file_system.getFileStatus(hadoop_path).isDirectory():
         return stream.parquet(path)
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -13,6 +13,7 @@ late.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from starloom.functions.convert import EMPTY_OR_UNKNOWN, nullify_sentinels, text
 from starloom.functions.json import unwrap_json
 from starloom.operators.keys import attach_dimension_key, first_row_per_key, number_in_order
 from starloom.plans.loading import (
-    DEC, convert_fact_rows, fact_candidates, quarantine_rows, valid_rows,
+    DEC, convert_fact_rows, fact_candidates, quarantine_rows, run_together, stage, valid_rows,
 )
 from starloom.plans.property_model import (
     DIM_FEATURES_SCHEMA, DIM_LOCATION_SCHEMA, DIM_SALE_SCHEMA, FACT_COLUMNS, FACT_SCHEMA,
@@ -110,22 +111,22 @@ class StreamingStarLoad:
             F.when(F.col("ownerOccupied"), F.lit(1)).otherwise(F.lit(0)).alias("ownerOccupied"),
             *[F.col(c).alias(f"_nk_{c}") for c in ("city", "state", "zipCode", "county", "lastSaleDate",
                                                       "lastSalePrice", "features")])
-        converted = convert_fact_rows(shaped, shaped.columns[1:17], "src_ord",
-                                      [c for c in shaped.columns if c.startswith("_nk_")]).persist()
-        try:
-            self.quarantine.append_new(quarantine_rows(converted, "property_records"))
-            valid = valid_rows(converted)
-            keyed = valid.drop("location_id", "sales_id", "features_id")
-            for dim in self.dims:
-                natural = {f"_nk_{c}": c for c in dim.natural}
-                # A record whose values are refused still brings its dimension rows, as in a batch load.
-                values = converted.groupBy(*natural).agg(F.min("_pos").alias("_first")).select(
-                    *[F.col(k).alias(v) for k, v in natural.items()], "_first")
-                self._assign_keys(dim, values)
-                keyed = attach_dimension_key(keyed, self.key_tables[dim.name].read(), natural, dim.key)
-            self.fact_log.append_new(keyed.withColumnRenamed("_pos", "src_ord"), batch_id=batch_id)
-        finally:
-            converted.unpersist()
+        converted = stage(self.spark, convert_fact_rows(shaped, shaped.columns[1:17], "src_ord", [
+            c for c in shaped.columns if c.startswith("_nk_")]), self.root, "converted")
+
+        def load_dimension(dim: _Dim) -> None:
+            # A record whose values are refused still brings its dimension rows, as in a batch load.
+            values = converted.groupBy(*[f"_nk_{c}" for c in dim.natural]).agg(F.min("_pos").alias("_first"))
+            self._assign_keys(dim, values.select(*[F.col(f"_nk_{c}").alias(c) for c in dim.natural], "_first"))
+
+        # Each step writes tables of its own; the facts follow when all dimensions are written.
+        run_together(lambda: self.quarantine.append_new(quarantine_rows(converted, "property_records")),
+                     *[partial(load_dimension, dim) for dim in self.dims])
+        keyed = valid_rows(converted).drop("location_id", "sales_id", "features_id")
+        for dim in self.dims:
+            natural = {f"_nk_{c}": c for c in dim.natural}
+            keyed = attach_dimension_key(keyed, self.key_tables[dim.name].read(), natural, dim.key)
+        self.fact_log.append_new(keyed.withColumnRenamed("_pos", "src_ord"), batch_id=batch_id)
 
     def fact(self) -> DataFrame:
         """One row per id: the logged row with the smallest src_ord."""

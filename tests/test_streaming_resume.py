@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starloom.plans.property_model import RECORD_SCHEMA
-from starloom.streaming.runner import run_until_caught_up
+from starloom.streaming.runner import run_until_caught_up, stream_table
 from starloom.streaming.star_stream import StreamingStarLoad
 from tests.test_etl_brute_force import _normal_row, expected_tables
 
@@ -39,3 +39,14 @@ def test_stream_load_resumes_across_batches(spark, data_dir):
         assert len(keys) == len(set(keys))
         used = {r[0] for r in load.fact().select(key).collect()}
         assert used <= set(keys)
+
+
+def test_batches_follow_the_size_of_the_files(spark, tmp_path):
+    """Many small files are one micro-batch; with a low limit each file is one."""
+    table = spark.range(60).repartition(6)
+    table.write.parquet(f"{tmp_path}/numbers.parquet")
+    for name, limit, expected in (("default", {}, 1), ("low", {"bytes_per_batch": 1}, 6)):
+        taken = []
+        stream = stream_table(spark, str(tmp_path), "numbers", table.schema, **limit)
+        run_until_caught_up(stream, lambda batch, _: taken.append(batch.count()), f"{tmp_path}/checkpoint-{name}")
+        assert (len(taken), sum(taken)) == (expected, 60)
