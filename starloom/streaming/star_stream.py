@@ -152,7 +152,7 @@ class StreamingStagedLoad:
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Convert, quarantine and insert one micro-batch of staged rows."""
-        converted = convert_fact_rows(batch, STAGED_FACT_COLUMNS, "row_pos")
+        converted = stage(self.spark, convert_fact_rows(batch, STAGED_FACT_COLUMNS, "row_pos"), self.root, "converted")
         self.quarantine.append_new(quarantine_rows(converted, "staged_property_rows"))
         candidates = fact_candidates(converted, dims=self.dims)
         fresh = candidates.join(self.existing_ids, "id", "left_anti")

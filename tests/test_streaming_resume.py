@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from starloom.plans.property_model import RECORD_SCHEMA
+from starloom.operators.ordering import with_file_row
+from starloom.plans.property_model import FACT_SCHEMA, RECORD_SCHEMA
+from starloom.streaming.jobs import STAGED_SCHEMA
 from starloom.streaming.runner import run_until_caught_up, stream_table
-from starloom.streaming.star_stream import StreamingStarLoad
+from starloom.streaming.star_stream import StreamingStagedLoad, StreamingStarLoad
 from tests.test_etl_brute_force import _normal_row, expected_tables
 
 
@@ -50,3 +53,20 @@ def test_batches_follow_the_size_of_the_files(spark, tmp_path):
         stream = stream_table(spark, str(tmp_path), "numbers", table.schema, **limit)
         run_until_caught_up(stream, lambda batch, _: taken.append(batch.count()), f"{tmp_path}/checkpoint-{name}")
         assert (len(taken), sum(taken)) == (expected, 60)
+
+
+def test_staged_rows_of_small_files_load_in_file_order(spark, tmp_path):
+    """Of two files in one micro-batch the first by name wins, though it was written last."""
+    folder = f"{tmp_path}/staged.parquet"
+    os.makedirs(folder)
+    for number, (name, bedrooms) in enumerate([("b", "2"), ("a", "1")]):
+        row = ["p1", "7", "8", "", bedrooms, *[""] * (len(STAGED_SCHEMA) - 5)]
+        spark.createDataFrame([row], STAGED_SCHEMA).toPandas().to_parquet(f"{folder}/{name}.parquet")
+        os.utime(f"{folder}/{name}.parquet", (1_700_000_000 + 60 * number,) * 2)
+    dims = {key: spark.createDataFrame([(7,)], f"{key} long") for key in ("location_id", "sales_id", "features_id")}
+    existing = spark.createDataFrame([], FACT_SCHEMA)
+    load = StreamingStagedLoad(spark, f"{tmp_path}/tables", existing, dims)
+    stream = with_file_row(stream_table(spark, str(tmp_path), "staged", STAGED_SCHEMA))
+    for _ in range(2):
+        run_until_caught_up(stream, load.handle_batch, f"{tmp_path}/checkpoint")
+    assert [(r.id, r.location_id, r.sales_id, r.bedrooms) for r in load.fact(existing).collect()] == [("p1", 7, None, 1)]
