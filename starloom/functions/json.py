@@ -21,7 +21,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StringType, StructType, VariantType
 
 # Second array element placed after the text; a control character that valid
 # input cannot produce by accident.
@@ -32,6 +32,8 @@ _END_JSON = '"\\u0000end"'
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-0-9"]++'
 # How a double is written: always with a fraction, and with an exponent when far from 1.
 _DOUBLE = r"^(-?)([0-9]+)\.([0-9]+?)0*(?:E(-?[0-9]+))?$"
+# Below this the shortest text of a whole number has all its digits.
+_EXACT_WHOLE = {DoubleType: 1e15, FloatType: 1e7}
 
 
 def _col(c: Column | str) -> Column:
@@ -237,8 +239,13 @@ def to_json_text(df: DataFrame, columns: list[str]) -> DataFrame:
         col = F.col(name)
         if isinstance(kind, (StructType, MapType, ArrayType)):
             return canonical_json(F.parse_json(F.to_json(col, {"ignoreNullFields": "false"})))
+        if isinstance(kind, StringType):
+            return json_quote(col)
         if isinstance(kind, (DoubleType, FloatType)):
-            col = F.when(~F.isnan(col), col)
+            # Most numbers are whole: their digits are the text, and no pattern is needed.
+            whole = col.try_cast("bigint")
+            return F.when((F.abs(col) < _EXACT_WHOLE[type(kind)]) & (whole == col), whole.cast("string")).when(
+                ~F.isnan(col), canonical_json(col.cast("variant")))
         return canonical_json(col if isinstance(kind, VariantType) else col.cast("variant"))
 
     kinds = {f.name: f.dataType for f in df.schema.fields}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import time
 import uuid
 from collections import defaultdict
 from decimal import Decimal
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, DoubleType, StringType, StructField, StructType
 
-from starloom.functions.json import to_json_text, unwrap_json
+from starloom.functions.json import canonical_json, to_json_text, unwrap_json
 from starloom.plans import documents, etl_jobs, history_jobs
 from starloom.plans.jobs_common import read_records
 from starloom.plans.replacements import replace_staged_files
@@ -29,6 +30,24 @@ def test_values_of_every_type_become_json_text(spark):
                      "missing": "null", "st": '{"a":null,"z":1}', "m": '{"k":[1,2]}', "ar": '["x",null]', "v": '{"a":"1.0 E5","b":1}'}
 
 
+def test_whole_numbers_become_json_text_quickly(spark):
+    """They read as by the rules for any number, which take far longer."""
+    by_rule = lambda name: canonical_json(F.col(name).cast("variant"))
+    values = [0.0, -0.0, 1.0, -7.0, 245000.0, 9999999.0, 16777216.0, 999999986991104.0, 999999999999999.0, 1e15, 1e16, -1.5, 0.25]
+    rows = spark.createDataFrame([(v,) for v in values], "d double").withColumn("f", F.col("d").cast("float"))
+    for found, expected in zip(to_json_text(rows, ["d", "f"]).collect(), rows.select(by_rule("d"), by_rule("f")).collect()):
+        assert tuple(found) == tuple(expected)
+
+    prices = spark.range(0, 40000, 1, 4).select((F.col("id") * 500).cast("double").alias("price"))
+    took = {}
+    for _ in range(2):  # the first time includes compiling
+        for name, texts in (("typed", to_json_text(prices, ["price"])), ("rule", prices.select(by_rule("price")))):
+            began = time.perf_counter()
+            texts.write.format("noop").mode("overwrite").save()
+            took[name] = time.perf_counter() - began
+    assert took["typed"] < took["rule"] / 2
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_documents_hold_the_current_record_with_its_history(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
